@@ -1,0 +1,26 @@
+"""Join helpers with explicit size guards.
+
+Dimension tables (parishes, highway classes, crash models) are broadcast
+only after a bounded count proves them small; beyond the bound the join
+falls back to a shuffle join, which AQE may still turn into a broadcast
+from runtime statistics.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast without a shuffle.  Dimensions are a few
+# narrow columns, so this is a few megabytes at most.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
+    large input.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
