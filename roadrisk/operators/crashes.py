@@ -78,7 +78,7 @@ def locate_crashes(crashes: DataFrame, roadway: DataFrame) -> DataFrame:
         *CRASH_COLUMNS,
         "LRSID",
         route_key("LRSID").alias("RouteKey"),
-        F.when(F.char_length("LRSID") >= 15, feature_type("LRSID")).alias("FeatureType"),
+        feature_type("LRSID").alias("FeatureType"),
     )
 
 
