@@ -11,6 +11,7 @@ use real merged segments.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from roadrisk.operators import reports as P
 from roadrisk.operators import roads
 from roadrisk.plans import screening as S
 from roadrisk.sources.sinks import output_folder, replace_table, write_csv
+from roadrisk.sources.workbooks import write_workbooks
 from roadrisk.sources.tables import Inputs
 
 ROAD_COLUMNS = [
@@ -476,3 +478,14 @@ def screening_run(spark: SparkSession, base: str, prefix: str = "screening") ->
     replace_table(S.hpsi_list(full), f"{prefix}_hpsi_list")
     return P.order_for_report(full, key=S.SEGMENT_KEY)
 
+
+
+def export_lists_by_class(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The full list written as workbooks, one per highway class (several when a
+    class exceeds one part), rows in report order; returns the manifest."""
+    t = Inputs(spark, base)
+    full = S.score_list(_segment_table(t), t.spf_coefficients)
+    target = folder or output_folder(spark, f"psi_lists_by_class-{uuid.uuid4().hex[:12]}")
+    order = [F.col(c).asc_nulls_last() for c in ("LRSID", "BeginLogMile", "EndLogMile", S.SEGMENT_KEY)]
+    manifest = write_workbooks(full, target, by="HighwayClassCode", order_by=order)
+    return replace_table(manifest, "psi_list_workbooks")

@@ -10,6 +10,7 @@ it is reading.
 from __future__ import annotations
 
 import contextlib
+import tempfile
 import uuid
 from collections.abc import Iterator
 
@@ -92,20 +93,84 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints and staged tables."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints and staged tables.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session, where every task runs on this machine, gets a
+    fresh private folder when none is set; a cluster session without the
+    setting is an error, because a machine-local folder would not survive
+    the loss of an executor.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="roadrisk-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
+        return value
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, uniquely named folder under the checkpoint folder for one run."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the cluster's checkpoint folder."""
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
-    if folder is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before cutting lineage")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+UPSERT_BUCKET = "_bucket"
+
+
+def upsert_by_key(changed: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
+    """Upsert ``changed`` (one row per key, absolute values) into the Parquet
+    table at ``path``.
+
+    The table is partitioned into ``buckets`` hash buckets of the key; only
+    the buckets that ``changed`` touches are rewritten (dynamic partition
+    overwrite), so an upsert costs the size of the change, not of the table.
+    Keys compare null-safely.  The new bucket contents are checkpointed
+    before the overwrite, so the write never reads the files it replaces.
+    Writing the same change twice gives the same table, which makes a
+    replayed streaming batch harmless.
+    """
+    spark = changed.sparkSession
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    fresh = changed.withColumn(UPSERT_BUCKET, bucket)
+    if _table_exists(spark, path):
+        old = spark.read.parquet(path)
+        touched = fresh.select(UPSERT_BUCKET).distinct()
+        new_keys = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            test = old[k].eqNullSafe(new_keys[f"_new_{k}"])
+            cond = test if cond is None else cond & test
+        kept = old.join(touched, UPSERT_BUCKET, "left_semi").join(new_keys, cond, "left_anti")
+        fresh = cut_lineage(kept.unionByName(fresh.select(*old.columns)))
+    (
+        fresh.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(UPSERT_BUCKET)
+        .parquet(path)
+    )
+
+
+def read_upserted(spark: SparkSession, path: str) -> DataFrame:
+    """The table written by ``upsert_by_key``, without its bucket column."""
+    return spark.read.parquet(path).drop(UPSERT_BUCKET)
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
+        fs.exists(hadoop_path) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, f"{UPSERT_BUCKET}=*"))) > 0
+    )
