@@ -51,9 +51,12 @@ def by_route(sections: DataFrame) -> DataFrame:
     return sections.repartition("LRSID")
 
 
-def _order(cfg: ScreeningConfig, tie_break: bool = True) -> list[str]:
+def _order(cfg: ScreeningConfig, tie_break: bool = True) -> list[Column]:
+    """Milepost order along a route; an unknown milepost sorts first, as in SQL
+    Server, where the method was first written."""
     cols = ["BeginLogMile", "EndLogMile"] if cfg.order_by_end else ["BeginLogMile"]
-    return cols + (["HWYSectionsSK"] if tie_break else [])
+    keys = [F.col(c).asc_nulls_first() for c in cols]
+    return keys + ([F.col("HWYSectionsSK").asc()] if tie_break else [])
 
 
 def exact_sum(c: str) -> Column:
@@ -179,8 +182,12 @@ def null_tolerant_runs(segments: DataFrame, tolerance: float = 0.05) -> DataFram
 
     Two zeros match; an earlier zero matches nothing else.  A gap or a new
     route always starts a group, and every row belongs to exactly one group.
+    A row with an unknown milepost sorts last and so stands in a group of
+    its own.
     """
-    w = Window.partitionBy("LRSID").orderBy("BeginLogMile", "EndLogMile", "HWYSectionsSK")
+    w = Window.partitionBy("LRSID").orderBy(
+        F.col("BeginLogMile").asc_nulls_last(), F.col("EndLogMile").asc_nulls_last(), F.col("HWYSectionsSK").asc()
+    )
     prev = F.lag("AADT").over(w)
     here = F.col("AADT")
     similar = (

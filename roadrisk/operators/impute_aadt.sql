@@ -13,4 +13,4 @@ SELECT HWYSectionsSK, LRSID, HighwayClassCode, BeginLogMile, EndLogMile, AADT,
       CASE WHEN lead(BeginLogMile) OVER w = EndLogMile THEN lead(AADT) OVER w END,
       NULL) AS ImputedAADT
 FROM local
-WINDOW w AS (PARTITION BY LRSID, HighwayClassCode ORDER BY BeginLogMile, EndLogMile, HWYSectionsSK)
+WINDOW w AS (PARTITION BY LRSID, HighwayClassCode ORDER BY BeginLogMile NULLS FIRST, EndLogMile NULLS FIRST, HWYSectionsSK)

@@ -13,7 +13,7 @@ imputed AS (
       CASE WHEN lag(EndLogMile) OVER wc = BeginLogMile THEN lag(AADT) OVER wc END,
       CASE WHEN lead(BeginLogMile) OVER wc = EndLogMile THEN lead(AADT) OVER wc END) AS ImputedAADT
   FROM local
-  WINDOW wc AS (PARTITION BY LRSID, HighwayClassCode ORDER BY BeginLogMile, EndLogMile, HWYSectionsSK)
+  WINDOW wc AS (PARTITION BY LRSID, HighwayClassCode ORDER BY BeginLogMile NULLS FIRST, EndLogMile NULLS FIRST, HWYSectionsSK)
 ),
 flagged AS (
   SELECT *,
@@ -28,12 +28,12 @@ flagged AS (
       AND lead(BeginLogMile) OVER wr = EndLogMile
       AND lead(HighwayClassCode) OVER wr = HighwayClassCode, false) AS Forward
   FROM imputed
-  WINDOW wr AS (PARTITION BY LRSID ORDER BY BeginLogMile, EndLogMile, HWYSectionsSK)
+  WINDOW wr AS (PARTITION BY LRSID ORDER BY BeginLogMile NULLS FIRST, EndLogMile NULLS FIRST, HWYSectionsSK)
 ),
 runs AS (
   SELECT *,
     CAST(sum(CASE WHEN Behind THEN 0 ELSE 1 END)
-         OVER (PARTITION BY LRSID ORDER BY BeginLogMile, EndLogMile) AS BIGINT) AS RunId
+         OVER (PARTITION BY LRSID ORDER BY BeginLogMile NULLS FIRST, EndLogMile NULLS FIRST) AS BIGINT) AS RunId
   FROM flagged
 )
 SELECT HWYSectionsSK, LRSID, ImputedAADT, Behind, Forward

@@ -47,7 +47,9 @@ def short_segment_flags(segments: DataFrame, max_miles: float = FEET_50_MILES) -
     Neighbours are all segments of the route in milepost order; class and
     traffic are ignored and nothing is merged.  Returns only short segments.
     """
-    w = Window.partitionBy("LRSID").orderBy("BeginLogMile", "EndLogMile", "HWYSectionsSK")
+    w = Window.partitionBy("LRSID").orderBy(
+        F.col("BeginLogMile").asc_nulls_first(), F.col("EndLogMile").asc_nulls_first(), F.col("HWYSectionsSK").asc()
+    )
     short = F.col("SegmentLength") <= max_miles
     behind = F.coalesce(short & (F.lag("EndLogMile").over(w) == F.col("BeginLogMile")), F.lit(False))
     forward = F.coalesce(short & (F.lead("BeginLogMile").over(w) == F.col("EndLogMile")), F.lit(False))

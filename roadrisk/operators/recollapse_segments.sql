@@ -6,7 +6,7 @@ WITH seg AS (
 prev AS (
   SELECT *, lag(AADT) OVER w AS prev_aadt, lag(EndLogMile) OVER w AS prev_end
   FROM seg
-  WINDOW w AS (PARTITION BY LRSID ORDER BY BeginLogMile, EndLogMile, HWYSectionsSK)
+  WINDOW w AS (PARTITION BY LRSID ORDER BY BeginLogMile NULLS LAST, EndLogMile NULLS LAST, HWYSectionsSK)
 ),
 starts AS (
   SELECT *,
@@ -17,7 +17,7 @@ starts AS (
   FROM prev
 ),
 groups AS (
-  SELECT *, sum(st) OVER (PARTITION BY LRSID ORDER BY BeginLogMile, EndLogMile, HWYSectionsSK
+  SELECT *, sum(st) OVER (PARTITION BY LRSID ORDER BY BeginLogMile NULLS LAST, EndLogMile NULLS LAST, HWYSectionsSK
                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
   FROM starts
 )

@@ -6,7 +6,7 @@ WITH seg AS (
     lead(BeginLogMile) OVER w AS next_begin
   FROM road_sections
   WHERE YEAR = 2022 AND LRSID IS NOT NULL
-  WINDOW w AS (PARTITION BY LRSID ORDER BY BeginLogMile, EndLogMile, HWYSectionsSK)
+  WINDOW w AS (PARTITION BY LRSID ORDER BY BeginLogMile NULLS FIRST, EndLogMile NULLS FIRST, HWYSectionsSK)
 ),
 flags AS (
   SELECT *,
