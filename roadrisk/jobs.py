@@ -30,6 +30,7 @@ from roadrisk.operators import roads
 from roadrisk.plans import screening as S
 from roadrisk.sources.sinks import output_folder, replace_table, write_csv
 from roadrisk.sources.workbooks import write_workbooks
+from roadrisk.streaming import crash_counts, late_reports
 from roadrisk.sources.tables import Inputs
 
 ROAD_COLUMNS = [
@@ -489,3 +490,15 @@ def export_lists_by_class(spark: SparkSession, base: str, folder: str | None = N
     order = [F.col(c).asc_nulls_last() for c in ("LRSID", "BeginLogMile", "EndLogMile", S.SEGMENT_KEY)]
     manifest = write_workbooks(full, target, by="HighwayClassCode", order_by=order)
     return replace_table(manifest, "psi_list_workbooks")
+
+
+# ---------------------------------------------------------------- streams
+
+def crash_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Per-section crash counts kept current from the crash reports read as a stream."""
+    return crash_counts.crash_counts_stream(spark, base)
+
+
+def late_report_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Late crash reports per load day, from the crash reports read as a stream."""
+    return late_reports.late_report_monitor(spark, base)
