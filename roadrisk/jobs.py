@@ -28,7 +28,7 @@ from roadrisk.operators import ranking as R
 from roadrisk.operators import reports as P
 from roadrisk.operators import roads
 from roadrisk.plans import screening as S
-from roadrisk.sources.sinks import output_folder, replace_table, write_csv
+from roadrisk.sources.sinks import cut_lineage, output_folder, replace_table, write_csv
 from roadrisk.sources.workbooks import write_workbooks
 from roadrisk.streaming import crash_counts, late_reports
 from roadrisk.sources.tables import Inputs
@@ -431,6 +431,12 @@ def _segment_table(t: Inputs, cfg=CURRENT) -> DataFrame:
     return S.segment_crash_table(segments, t.crash_reports, t.road_sections, t.highway_class_ref, t.parish_ref, cfg)
 
 
+def _materialised_segment_table(t: Inputs, cfg=CURRENT) -> DataFrame:
+    """The segment table computed once and checkpointed, for jobs that run
+    several actions over it (ranks, the scored/unscored split, the final sort)."""
+    return cut_lineage(_segment_table(t, cfg))
+
+
 def segment_crash_table(spark: SparkSession, base: str) -> DataFrame:
     """Segments with five-year crash counts, ID, class description and owner."""
     return _segment_table(Inputs(spark, base))
@@ -450,13 +456,13 @@ def corrected_segment_table(spark: SparkSession, base: str) -> DataFrame:
 def psi_list(spark: SparkSession, base: str) -> DataFrame:
     """Full screening list, scored, graded, ranked, in report order."""
     t = Inputs(spark, base)
-    return S.psi_list(_segment_table(t), t.spf_coefficients)
+    return S.psi_list(_materialised_segment_table(t), t.spf_coefficients)
 
 
 def hpsi_list(spark: SparkSession, base: str) -> DataFrame:
     """High-priority shortlist in report order."""
     t = Inputs(spark, base)
-    return S.hpsi_list(S.score_list(_segment_table(t), t.spf_coefficients))
+    return S.hpsi_list(S.score_list(_materialised_segment_table(t), t.spf_coefficients))
 
 
 def legacy_screening(spark: SparkSession, base: str) -> DataFrame:
@@ -485,7 +491,7 @@ def export_lists_by_class(spark: SparkSession, base: str, folder: str | None = N
     """The full list written as workbooks, one per highway class (several when a
     class exceeds one part), rows in report order; returns the manifest."""
     t = Inputs(spark, base)
-    full = S.score_list(_segment_table(t), t.spf_coefficients)
+    full = S.score_list(_materialised_segment_table(t), t.spf_coefficients)
     target = folder or output_folder(spark, f"psi_lists_by_class-{uuid.uuid4().hex[:12]}")
     order = [F.col(c).asc_nulls_last() for c in ("LRSID", "BeginLogMile", "EndLogMile", S.SEGMENT_KEY)]
     manifest = write_workbooks(full, target, by="HighwayClassCode", order_by=order)
