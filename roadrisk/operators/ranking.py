@@ -12,7 +12,8 @@ are computed instead over range partitions:
    (``monotonically_increasing_id`` is consecutive within a partition);
 3. a summary of one row per (group, partition) gives each slice its offset
    within the group; it has at most (partitions + groups) rows, so it is
-   broadcast;
+   broadcast when its counted size allows (always, for the few groups of a
+   class or report order);
 4. position = offset + row number within the slice.
 
 The numbered slices are checkpointed (a reliable checkpoint in the
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.config import CURRENT, ScreeningConfig
+from roadrisk.operators.joins import bounded_broadcast
 from roadrisk.sources.sinks import cut_lineage
 
 
@@ -66,7 +68,7 @@ def ordered_positions(
     cond = tagged["_slice"] == summary["_s_slice"]
     for c in group_cols:
         cond = cond & tagged[c].eqNullSafe(summary[f"_g_{c}"])
-    joined = tagged.join(F.broadcast(summary), cond, "inner")
+    joined = tagged.join(bounded_broadcast(summary), cond, "inner")
     position = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
     return joined.withColumn(out, position).drop(
         "_row", "_first", "_before", "_slice", "_s_slice", *[f"_g_{c}" for c in group_cols]
