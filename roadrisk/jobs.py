@@ -166,7 +166,7 @@ def recollapse_segments(spark: SparkSession, base: str, hwy_class: str = "19") -
 def segment_ids(spark: SparkSession, base: str) -> DataFrame:
     """Deterministic numbers 1..N in route and milepost order."""
     t = Inputs(spark, base)
-    ids = R.segment_ids(_year_sections(t))
+    ids = R.segment_ids(_year_sections(t), stage_input=False)
     return ids.select("HWYSectionsSK", "LRSID", "BeginLogMile", "EndLogMile", "ID")
 
 

@@ -16,11 +16,23 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+# Size checks already made in this process, by session and plan: a
+# dimension read the same way by several steps is counted once.
+_CHECKED: dict[tuple[int, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large input.
+    large input.  Its answer is kept per session and plan (the plan's
+    semantic hash), so repeated joins to the same dimension count it once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if len(_CHECKED) > 10_000:
+            _CHECKED.clear()
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df

@@ -16,10 +16,11 @@ are computed instead over range partitions:
    class or report order);
 4. position = offset + row number within the slice.
 
-The numbered slices are checkpointed (a reliable checkpoint in the
-cluster's checkpoint folder) before the summary is taken, so the summary
-and the rows it offsets are the same materialised data, even if a task is
-retried, and the upstream plan runs once.
+The numbered slices are written once as a table in the cluster's
+checkpoint folder before the summary is taken, so the summary and the rows
+it offsets are the same stored data, even if a task is retried.  An input
+that is costly to compute is staged the same way first (``stage_input``),
+so the range partitioner's sampling pass does not run its plan again.
 
 Average ranks of ties use the positions: a tie group's rank is the mean of
 its first and last position, found by an aggregate that combines map-side,
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.config import CURRENT, ScreeningConfig
+from roadrisk.functions.scoring import MEASURES
 from roadrisk.operators.joins import bounded_broadcast
 from roadrisk.sources.sinks import cut_lineage
 
@@ -42,6 +44,7 @@ def ordered_positions(
     group_cols: list[str] | None = None,
     out: str = "Position",
     ranges: int | None = None,
+    stage_input: bool = False,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` within its group.
 
@@ -49,13 +52,16 @@ def ordered_positions(
     """
     group_cols = list(group_cols or [])
     spark = df.sparkSession
+    if stage_input:
+        df = cut_lineage(df, "positions-input")
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     tagged = cut_lineage(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "positions",
     )
     summary = tagged.groupBy(*group_cols, "_slice").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
@@ -113,20 +119,40 @@ def rank_excess(
     ``cfg.rank_method="average"``: ties share the mean rank, NULL excess gives a
     NULL rank.  ``"ordinal"``: positions 1..n (NULL excess last, ties broken by
     location and key), and 0 for every class in ``cfg.no_rank_classes``.
+
+    Both measures are ranked in one pass: the scored rows are staged once,
+    stacked to one row per (segment, measure), positioned per (class,
+    measure), and the two ranks are folded back to one row per ``key``
+    (which must be unique) and joined to the staged rows.
     """
+    if cfg.rank_method not in ("average", "ordinal"):
+        raise ValueError(f"rank_method must be 'average' or 'ordinal', not {cfg.rank_method!r}")
     tie_break = LOCATION_ORDER + [key]
-    out = scored
-    for m in ("TL", "FI"):
-        delta, rank = f"{m}Cr_Delta", f"{m}_Rank"
-        if cfg.rank_method == "average":
-            out = average_rank(out, delta, [class_col], tie_break, rank)
-        elif cfg.rank_method == "ordinal":
-            order = [F.col(delta).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
-            out = ordered_positions(out, order, [class_col], rank)
-            excluded = F.col(class_col).isin(list(cfg.no_rank_classes))
-            out = out.withColumn(rank, F.when(excluded, F.lit(0).cast("bigint")).otherwise(F.col(rank)))
-        else:
-            raise ValueError(f"rank_method must be 'average' or 'ordinal', not {cfg.rank_method!r}")
+    staged = cut_lineage(scored, "scored")
+    stacked = staged.select(
+        class_col,
+        *tie_break,
+        F.explode(
+            F.array(*[F.struct(F.lit(m).alias("_measure"), F.col(f"{m}Cr_Delta").alias("_delta")) for m in MEASURES])
+        ).alias("_m"),
+    ).select(class_col, *tie_break, "_m._measure", "_m._delta")
+    groups = [class_col, "_measure"]
+    if cfg.rank_method == "average":
+        ranked = average_rank(stacked.filter(F.col("_delta").isNotNull()), "_delta", groups, tie_break, "_rank")
+    else:
+        order = [F.col("_delta").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
+        ranked = ordered_positions(stacked, order, groups, "_rank")
+    ranks = ranked.groupBy(key).agg(
+        *[F.max(F.when(F.col("_measure") == m, F.col("_rank"))).alias(f"{m}_Rank") for m in MEASURES]
+    )
+    out = staged.join(ranks, key, "left")
+    if cfg.rank_method == "ordinal":
+        excluded = F.col(class_col).isin(list(cfg.no_rank_classes))
+        out = out.withColumns(
+            {f"{m}_Rank": F.when(excluded, F.lit(0)).otherwise(F.col(f"{m}_Rank")).cast("bigint") for m in MEASURES}
+        )
+    else:
+        out = out.withColumns({f"{m}_Rank": F.col(f"{m}_Rank").cast("double") for m in MEASURES})
     return out
 
 
@@ -138,10 +164,16 @@ def hpsi_rank(shortlist: DataFrame, class_col: str = "HighwayClassCode", key: st
     return ordered_positions(shortlist, order, [class_col], "HPSI_Rank")
 
 
-def segment_ids(segments: DataFrame, key: str | None = "HWYSectionsSK", out: str = "ID") -> DataFrame:
-    """Number segments 1..N by route (binary order), begin, end and ``key``."""
+def segment_ids(
+    segments: DataFrame, key: str | None = "HWYSectionsSK", out: str = "ID", stage_input: bool = True
+) -> DataFrame:
+    """Number segments 1..N by route (binary order), begin, end and ``key``.
+
+    The segments are staged first by default: they usually come from the
+    merge, whose shuffle should not run again for the range sampling.
+    """
     order = [F.col(c).asc_nulls_last() for c in LOCATION_ORDER + ([key] if key else [])]
-    return ordered_positions(segments, order, [], out)
+    return ordered_positions(segments, order, [], out, stage_input=stage_input)
 
 
 def class_number(class_col: str = "HighwayClassCode") -> Column:

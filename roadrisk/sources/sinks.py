@@ -117,13 +117,18 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the cluster's checkpoint folder."""
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
+
+    The result has no lineage before the write, so a lost executor re-reads
+    the files instead of recomputing the plan, and later actions (or a
+    range partitioner's sampling pass) read the files instead of running
+    the plan again.  Unlike an RDD checkpoint, the plan runs only once.
+    """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = scratch_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 UPSERT_BUCKET = "_bucket"
