@@ -92,7 +92,7 @@ def parse_route_id(spark: SparkSession, base: str) -> DataFrame:
 def impute_aadt(spark: SparkSession, base: str, cfg=CURRENT) -> DataFrame:
     """Missing traffic filled from a touching neighbour of the same route and class."""
     t = Inputs(spark, base)
-    imputed = C.by_route(_local_with_parish(t)).transform(C.impute_aadt, cfg)
+    imputed = C.runs(_local_with_parish(t), cfg)
     return imputed.select("HWYSectionsSK", "LRSID", "HighwayClassCode", "BeginLogMile", "EndLogMile", "AADT", "ImputedAADT")
 
 
@@ -102,7 +102,8 @@ def impute_aadt_previous(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _flagged(t: Inputs, cfg=CURRENT) -> DataFrame:
-    return C.by_route(_local_with_parish(t)).transform(C.impute_aadt, cfg).transform(C.neighbour_flags, cfg)
+    """Local sections with imputed traffic, merge flags and run numbers."""
+    return C.runs(_local_with_parish(t), cfg)
 
 
 def neighbour_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -117,7 +118,7 @@ def run_position(spark: SparkSession, base: str) -> DataFrame:
 
 def run_ids(spark: SparkSession, base: str) -> DataFrame:
     """Mergeable runs numbered along each route (gaps and islands)."""
-    return _flagged(Inputs(spark, base)).transform(C.run_ids).select("HWYSectionsSK", "LRSID", "Behind", "RunId")
+    return _flagged(Inputs(spark, base)).select("HWYSectionsSK", "LRSID", "Behind", "RunId")
 
 
 def collapse_segments(spark: SparkSession, base: str, tolerance: float = 0.025, table: str = "collapsed_segments") -> DataFrame:

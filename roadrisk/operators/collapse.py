@@ -29,6 +29,13 @@ from pyspark.sql import functions as F
 from roadrisk.config import CURRENT, ScreeningConfig
 from roadrisk.functions.lists import sorted_distinct
 from roadrisk.functions.routes import parish_prefix
+from roadrisk.operators.sequences import (
+    ordered_running_sum,
+    oversized_groups,
+    running_sum_with_peers,
+    split_by_groups,
+    with_neighbours,
+)
 
 SEGMENT_COLUMNS = [
     "LRSID",
@@ -64,6 +71,17 @@ def exact_sum(c: str) -> Column:
     return F.sum(F.col(c).cast("decimal(28,12)")).cast("double")
 
 
+def _imputed(cfg: ScreeningConfig, prev_end: Column, prev_aadt: Column, next_begin: Column, next_aadt: Column) -> Column:
+    """Own AADT, else the touching previous section's, else (with both sides)
+    the touching next one's."""
+    candidates = [F.col("AADT"), F.when(prev_end == F.col("BeginLogMile"), prev_aadt)]
+    if cfg.impute_sides == "both":
+        candidates.append(F.when(next_begin == F.col("EndLogMile"), next_aadt))
+    elif cfg.impute_sides != "previous":
+        raise ValueError(f"impute_sides must be 'both' or 'previous', not {cfg.impute_sides!r}")
+    return F.coalesce(*candidates)
+
+
 def impute_aadt(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
     """Add ``ImputedAADT``: own AADT, else a touching neighbour's original AADT.
 
@@ -72,14 +90,14 @@ def impute_aadt(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFram
     zero is a value, so it is never replaced.
     """
     w = Window.partitionBy("LRSID", "HighwayClassCode").orderBy(*_order(cfg))
-    from_prev = F.when(F.lag("EndLogMile").over(w) == F.col("BeginLogMile"), F.lag("AADT").over(w))
-    candidates = [F.col("AADT"), from_prev]
-    if cfg.impute_sides == "both":
-        from_next = F.when(F.lead("BeginLogMile").over(w) == F.col("EndLogMile"), F.lead("AADT").over(w))
-        candidates.append(from_next)
-    elif cfg.impute_sides != "previous":
-        raise ValueError(f"impute_sides must be 'both' or 'previous', not {cfg.impute_sides!r}")
-    return sections.withColumn("ImputedAADT", F.coalesce(*candidates))
+    value = _imputed(
+        cfg,
+        F.lag("EndLogMile").over(w),
+        F.lag("AADT").over(w),
+        F.lead("BeginLogMile").over(w),
+        F.lead("AADT").over(w),
+    )
+    return sections.withColumn("ImputedAADT", value)
 
 
 def _relative_diff(other: Column, own: Column, null_matches: bool) -> Column:
@@ -89,6 +107,16 @@ def _relative_diff(other: Column, own: Column, null_matches: bool) -> Column:
     return F.when(own == 0, F.lit(0.0)).otherwise(ratio)
 
 
+def _flag(cfg: ScreeningConfig, other_aadt: Column, other_mile: Column, mile_here: str, other_class: Column) -> Column:
+    """The neighbour touches, has the same class and traffic within tolerance (strict)."""
+    test = (
+        (_relative_diff(other_aadt, F.col("ImputedAADT"), cfg.null_matches) < F.lit(cfg.tolerance))
+        & (other_mile == F.col(mile_here))
+        & (other_class == F.col("HighwayClassCode"))
+    )
+    return F.coalesce(test, F.lit(False))
+
+
 def neighbour_flags(imputed: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
     """Add ``Behind`` and ``Forward`` (never NULL) from neighbours along the route.
 
@@ -97,21 +125,16 @@ def neighbour_flags(imputed: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataF
     class and have traffic within ``cfg.tolerance`` (strict) of this row's.
     """
     w = Window.partitionBy("LRSID").orderBy(*_order(cfg))
-    a = F.col("ImputedAADT")
-    tol = F.lit(cfg.tolerance)
-
-    def flag(shift, mile_there: str, mile_here: str) -> Column:
-        test = (
-            (_relative_diff(shift("ImputedAADT").over(w), a, cfg.null_matches) < tol)
-            & (shift(mile_there).over(w) == F.col(mile_here))
-            & (shift("HighwayClassCode").over(w) == F.col("HighwayClassCode"))
-        )
-        return F.coalesce(test, F.lit(False))
-
     return imputed.withColumns(
         {
-            "Behind": flag(F.lag, "EndLogMile", "BeginLogMile"),
-            "Forward": flag(F.lead, "BeginLogMile", "EndLogMile"),
+            "Behind": _flag(
+                cfg, F.lag("ImputedAADT").over(w), F.lag("EndLogMile").over(w), "BeginLogMile",
+                F.lag("HighwayClassCode").over(w),
+            ),
+            "Forward": _flag(
+                cfg, F.lead("ImputedAADT").over(w), F.lead("BeginLogMile").over(w), "EndLogMile",
+                F.lead("HighwayClassCode").over(w),
+            ),
         }
     )
 
@@ -124,6 +147,10 @@ def run_position(flagged: DataFrame) -> DataFrame:
     )
 
 
+def _run_starts() -> Column:
+    return F.when(~F.col("Behind"), 1).otherwise(0)
+
+
 def run_ids(flagged: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
     """``RunId``: running count of run starts (rows not behind) along the route.
 
@@ -131,11 +158,64 @@ def run_ids(flagged: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
     with equal begin and end are peers and share a run.
     """
     w = Window.partitionBy("LRSID").orderBy(*_order(cfg, tie_break=False))
-    starts = F.when(~F.col("Behind"), 1).otherwise(0)
-    return flagged.withColumn("RunId", F.sum(starts).over(w).cast("bigint"))
+    return flagged.withColumn("RunId", F.sum(_run_starts()).over(w).cast("bigint"))
+
+
+def windowed_runs(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
+    """ImputedAADT, Behind, Forward and RunId with route windows (one task per route)."""
+    return (
+        sections.transform(by_route)
+        .transform(impute_aadt, cfg)
+        .transform(neighbour_flags, cfg)
+        .transform(run_ids, cfg)
+    )
+
 
+def split_runs(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
+    """The same columns as ``windowed_runs`` for routes too long for one task:
+    neighbours come from joins on global positions and run numbers from a
+    sliced running count (see ``sequences``), so a route is spread over
+    many tasks."""
+    order = _order(cfg)
+    imputed = with_neighbours(
+        sections, ["LRSID", "HighwayClassCode"], order, ["EndLogMile", "BeginLogMile", "AADT"], pos="_ipos"
+    )
+    imputed = imputed.withColumn(
+        "ImputedAADT",
+        _imputed(cfg, F.col("_prev_EndLogMile"), F.col("_prev_AADT"), F.col("_next_BeginLogMile"), F.col("_next_AADT")),
+    ).drop("_ipos", *[f"_{side}_{c}" for side in ("prev", "next") for c in ("EndLogMile", "BeginLogMile", "AADT")])
+    shifted = ["ImputedAADT", "EndLogMile", "BeginLogMile", "HighwayClassCode"]
+    near = with_neighbours(imputed, ["LRSID"], order, shifted, pos="_rpos")
+    flagged = near.withColumns(
+        {
+            "Behind": _flag(cfg, F.col("_prev_ImputedAADT"), F.col("_prev_EndLogMile"), "BeginLogMile",
+                            F.col("_prev_HighwayClassCode")),
+            "Forward": _flag(cfg, F.col("_next_ImputedAADT"), F.col("_next_BeginLogMile"), "EndLogMile",
+                             F.col("_next_HighwayClassCode")),
+        }
+    ).drop("_rpos", *[f"_{side}_{c}" for side in ("prev", "next") for c in shifted])
+    peers = ["BeginLogMile", "EndLogMile"] if cfg.order_by_end else ["BeginLogMile"]
+    runs = running_sum_with_peers(flagged, ["LRSID"], order, peers, _run_starts(), "RunId")
+    return runs.withColumn("RunId", F.col("RunId").cast("bigint"))
+
+
+def runs(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
+    """Sections with ImputedAADT, Behind, Forward and RunId.
+
+    Routes are physical roads, so their sections are normally few and each
+    route is processed with windows in one task after a single shuffle.  A
+    route with more than ``cfg.max_route_sections`` sections is split off
+    and processed by ``split_runs`` instead, so no task has to hold it.
+    """
+    hot = oversized_groups(sections, ["LRSID"], cfg.max_route_sections)
+    ordinary, oversized = split_by_groups(sections, hot, ["LRSID"])
+    out = windowed_runs(ordinary, cfg)
+    if oversized is not None:
+        out = out.unionByName(split_runs(oversized, cfg).select(*out.columns))
+    return out
 
-def merge_runs(runs: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
+
+def merge_runs(numbered: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
     """One row per (route, class, run): the merged segment.
 
     Mileposts are the outer ends, length is the exact sum of section lengths,
@@ -149,9 +229,9 @@ def merge_runs(runs: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
     if cfg.truncate_aadt:
         aadt = aadt.cast("bigint").cast("double")
     parishes = (
-        sorted_distinct("ParishDescription") if "ParishDescription" in runs.columns else F.array().cast("array<string>")
+        sorted_distinct("ParishDescription") if "ParishDescription" in numbered.columns else F.array().cast("array<string>")
     )
-    merged = runs.groupBy(*keys).agg(
+    merged = numbered.groupBy(*keys).agg(
         aadt.alias("AADT"),
         F.min("BeginLogMile").alias("BeginLogMile"),
         F.max("EndLogMile").alias("EndLogMile"),
@@ -167,45 +247,59 @@ def merge_runs(runs: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
 
 def collapse(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
     """Sections (already selected and joined to parishes) to merged segments."""
-    return (
-        sections.transform(by_route)
-        .transform(impute_aadt, cfg)
-        .transform(neighbour_flags, cfg)
-        .transform(run_ids, cfg)
-        .transform(merge_runs, cfg)
+    return runs(sections, cfg).transform(merge_runs, cfg)
+
+
+def _tolerant_order() -> list[Column]:
+    return [F.col("BeginLogMile").asc_nulls_last(), F.col("EndLogMile").asc_nulls_last(), F.col("HWYSectionsSK").asc()]
+
+
+def _tolerant_start(prev_aadt: Column, prev_end: Column, tolerance: float) -> Column:
+    """1 where a row starts a group: it does not touch the previous row, or the
+    traffic differs by more than ``tolerance`` of the earlier value."""
+    here = F.col("AADT")
+    similar = (
+        here.isNull()
+        | prev_aadt.isNull()
+        | ((prev_aadt == 0) & (here == 0))
+        | ((prev_aadt > 0) & (F.abs(F.try_divide(here - prev_aadt, prev_aadt)) <= F.lit(tolerance)))
     )
+    continues = F.coalesce((prev_end == F.col("BeginLogMile")) & similar, F.lit(False))
+    return F.when(continues, 0).otherwise(1)
 
 
-def null_tolerant_runs(segments: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def null_tolerant_runs(
+    segments: DataFrame, tolerance: float = 0.05, max_route_sections: int = CURRENT.max_route_sections
+) -> DataFrame:
     """Add ``GroupId``: runs of touching rows whose traffic is within ``tolerance``
     (inclusive) of the earlier row's, or where either value is unknown.
 
     Two zeros match; an earlier zero matches nothing else.  A gap or a new
     route always starts a group, and every row belongs to exactly one group.
     A row with an unknown milepost sorts last and so stands in a group of
-    its own.
+    its own.  Routes longer than ``max_route_sections`` are split over many
+    tasks (see ``sequences``).
     """
-    w = Window.partitionBy("LRSID").orderBy(
-        F.col("BeginLogMile").asc_nulls_last(), F.col("EndLogMile").asc_nulls_last(), F.col("HWYSectionsSK").asc()
-    )
-    prev = F.lag("AADT").over(w)
-    here = F.col("AADT")
-    similar = (
-        here.isNull()
-        | prev.isNull()
-        | ((prev == 0) & (here == 0))
-        | ((prev > 0) & (F.abs(F.try_divide(here - prev, prev)) <= F.lit(tolerance)))
-    )
-    continues = F.coalesce((F.lag("EndLogMile").over(w) == F.col("BeginLogMile")) & similar, F.lit(False))
+    hot = oversized_groups(segments, ["LRSID"], max_route_sections)
+    ordinary, oversized = split_by_groups(segments, hot, ["LRSID"])
+    w = Window.partitionBy("LRSID").orderBy(*_tolerant_order())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = segments.withColumn("_starts", F.when(continues, 0).otherwise(1))
-    return flagged.withColumn("GroupId", F.sum("_starts").over(running).cast("bigint")).drop("_starts")
+    starts = _tolerant_start(F.lag("AADT").over(w), F.lag("EndLogMile").over(w), tolerance)
+    flagged = ordinary.transform(by_route).withColumn("_starts", starts)
+    out = flagged.withColumn("GroupId", F.sum("_starts").over(running).cast("bigint")).drop("_starts")
+    if oversized is not None:
+        near = with_neighbours(oversized, ["LRSID"], _tolerant_order(), ["AADT", "EndLogMile"], pos="_tpos")
+        start = _tolerant_start(F.col("_prev_AADT"), F.col("_prev_EndLogMile"), tolerance)
+        split = ordered_running_sum(near, ["LRSID"], _tolerant_order(), start, "GroupId")
+        split = split.withColumn("GroupId", F.col("GroupId").cast("bigint"))
+        out = out.unionByName(split.select(*out.columns))
+    return out
 
 
 def recollapse(segments: DataFrame, hwy_class: str = "19", tolerance: float = 0.05) -> DataFrame:
     """Merge the segments of one class again under the null-tolerant rule."""
     one_class = segments.filter(F.col("HighwayClassCode") == F.lit(hwy_class)).filter(F.col("LRSID").isNotNull())
-    grouped = one_class.transform(by_route).transform(null_tolerant_runs, tolerance)
+    grouped = one_class.transform(null_tolerant_runs, tolerance)
     return grouped.groupBy("LRSID", "HighwayClassCode", "GroupId").agg(
         F.min("BeginLogMile").alias("BeginLogMile"),
         F.max("EndLogMile").alias("EndLogMile"),

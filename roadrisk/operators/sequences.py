@@ -1,0 +1,143 @@
+"""Ordered scans over groups too large for one task.
+
+``lag``, ``lead`` and running sums over ``Window.partitionBy(g)`` gather each
+group into one task.  For a group that may hold a large share of all rows
+the same results come from a range-partitioned total order instead:
+
+* ``with_neighbours``: every row gets its global position in the order
+  (``ranking.ordered_positions``), and the previous and next rows are found
+  by equi-joins on position - 1 and position + 1: balanced joins on a unique
+  integer key, with no group in one task;
+* ``ordered_running_sum``: a running sum within each group, computed per
+  range slice (a slice is bounded in size) and offset by the sums of the
+  group's earlier slices, taken from a small broadcast summary.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from roadrisk.operators.joins import bounded_broadcast
+from roadrisk.operators.ranking import ordered_positions
+from roadrisk.sources.sinks import cut_lineage
+
+
+def _same(left: list[Column], right: list[Column]) -> Column:
+    test = F.lit(True)
+    for a, b in zip(left, right):
+        test = test & a.eqNullSafe(b)
+    return test
+
+
+def with_neighbours(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    cols: list[str],
+    pos: str = "_pos",
+) -> DataFrame:
+    """Add ``_prev_<c>`` and ``_next_<c>`` for each ``c`` in ``cols``: the values of
+    the adjacent rows in ``order`` within the same group (NULL at a group's
+    ends), as ``lag`` and ``lead`` over ``Window.partitionBy(group_cols)`` would.
+
+    ``order`` must end with a unique key.  Also adds the global position ``pos``.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    positioned = ordered_positions(df, keys, [], pos)
+    carried = list(dict.fromkeys(group_cols + cols))
+
+    def shifted(step: int, prefix: str) -> DataFrame:
+        return positioned.select(
+            (F.col(pos) + F.lit(step)).alias(pos),
+            F.lit(True).alias(f"{prefix}hit"),
+            *[F.col(c).alias(f"{prefix}{c}") for c in carried],
+        )
+
+    joined = positioned.join(shifted(1, "_p_"), pos, "left").join(shifted(-1, "_n_"), pos, "left")
+    own = [F.col(c) for c in group_cols]
+    same_prev = F.col("_p_hit").isNotNull() & _same(own, [F.col(f"_p_{c}") for c in group_cols])
+    same_next = F.col("_n_hit").isNotNull() & _same(own, [F.col(f"_n_{c}") for c in group_cols])
+    out = joined.withColumns(
+        {
+            **{f"_prev_{c}": F.when(same_prev, F.col(f"_p_{c}")) for c in cols},
+            **{f"_next_{c}": F.when(same_next, F.col(f"_n_{c}")) for c in cols},
+        }
+    )
+    return out.drop("_p_hit", "_n_hit", *[f"_p_{c}" for c in carried], *[f"_n_{c}" for c in carried])
+
+
+def ordered_running_sum(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    value: Column,
+    out: str,
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` within each group in ``order``
+    (current row included), as ``sum(value)`` over a ROWS frame from the
+    group's first row would give.  ``order`` must end with a unique key."""
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    tagged = cut_lineage(
+        df.withColumn("_value", value)
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "running-sum",
+    )
+    within = Window.partitionBy("_slice", *group_cols).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_local", F.sum("_value").over(within))
+    summary = tagged.groupBy(*group_cols, "_slice").agg(F.sum("_value").alias("_total"))
+    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_before", F.coalesce(F.sum("_total").over(before), F.lit(0))).select(
+        *[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_slice").alias("_s_slice"), "_before"
+    )
+    cond = local["_slice"] == summary["_s_slice"]
+    for c in group_cols:
+        cond = cond & local[c].eqNullSafe(summary[f"_g_{c}"])
+    joined = local.join(bounded_broadcast(summary), cond, "inner")
+    return joined.withColumn(out, F.col("_before") + F.col("_local")).drop(
+        "_value", "_slice", "_row", "_local", "_s_slice", "_before", *[f"_g_{c}" for c in group_cols]
+    )
+
+
+def oversized_groups(df: DataFrame, group_cols: list[str], max_rows: int) -> DataFrame | None:
+    """Keys of the groups with more than ``max_rows`` rows, or None when there are
+    none.  There are at most (rows / max_rows) of them, so they are broadcast
+    when split off."""
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.filter(F.col("_rows") > max_rows).select(*group_cols)
+    if hot.limit(1).count() == 0:
+        return None
+    return bounded_broadcast(hot)
+
+
+def split_by_groups(df: DataFrame, hot: DataFrame | None, group_cols: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """(rows of ordinary groups, rows of the oversized groups ``hot``)."""
+    if hot is None:
+        return df, None
+    return df.join(hot, group_cols, "left_anti"), df.join(hot, group_cols, "left_semi")
+
+
+def running_sum_with_peers(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    peer_cols: list[str],
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """Running sum of ``value`` within each group where rows with equal
+    ``peer_cols`` share the sum at their last peer, as the default RANGE frame
+    of ``sum(value) OVER (PARTITION BY group ORDER BY peer_cols)`` gives.
+    ``order`` is ``peer_cols`` followed by a unique key."""
+    summed = ordered_running_sum(df, group_cols, order, value, "_rows_sum")
+    keys = list(dict.fromkeys(group_cols + peer_cols))
+    last = summed.groupBy(*keys).agg(F.max("_rows_sum").alias(out))
+    last = last.select(*[F.col(c).alias(f"_k_{c}") for c in keys], out)
+    cond = _same([summed[c] for c in keys], [last[f"_k_{c}"] for c in keys])
+    return summed.join(last, cond, "inner").drop("_rows_sum", *[f"_k_{c}" for c in keys])
