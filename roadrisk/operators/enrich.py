@@ -1,6 +1,6 @@
 """Dimension lookups: class description, direction, owning parish, name lists.
 
-All lookups are against small reference tables (parishes, highway
+All lookups are against small lookup tables (parishes, highway
 classes), broadcast behind a row-count guard.  The owning parish comes
 from the route ID's first three characters, which are a FIPS code, not the
 section's ``ParishCode``.
