@@ -183,17 +183,26 @@ def check_constraints(roadway: DataFrame, crashes: DataFrame) -> DataFrame:
         },
         "key_repeat",
     )
-    keys = roadway.select(F.col("HWYSectionsSK").alias("_sk")).filter(F.col("_sk").isNotNull()).distinct()
-    located = crashes.join(keys, crashes["HWYSectionsAK"] == keys["_sk"], "left")
-    crash = _per_key_checks(
-        located,
-        "StateCaseNumber",
-        {"section_missing": F.col("_sk").isNull(), "logmile_null": F.col("LogMile").isNull()},
-        "case_repeat",
+    crash = _per_key_checks(crashes, "StateCaseNumber", {"logmile_null": F.col("LogMile").isNull()}, "case_repeat")
+    # Reports per section key first (combined map-side), so the lookup of
+    # keys in the inventory sees one row per key however busy a section is.
+    per_section = crashes.groupBy("HWYSectionsAK").agg(F.count(F.lit(1)).alias("_reports"))
+    known = (
+        roadway.select(F.col("HWYSectionsSK").alias("HWYSectionsAK"))
+        .filter(F.col("HWYSectionsAK").isNotNull())
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
+    located = per_section.join(known, "HWYSectionsAK", "left")
+    missing = located.agg(
+        F.sum("_reports").alias("_rows"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("_reports")).otherwise(0)).alias("section_missing"),
+    )
+    return (
+        _check_rows("road_sections", road, ["lrsid_null", "lrsid_width", "milepost_null", "milepost_order", "key_repeat"])
+        .unionByName(_check_rows("crash_reports", crash, ["case_repeat", "logmile_null"]))
+        .unionByName(_check_rows("crash_reports", missing, ["section_missing"]))
     )
-    return _check_rows(
-        "road_sections", road, ["lrsid_null", "lrsid_width", "milepost_null", "milepost_order", "key_repeat"]
-    ).unionByName(_check_rows("crash_reports", crash, ["case_repeat", "section_missing", "logmile_null"]))
 
 
 def crash_report_duplicates(crashes: DataFrame) -> DataFrame:
