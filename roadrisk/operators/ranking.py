@@ -74,7 +74,10 @@ def ordered_positions(
     cond = tagged["_slice"] == summary["_s_slice"]
     for c in group_cols:
         cond = cond & tagged[c].eqNullSafe(summary[f"_g_{c}"])
-    joined = tagged.join(bounded_broadcast(summary), cond, "inner")
+    # Without groups the summary has one row per range partition (at most n),
+    # a proven bound; with groups its size depends on the data and is counted.
+    small = F.broadcast(summary) if not group_cols else bounded_broadcast(summary)
+    joined = tagged.join(small, cond, "inner")
     position = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
     return joined.withColumn(out, position).drop(
         "_row", "_first", "_before", "_slice", "_s_slice", *[f"_g_{c}" for c in group_cols]
