@@ -168,14 +168,16 @@ def hpsi_rank(shortlist: DataFrame, class_col: str = "HighwayClassCode", key: st
 
 
 def segment_ids(
-    segments: DataFrame, key: str | None = "HWYSectionsSK", out: str = "ID", stage_input: bool = True
+    segments: DataFrame, key: str | list[str] | None = "HWYSectionsSK", out: str = "ID", stage_input: bool = True
 ) -> DataFrame:
-    """Number segments 1..N by route (binary order), begin, end and ``key``.
+    """Number segments 1..N by route (binary order), begin, end and ``key``
+    (one column or several, which should make the order unique).
 
     The segments are staged first by default: they usually come from the
     merge, whose shuffle should not run again for the range sampling.
     """
-    order = [F.col(c).asc_nulls_last() for c in LOCATION_ORDER + ([key] if key else [])]
+    keys = [key] if isinstance(key, str) else list(key or [])
+    order = [F.col(c).asc_nulls_last() for c in LOCATION_ORDER + keys]
     return ordered_positions(segments, order, [], out, stage_input=stage_input)
 
 

@@ -26,6 +26,9 @@ from roadrisk.operators import roads
 from roadrisk.operators.joins import bounded_broadcast
 
 SEGMENT_KEY = "ID"
+# Columns that, after route and mileposts, order merged segments uniquely:
+# under the earlier rule one stretch may hold segments of several names.
+SEGMENT_ORDER = ["HighwayClassCode", "RouteNames", "AADT", "SegmentLength", "SubsectionCount"]
 
 
 def local_sections(roadway: DataFrame, parishes: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
@@ -59,7 +62,7 @@ def legacy_collapse_segments(roadway: DataFrame, parishes: DataFrame, cfg: Scree
     traffic never matching, neighbours by begin milepost only; parish names
     looked up after merging."""
     merged = C.collapse(roads.local_roads(roadway, cfg), cfg)
-    with_ids = R.segment_ids(merged, key="HighwayClassCode", out=SEGMENT_KEY)
+    with_ids = R.segment_ids(merged, key=SEGMENT_ORDER, out=SEGMENT_KEY)
     return resolve_segment_parishes(with_ids, parishes)
 
 
@@ -78,7 +81,7 @@ def segment_crash_table(
     with closed or half-open mileposts (``cfg.bounds``); counts are by
     segment ID, so two segments never fuse.
     """
-    with_ids = segments if SEGMENT_KEY in segments.columns else R.segment_ids(segments, key="HighwayClassCode", out=SEGMENT_KEY)
+    with_ids = segments if SEGMENT_KEY in segments.columns else R.segment_ids(segments, key=SEGMENT_ORDER, out=SEGMENT_KEY)
     counts = K.count_crashes(with_ids, crashes, roadway, cfg, key=SEGMENT_KEY)
     table = with_ids.drop("SubsectionCount", "ParishCodes").join(counts, SEGMENT_KEY, "inner")
     if classes is not None:

@@ -69,3 +69,14 @@ def test_batch_run_writes_each_step_and_returns_the_full_list(spark, small):
 def test_quality_reports_cover_both_tables(spark, odd, job):
     tables = {r.TableName for r in getattr(jobs, job)(spark, odd).collect()}
     assert tables == {"road_sections", "crash_reports"}
+
+
+def test_segment_ids_do_not_depend_on_input_order(spark, odd):
+    from roadrisk.plans import screening as S
+
+    from .helpers import canonical
+
+    t = Inputs(spark, odd)
+    first = S.legacy_collapse_segments(t.road_sections, t.parish_ref)
+    shuffled = S.legacy_collapse_segments(t.road_sections.repartition(11).sortWithinPartitions(F.rand(3)), t.parish_ref)
+    assert canonical(first.collect()) == canonical(shuffled.collect())
