@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -132,50 +133,79 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 UPSERT_BUCKET = "_bucket"
-
-
-def upsert_by_key(changed: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
-    """Upsert ``changed`` (one row per key, absolute values) into the Parquet
-    table at ``path``.
-
-    The table is partitioned into ``buckets`` hash buckets of the key; only
-    the buckets that ``changed`` touches are rewritten (dynamic partition
-    overwrite), so an upsert costs the size of the change, not of the table.
-    Keys compare null-safely.  The new bucket contents are checkpointed
-    before the overwrite, so the write never reads the files it replaces.
-    Writing the same change twice gives the same table, which makes a
-    replayed streaming batch harmless.
+UPSERT_VERSION = "_version"
+UPSERT_ATTEMPT = "_attempt"
+_LAYOUT = [UPSERT_BUCKET, UPSERT_VERSION, UPSERT_ATTEMPT]
+
+
+def upsert_by_key(changed: DataFrame, path: str, keys: list[str], version: int, buckets: int = 64) -> None:
+    """Upsert ``changed`` (one row per key, absolute values) into the table at
+    ``path`` as its version ``version`` (which must grow from call to call,
+    e.g. a streaming batch id).
+
+    The table is split into ``buckets`` hash buckets of the key.  An upsert
+    writes new files only for the buckets the change touches: the bucket's
+    latest rows minus the changed keys, plus the changed rows, into a new
+    folder ``data/_bucket=b/_version=v/_attempt=a``; then it appends one
+    commit record per written bucket.  Readers take, per bucket, the latest
+    committed folder.  Nothing is overwritten or deleted, so a failure at
+    any point leaves the previous committed state readable, and repeating
+    the same upsert (a replayed streaming batch) gives the same table.
+    Keys compare null-safely.
     """
     spark = changed.sparkSession
+    attempt = uuid.uuid4().hex
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     fresh = changed.withColumn(UPSERT_BUCKET, bucket)
-    if _table_exists(spark, path):
-        old = spark.read.parquet(path)
-        touched = fresh.select(UPSERT_BUCKET).distinct()
+    # At most ``buckets`` values: the buckets this change rewrites.
+    touched = sorted(r[0] for r in fresh.select(UPSERT_BUCKET).distinct().collect())
+    latest = _latest_commits(spark, path)
+    previous = [_bucket_folder(path, b, *latest[b]) for b in touched if b in latest]
+    if previous:
+        old = spark.read.option("basePath", f"{path}/data").parquet(*previous).drop(UPSERT_VERSION, UPSERT_ATTEMPT)
         new_keys = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
         cond = None
         for k in keys:
             test = old[k].eqNullSafe(new_keys[f"_new_{k}"])
             cond = test if cond is None else cond & test
-        kept = old.join(touched, UPSERT_BUCKET, "left_semi").join(new_keys, cond, "left_anti")
-        fresh = cut_lineage(kept.unionByName(fresh.select(*old.columns)))
+        kept = old.join(new_keys, cond, "left_anti")
+        fresh = kept.unionByName(fresh.select(*old.columns))
     (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(UPSERT_BUCKET)
-        .parquet(path)
+        fresh.withColumns({UPSERT_VERSION: F.lit(int(version)).cast("bigint"), UPSERT_ATTEMPT: F.lit(attempt)})
+        .write.mode("append")
+        .partitionBy(*_LAYOUT)
+        .parquet(f"{path}/data")
+    )
+    commits = spark.createDataFrame(
+        [(b, int(version), attempt) for b in touched], "bucket int, version bigint, attempt string"
     )
+    commits.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The table written by ``upsert_by_key``, without its bucket column."""
-    return spark.read.parquet(path).drop(UPSERT_BUCKET)
+    """The current rows of a table written by ``upsert_by_key``: per bucket, the
+    latest committed version."""
+    latest = _latest_commits(spark, path)
+    folders = [_bucket_folder(path, b, v, a) for b, (v, a) in sorted(latest.items())]
+    if not folders:
+        raise FileNotFoundError(f"no committed rows under {path}")
+    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop(*_LAYOUT)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(hadoop_path) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, f"{UPSERT_BUCKET}=*"))) > 0
-    )
+def _bucket_folder(path: str, bucket: int, version: int, attempt: str) -> str:
+    return f"{path}/data/{UPSERT_BUCKET}={bucket}/{UPSERT_VERSION}={version}/{UPSERT_ATTEMPT}={attempt}"
+
+
+def _latest_commits(spark: SparkSession, path: str) -> dict[int, tuple[int, str]]:
+    """Bucket -> (version, attempt) of its latest commit (at most one row per bucket)."""
+    try:
+        commits = spark.read.schema("bucket int, version bigint, attempt string").parquet(f"{path}/commits")
+        rows = (
+            commits.groupBy("bucket")
+            .agg(F.max(F.struct("version", "attempt")).alias("last"))
+            .select("bucket", "last.version", "last.attempt")
+            .collect()
+        )
+    except AnalysisException:
+        return {}
+    return {r.bucket: (r.version, r.attempt) for r in rows}
