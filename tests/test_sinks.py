@@ -38,3 +38,37 @@ def test_replace_table_can_rewrite_from_itself(spark):
     first = replace_table(spark.createDataFrame([(1, 1), (2, 2)], SCHEMA), "sink_check")
     again = replace_table(first.withColumn("n", F.col("n") + 1), "sink_check")
     assert sorted(map(tuple, again.collect())) == [(1, 2), (2, 3)]
+
+
+def test_stage_keeps_a_result_for_several_actions_and_releases_it(spark):
+    from roadrisk.sources.sinks import stage
+
+    df = spark.range(100).withColumn("twice", F.col("id") * 2)
+    with stage(df, "staged_numbers") as kept:
+        assert kept.is_cached
+        assert spark.sql("SELECT count(*) FROM staged_numbers").first()[0] == 100
+        assert kept.agg(F.sum("twice")).first()[0] == 9900
+    assert not kept.is_cached
+    assert not spark.catalog.tableExists("staged_numbers")
+
+
+def test_lists_round_trip_through_json_text(spark):
+    from roadrisk.functions.lists import encode_list, explode_list
+
+    df = spark.createDataFrame([(1, ["", "OAK A", 'say "hi"', "Élan"])], "k int, names array<string>")
+    text = df.select("k", encode_list("names").alias("json"))
+    assert text.first().json == '["","OAK A","say \\"hi\\"","Élan"]'
+    back = text.select("k", explode_list("json").alias("name")).collect()
+    assert [r.name for r in back] == ["", "OAK A", 'say "hi"', "Élan"]
+
+
+def test_conform_renames_orders_and_casts(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from roadrisk.sources.sinks import conform
+
+    schema = StructType([StructField("Code", StringType()), StructField("Count", LongType())])
+    df = spark.createDataFrame([(7, "019")], "n int, c string")
+    out = conform(df, schema, {"c": "Code", "n": "Count"})
+    assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+    assert tuple(out.first()) == ("019", 7)
