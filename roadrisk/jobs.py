@@ -159,7 +159,7 @@ def recollapse_segments(spark: SparkSession, base: str, hwy_class: str = "19") -
     t = Inputs(spark, base)
     stand_in = t.road_sections.filter(F.col("YEAR") == CURRENT.year)
     merged = C.recollapse(stand_in, hwy_class=hwy_class, tolerance=0.05).select(*RECOLLAPSED_SCHEMA.names)
-    path = output_folder(spark, f"recollapsed_class_{hwy_class}_csv")
+    path = output_folder(spark, f"recollapsed_class_{hwy_class}_csv-{uuid.uuid4().hex[:12]}")
     write_csv(merged, path)
     return spark.read.schema(RECOLLAPSED_SCHEMA).option("header", True).csv(path)
 

@@ -37,8 +37,9 @@ def _reads_table(df: DataFrame, spark: SparkSession, name: str) -> bool:
     return bool(existing & set(df.inputFiles()))
 
 
-def replace_table(df: DataFrame, name: str, schema: StructType | None = None, path: str | None = None) -> DataFrame:
-    """Replace the table ``name`` (or the Parquet folder ``path``) with ``df``.
+def replace_table(df: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
+    """Replace the catalog table ``name`` with ``df`` (the table is the job's own
+    output, which a rerun replaces).
 
     Returns a DataFrame reading the written table, which also cuts the
     lineage of everything computed before.
@@ -46,9 +47,6 @@ def replace_table(df: DataFrame, name: str, schema: StructType | None = None, pa
     spark = df.sparkSession
     if schema is not None:
         df = conform(df, schema)
-    if path is not None:
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
     if _reads_table(df, spark, name):
         staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
         df.write.mode("overwrite").format("parquet").saveAsTable(staging)
@@ -60,11 +58,12 @@ def replace_table(df: DataFrame, name: str, schema: StructType | None = None, pa
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row; array columns are written as JSON text."""
+    """CSV with a header row into the new folder ``path`` (an existing folder is
+    an error, never overwritten); array columns are written as JSON text."""
     arrays = [f.name for f in df.schema.fields if isinstance(f.dataType, ArrayType)]
     if arrays:
         df = df.withColumns({c: encode_list(c) for c in arrays})
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 @contextlib.contextmanager

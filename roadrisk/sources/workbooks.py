@@ -284,6 +284,19 @@ def _file_system(path: str):
     return pafs.LocalFileSystem(), path
 
 
+def _require_new_folder(folder: str) -> None:
+    """The export writes only into a folder of its own: an existing, non-empty
+    folder is an error rather than something to overwrite."""
+    from pyarrow import fs as pafs
+
+    filesystem, target = _file_system(folder)
+    info = filesystem.get_file_info(target)
+    if info.type == pafs.FileType.File:
+        raise FileExistsError(f"{folder} is a file")
+    if info.type == pafs.FileType.Directory and filesystem.get_file_info(pafs.FileSelector(target)):
+        raise FileExistsError(f"{folder} already holds files; export into a new folder")
+
+
 MANIFEST_SCHEMA = StructType(
     [
         StructField("Group", StringType()),
@@ -310,14 +323,16 @@ def write_workbooks(
     exceeds ``max_rows``), rows in ``order_by`` order, and return the manifest
     (group, part, path, rows).  Array columns are written as JSON text.
 
-    Paths are ``<folder>/<by>=<value>/part-<n>.xlsx``; the folder may be any
-    file system the Arrow layer reaches (a local or mounted path, hdfs://,
-    s3://...).
+    Paths are ``<folder>/<by>=<value>/part-<n>.xlsx``; the folder must be new
+    or empty and may be on any file system the Arrow layer reaches (a local
+    or mounted path, hdfs://, s3://...).  A retried task rewrites its own
+    part file.
     """
     from roadrisk.operators.ranking import ordered_positions
 
     if max_rows >= SHEET_ROW_LIMIT:
         raise ValueError(f"max_rows must be below the sheet limit of {SHEET_ROW_LIMIT} rows")
+    _require_new_folder(folder)
     arrays = [f.name for f in df.schema.fields if f.dataType.typeName() in ("array", "map", "struct")]
     flat = df.withColumns({c: F.to_json(F.col(c)) for c in arrays}) if arrays else df
     columns = flat.columns
