@@ -60,8 +60,10 @@ def resolve_segment_parishes(segments: DataFrame, parishes: DataFrame, key: str
 def legacy_collapse_segments(roadway: DataFrame, parishes: DataFrame, cfg: ScreeningConfig = LEGACY) -> DataFrame:
     """Earlier merge: previous-only imputation, runs split by route name, unknown
     traffic never matching, neighbours by begin milepost only; parish names
-    looked up after merging."""
+    looked up after merging; each segment carries the route's sequence field."""
     merged = C.collapse(roads.local_roads(roadway, cfg), cfg)
+    # The earlier rule carried the route's sequence field with each segment.
+    merged = merged.withColumn("LRSIDSequence", F.substring("LRSID", 16, 3))
     with_ids = R.segment_ids(merged, key=SEGMENT_ORDER, out=SEGMENT_KEY)
     return resolve_segment_parishes(with_ids, parishes)
 
