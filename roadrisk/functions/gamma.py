@@ -15,7 +15,6 @@ continued fraction for the upper tail above it.
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
@@ -24,15 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-try:
-    from pyspark import cloudpickle
-
-    # Ship this module's code with the UDF, so Python workers need not have
-    # the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, AttributeError):
-    pass
-
 _EPS = 1e-17
 _TINY = 1e-300
 _MAX_TERMS = 100_000
