@@ -1,10 +1,8 @@
 """Table and file sinks.
 
-``replace_table`` is the drop-create-fill of a typed result table, done as
-an overwrite so a rerun replaces the earlier result.  When the new content
-is computed from the table being replaced, it is first written under a
-staging name and then swapped in, so the plan never overwrites the files
-it is reading.
+``replace_table`` gives a job's result table its new content under the same
+name: the content goes to a new folder and the name is pointed at it, so a
+rerun replaces the earlier result without overwriting or deleting files.
 """
 
 from __future__ import annotations
@@ -29,31 +27,29 @@ def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None =
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _reads_table(df: DataFrame, spark: SparkSession, name: str) -> bool:
-    """Whether ``df`` reads any file of the existing table ``name``."""
-    if not spark.catalog.tableExists(name):
-        return False
-    existing = set(spark.table(name).inputFiles())
-    return bool(existing & set(df.inputFiles()))
-
-
 def replace_table(df: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
     """Replace the catalog table ``name`` with ``df`` (the table is the job's own
     output, which a rerun replaces).
 
+    Each call writes a new folder ``<tables>/<name>/<run id>`` and points the
+    table name at it (an external table), so the earlier data is never
+    overwritten or deleted, a job may rebuild a table from the table itself,
+    and a new session whose catalog has forgotten the name can still replace
+    it.  ``<tables>`` is ``roadrisk.output.dir``, else the warehouse folder.
     Returns a DataFrame reading the written table, which also cuts the
     lineage of everything computed before.
     """
     spark = df.sparkSession
     if schema is not None:
         df = conform(df, schema)
-    if _reads_table(df, spark, name):
-        staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
-        df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    else:
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    location = output_folder(spark, f"roadrisk_tables/{name}/{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(location)
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"table {name} is a managed table; replacing it would delete its data")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
 
 

@@ -72,3 +72,13 @@ def test_conform_renames_orders_and_casts(spark):
     out = conform(df, schema, {"c": "Code", "n": "Count"})
     assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
     assert tuple(out.first()) == ("019", 7)
+
+
+def test_replace_table_keeps_earlier_files_and_survives_a_forgotten_name(spark):
+    first = replace_table(spark.createDataFrame([(1, 1)], SCHEMA), "sink_versions")
+    first_files = first.inputFiles()
+    spark.sql("DROP TABLE sink_versions")  # a new session's catalog would not know the name either
+    second = replace_table(spark.createDataFrame([(2, 2)], SCHEMA), "sink_versions")
+    assert [tuple(r) for r in second.collect()] == [(2, 2)]
+    assert set(first_files).isdisjoint(second.inputFiles())
+    assert spark.read.parquet(*first_files).count() == 1
