@@ -177,13 +177,16 @@ def upsert_by_key(changed: DataFrame, path: str, keys: list[str], version: int,
     commits.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
+def read_upserted(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The current rows of a table written by ``upsert_by_key``: per bucket, the
-    latest committed version."""
+    latest committed version.  A table with no committed rows yet is empty
+    (with ``schema``) or an error (without it)."""
     latest = _latest_commits(spark, path)
     folders = [_bucket_folder(path, b, v, a) for b, (v, a) in sorted(latest.items())]
     if not folders:
-        raise FileNotFoundError(f"no committed rows under {path}")
+        if schema is None:
+            raise FileNotFoundError(f"no committed rows under {path}")
+        return spark.createDataFrame([], schema)
     return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop(*_LAYOUT)
 
 
