@@ -69,6 +69,11 @@ def _scored(t: Inputs, cfg=CURRENT) -> DataFrame:
     return M.score(_scorable_with_counts(t), t.spf_coefficients, cfg)
 
 
+def _scored_once(t: Inputs, cfg=CURRENT) -> DataFrame:
+    """Scored stand-ins staged once, for jobs that rank them (several actions)."""
+    return cut_lineage(_scored(t, cfg), "scored")
+
+
 # ---------------------------------------------------------------- selection
 
 def local_roads(spark: SparkSession, base: str) -> DataFrame:
@@ -373,20 +378,20 @@ def loss_grade(spark: SparkSession, base: str) -> DataFrame:
 
 def rank_excess(spark: SparkSession, base: str) -> DataFrame:
     """Per-class ranks by excess crashes, ties sharing the mean rank."""
-    ranked = R.rank_excess(_scored(Inputs(spark, base)))
+    ranked = R.rank_excess(_scored_once(Inputs(spark, base)))
     return ranked.select("HWYSectionsSK", "HighwayClassCode", "TLCr_Delta", "TL_Rank", "FICr_Delta", "FI_Rank")
 
 
 def rank_excess_ordinal(spark: SparkSession, base: str) -> DataFrame:
     """Earlier ranking: positions per class, 0 for classes on the no-rank list."""
     cfg = replace(CURRENT, spf_join="inner", rank_method="ordinal", no_rank_classes=LEGACY.no_rank_classes)
-    ranked = R.rank_excess(_scored(Inputs(spark, base), cfg), cfg=cfg)
+    ranked = R.rank_excess(_scored_once(Inputs(spark, base), cfg), cfg=cfg)
     return ranked.select("HWYSectionsSK", "HighwayClassCode", "TL_Rank", "FI_Rank")
 
 
 def hpsi_shortlist(spark: SparkSession, base: str, table: str = "hpsi_shortlist") -> DataFrame:
     """Shortlist of graded sections, ranked per class, written as a table."""
-    shortlist = P.hpsi_filter(_scored(Inputs(spark, base))).transform(R.hpsi_rank)
+    shortlist = P.hpsi_filter(_scored_once(Inputs(spark, base))).transform(R.hpsi_rank)
     out = shortlist.select("HWYSectionsSK", "LRSID", "HighwayClassCode", "FSM_5y", "FICr_Delta", "FI_LOSS", "HPSI_Rank")
     return replace_table(out, table)
 
@@ -432,12 +437,6 @@ def _segment_table(t: Inputs, cfg=CURRENT) -> DataFrame:
     return S.segment_crash_table(segments, t.crash_reports, t.road_sections, t.highway_class_ref, t.parish_ref, cfg)
 
 
-def _materialised_segment_table(t: Inputs, cfg=CURRENT) -> DataFrame:
-    """The segment table computed once and checkpointed, for jobs that run
-    several actions over it (ranks, the scored/unscored split, the final sort)."""
-    return cut_lineage(_segment_table(t, cfg))
-
-
 def segment_crash_table(spark: SparkSession, base: str) -> DataFrame:
     """Segments with five-year crash counts, ID, class description and owner."""
     return _segment_table(Inputs(spark, base))
@@ -457,13 +456,13 @@ def corrected_segment_table(spark: SparkSession, base: str) -> DataFrame:
 def psi_list(spark: SparkSession, base: str) -> DataFrame:
     """Full screening list, scored, graded, ranked, in report order."""
     t = Inputs(spark, base)
-    return S.psi_list(_materialised_segment_table(t), t.spf_coefficients)
+    return S.psi_list(_segment_table(t), t.spf_coefficients)
 
 
 def hpsi_list(spark: SparkSession, base: str) -> DataFrame:
     """High-priority shortlist in report order."""
     t = Inputs(spark, base)
-    return S.hpsi_list(S.score_list(_materialised_segment_table(t), t.spf_coefficients))
+    return S.hpsi_list(S.score_list(_segment_table(t), t.spf_coefficients))
 
 
 def legacy_screening(spark: SparkSession, base: str) -> DataFrame:
@@ -492,7 +491,7 @@ def export_lists_by_class(spark: SparkSession, base: str, folder: str | None = N
     """The full list written as workbooks, one per highway class (several when a
     class exceeds one part), rows in report order; returns the manifest."""
     t = Inputs(spark, base)
-    full = S.score_list(_materialised_segment_table(t), t.spf_coefficients)
+    full = S.score_list(_segment_table(t), t.spf_coefficients)
     target = folder or output_folder(spark, f"psi_lists_by_class-{uuid.uuid4().hex[:12]}")
     order = [F.col(c).asc_nulls_last() for c in ("LRSID", "BeginLogMile", "EndLogMile", S.SEGMENT_KEY)]
     manifest = write_workbooks(full, target, by="HighwayClassCode", order_by=order)

@@ -123,16 +123,16 @@ def rank_excess(
     NULL rank.  ``"ordinal"``: positions 1..n (NULL excess last, ties broken by
     location and key), and 0 for every class in ``cfg.no_rank_classes``.
 
-    Both measures are ranked in one pass: the scored rows are staged once,
-    stacked to one row per (segment, measure), positioned per (class,
-    measure), and the two ranks are folded back to one row per ``key``
-    (which must be unique) and joined to the staged rows.
+    Both measures are ranked in one pass: the rows are stacked to one row
+    per (segment, measure), positioned per (class, measure), and the two
+    ranks are folded back to one row per ``key`` (which must be unique) and
+    joined to the scored rows.  Scoring is column arithmetic over a staged
+    table, so it is recomputed for the join rather than staged again.
     """
     if cfg.rank_method not in ("average", "ordinal"):
         raise ValueError(f"rank_method must be 'average' or 'ordinal', not {cfg.rank_method!r}")
     tie_break = LOCATION_ORDER + [key]
-    staged = cut_lineage(scored, "scored")
-    stacked = staged.select(
+    stacked = scored.select(
         class_col,
         *tie_break,
         F.explode(
@@ -148,7 +148,7 @@ def rank_excess(
     ranks = ranked.groupBy(key).agg(
         *[F.max(F.when(F.col("_measure") == m, F.col("_rank"))).alias(f"{m}_Rank") for m in MEASURES]
     )
-    out = staged.join(ranks, key, "left")
+    out = scored.join(ranks, key, "left")
     if cfg.rank_method == "ordinal":
         excluded = F.col(class_col).isin(list(cfg.no_rank_classes))
         out = out.withColumns(

@@ -24,6 +24,7 @@ from roadrisk.operators import ranking as R
 from roadrisk.operators import reports as P
 from roadrisk.operators import roads
 from roadrisk.operators.joins import bounded_broadcast
+from roadrisk.sources.sinks import cut_lineage
 
 SEGMENT_KEY = "ID"
 # Columns that, after route and mileposts, order merged segments uniquely:
@@ -108,9 +109,12 @@ def score_list(segment_table: DataFrame, spf: DataFrame, cfg: ScreeningConfig =
     """Score, grade and rank scorable segments; append NULL-traffic ones unscored.
 
     Rows with zero or negative traffic, or with traffic but no positive
-    length, appear in neither (see ``model.split_exposure``).
+    length, appear in neither (see ``model.split_exposure``).  The segment
+    table is staged first, so the actions below never recompute it.
     """
-    scorable, missing, _ = M.split_exposure(segment_table)
+    # Ranking and the final sort run several actions: read the table once.
+    table = cut_lineage(segment_table, "segment-table")
+    scorable, missing, _ = M.split_exposure(table)
     scored = M.score(scorable, spf, cfg).transform(R.rank_excess, "HighwayClassCode", key, cfg)
     if not cfg.keep_unscored:
         return scored
