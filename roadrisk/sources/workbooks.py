@@ -190,7 +190,9 @@ def build_workbook(header: list[str], rows: list[list[object]], sheet_name: str
 # ---------------------------------------------------------------- typed values
 
 def _as_text(value: object) -> str | None:
-    """A cell as text; a whole number typed into a cell reads as '19', never '19.0'."""
+    """A cell as text; a whole number typed into a cell reads as '19', never '19.0'.
+    A text cell keeps its text exactly (an empty text stays ''); only a
+    missing cell is NULL."""
     if value is None:
         return None
     if isinstance(value, bool):
@@ -201,8 +203,7 @@ def _as_text(value: object) -> str | None:
         if value.is_integer() and abs(value) < 2**63:
             return str(int(value))
         return repr(value)
-    text = str(value)
-    return text if text.strip() else None
+    return str(value)
 
 
 def _as_number(value: object) -> float | None:

@@ -80,3 +80,29 @@ def test_segment_ids_do_not_depend_on_input_order(spark, odd):
     first = S.legacy_collapse_segments(t.road_sections, t.parish_ref)
     shuffled = S.legacy_collapse_segments(t.road_sections.repartition(11).sortWithinPartitions(F.rand(3)), t.parish_ref)
     assert canonical(first.collect()) == canonical(shuffled.collect())
+
+
+def test_class_export_round_trips_every_value(spark, small, scratch_dir):
+    from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+    from roadrisk.plans import screening as S
+    from roadrisk.sources.workbooks import read_workbooks
+
+    from .helpers import canonical
+
+    spark.conf.set("roadrisk.output.dir", scratch_dir)
+    try:
+        manifest = jobs.export_lists_by_class(spark, small).collect()
+    finally:
+        spark.conf.unset("roadrisk.output.dir")
+    t = Inputs(spark, small)
+    full = S.score_list(jobs._segment_table(t), t.spf_coefficients)
+    flat = full.withColumns(
+        {f.name: F.to_json(f.name) for f in full.schema.fields if isinstance(f.dataType, ArrayType)}
+    )
+    schema = StructType(
+        [StructField(f.name, StringType() if isinstance(f.dataType, ArrayType) else f.dataType) for f in full.schema]
+    )
+    folder = manifest[0].Path.rsplit("/", 2)[0]
+    back = read_workbooks(spark, f"{folder}/*/*.xlsx", schema, source_column=None)
+    assert canonical(back.collect()) == canonical(flat.collect())

@@ -62,3 +62,8 @@ def test_large_group_is_split_into_parts(spark, scratch_dir):
     assert back.count() == 2500
     first_part = back.filter(F.col("SourceFile").endswith("Code=big/part-00000.xlsx")).agg(F.max("Count")).first()[0]
     assert first_part == 999
+
+
+def test_empty_and_blank_text_cells_stay_text():
+    content = build_workbook(["Code", "Name", "Value", "Count"], [["", "  ", None, None]])
+    assert sheet_records(content, SCHEMA) == [("", "  ", None, None)]
