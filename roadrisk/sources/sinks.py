@@ -102,9 +102,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if value:
         return value
     if spark.sparkContext.master.startswith("local"):
-        value = tempfile.mkdtemp(prefix="roadrisk-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", value)
-        return value
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadrisk-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
 
 

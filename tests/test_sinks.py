@@ -82,3 +82,29 @@ def test_replace_table_keeps_earlier_files_and_survives_a_forgotten_name(spark):
     assert [tuple(r) for r in second.collect()] == [(2, 2)]
     assert set(first_files).isdisjoint(second.inputFiles())
     assert spark.read.parquet(*first_files).count() == 1
+
+
+def test_local_session_without_checkpoint_setting_gets_its_own_folder(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "from roadrisk.sources.sinks import checkpoint_dir, cut_lineage\n"
+        "assert not spark.conf.get('spark.checkpoint.dir', None)\n"
+        "first = checkpoint_dir(spark)\n"
+        "assert checkpoint_dir(spark) == first\n"
+        "print(cut_lineage(spark.range(10)).count())\n"
+    ) % root
+    conf = tmp_path / "conf"
+    conf.mkdir()
+    env = {k: v for k, v in os.environ.items() if k != "SPARK_CONF_DIR"}
+    env["SPARK_CONF_DIR"] = str(conf)
+    done = subprocess.run([sys.executable, "-c", script], env=env, cwd=str(tmp_path),
+                          capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.strip().endswith("10")
