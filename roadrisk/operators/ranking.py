@@ -38,6 +38,17 @@ from roadrisk.operators.joins import bounded_broadcast
 from roadrisk.sources.sinks import cut_lineage
 
 
+def range_slices(df: DataFrame, keys: list[Column], ranges: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``keys`` and sorted within each slice.
+
+    Without ``ranges`` the slice count follows ``spark.sql.shuffle.partitions``
+    and adaptive execution may merge adjacent small slices; merged slices stay
+    contiguous and in order, so slice numbers still follow the total order.
+    """
+    parted = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    return parted.sortWithinPartitions(*keys)
+
+
 def ordered_positions(
     df: DataFrame,
     order: list[Column],
@@ -54,11 +65,9 @@ def ordered_positions(
     spark = df.sparkSession
     if stage_input:
         df = cut_lineage(df, "positions-input")
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     tagged = cut_lineage(
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        range_slices(df, keys, ranges)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id()),
         "positions",

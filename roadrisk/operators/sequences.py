@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.operators.joins import bounded_broadcast
-from roadrisk.operators.ranking import ordered_positions
+from roadrisk.operators.ranking import ordered_positions, range_slices
 from roadrisk.sources.sinks import cut_lineage
 
 
@@ -78,13 +78,9 @@ def ordered_running_sum(
     """Add ``out``: the running sum of ``value`` within each group in ``order``
     (current row included), as ``sum(value)`` over a ROWS frame from the
     group's first row would give.  ``order`` must end with a unique key."""
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     tagged = cut_lineage(
-        df.withColumn("_value", value)
-        .repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        range_slices(df.withColumn("_value", value), keys, ranges)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id()),
         "running-sum",
