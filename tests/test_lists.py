@@ -75,7 +75,7 @@ def test_audits_are_empty_when_the_years_agree(spark, small):
     assert Q.audit_parishes(current, current).count() == 0
 
 
-def test_full_list_does_not_depend_on_the_number_of_partitions(spark, small):
+def test_lists_do_not_depend_on_the_number_of_partitions(spark, small):
     from .helpers import canonical
 
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -83,7 +83,9 @@ def test_full_list_does_not_depend_on_the_number_of_partitions(spark, small):
     try:
         for parts in ("3", "13"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            results.append(canonical(jobs.psi_list(spark, small).collect()))
+            results.append(
+                (canonical(jobs.psi_list(spark, small).collect()), canonical(jobs.hpsi_list(spark, small).collect()))
+            )
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
