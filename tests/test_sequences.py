@@ -1,0 +1,40 @@
+"""Neighbours and running sums over range slices equal pandas shift and
+cumulative sum per group, including null group keys and tiny slices."""
+
+from __future__ import annotations
+
+import random
+
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from roadrisk.operators.sequences import ordered_running_sum, with_neighbours
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_neighbours_and_running_sums_match_pandas(spark, seed):
+    rng = random.Random(seed)
+    rows = [(i, rng.choice(["a", "b", None]), rng.choice([None, 0.5, 1.0, 2.0, 3.5]), rng.randint(0, 3))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, g string, m double, v int")
+    order = [F.col("m").asc_nulls_first(), F.col("k").asc()]
+
+    near = with_neighbours(df, ["g"], order, ["v", "m"]).toPandas().set_index("k")
+    summed = ordered_running_sum(df, ["g"], order, F.col("v"), "s", ranges=7).toPandas().set_index("k")
+
+    frame = pd.DataFrame(rows, columns=["k", "g", "m", "v"])
+    frame["_g"] = frame["g"].fillna("<null>")
+    frame["_m"] = frame["m"].fillna(float("-inf"))
+    frame = frame.sort_values(["_g", "_m", "k"])
+    grouped = frame.groupby("_g", sort=False)
+    frame["prev_v"] = grouped["v"].shift(1)
+    frame["next_v"] = grouped["v"].shift(-1)
+    frame["s"] = grouped["v"].cumsum()
+    frame = frame.set_index("k")
+
+    for k, row in frame.iterrows():
+        got_prev, got_next = near.loc[k, "_prev_v"], near.loc[k, "_next_v"]
+        assert (pd.isna(got_prev) and pd.isna(row.prev_v)) or got_prev == row.prev_v
+        assert (pd.isna(got_next) and pd.isna(row.next_v)) or got_next == row.next_v
+        assert summed.loc[k, "s"] == row.s
