@@ -110,3 +110,34 @@ def test_hot_section_is_counted_whole(spark):
     rows = [crash(f"H{i}", 1, round((i % 997) / 1000, 3)) for i in range(20000)] + [crash("X", 1, 1.5)]
     counts = K.count_crashes(segs, crashes_df(spark, rows), segs)
     assert {r.HWYSectionsSK: r.TotalCrashes for r in counts.collect()} == {1: 20000, 2: 1}
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_half_open_binned_join_equals_brute_force(spark, seed):
+    from pyspark.sql.types import BooleanType
+
+    rng = random.Random(seed)
+    spans = []
+    position = {"A": 0.0, "B": 0.0}
+    for i in range(80):
+        key = rng.choice(["A", "B"])
+        width = rng.choice([0.0, 0.2, 1.0, 30.0])
+        lo = round(position[key] + rng.choice([0.0, 0.0, 0.3]), 3)
+        spans.append((i, key, lo, round(lo + width, 3)))
+        position[key] = round(lo + width, 3)
+    starts = {(s[1], s[2]) for s in spans}
+    flagged = [s + ((s[1], s[3]) in starts,) for s in spans]
+    ends = [s[3] for s in spans] + [s[2] for s in spans]
+    points = [(j, rng.choice(["A", "B"]), rng.choice(ends + [round(rng.uniform(0, 200), 3)])) for j in range(500)]
+    schema = StructType(SPANS.fields + [StructField("continued", BooleanType())])
+    out = interval_join(
+        spark.createDataFrame(points, POINTS),
+        spark.createDataFrame(flagged, schema),
+        point_key="pkey", interval_key="ikey", position="pos", begin="lo", end="hi",
+        bounds="half_open", continued="continued", bin_width=0.5, max_bins=8,
+    )
+    expected = sorted(
+        (p[0], s[0]) for p in points for s in flagged
+        if p[1] == s[1] and s[2] <= p[2] and (p[2] < s[3] or (p[2] == s[3] and not s[4]))
+    )
+    assert sorted((r.pid, r.iid) for r in out.collect()) == expected
