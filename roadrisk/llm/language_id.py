@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm.batches import append_columns, texts_of
+from roadrisk.llm.batches import append_columns, slices, texts_of
 
 UNKNOWN = "und"
 BUCKETS = 1 << 18  # trigrams are hashed to so many counters
@@ -57,7 +57,7 @@ def fit(docs: DataFrame, lang: str = "lang", key: str = "doc_id", text: str = "t
 
     def count(batches):
         letters, total = _letters(), {}
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             names = np.array(batch.column(0).to_pylist(), object)
             for name in set(names):
                 chosen = batch.column(1).filter(pa.array(names == name))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm.batches import append_columns
+from roadrisk.llm.batches import append_columns, slices
 from roadrisk.llm.language_id import held_out
 from roadrisk.llm.words import Words
 from roadrisk.sources.sinks import cut_lineage
@@ -39,7 +39,7 @@ def count_words(docs: DataFrame, text: str, training: str) -> DataFrame:
 
     def count(batches):
         words = Words()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 0)):
             found, first, starts, ends, data = words(batch.column(0))
             if not len(found):
                 continue

@@ -37,6 +37,7 @@ class TokenCounter:
             self._count = lambda texts: [len(x) for x in pieces.encode(texts, num_threads=1)]
             self._cuts = False
             return
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(data.decode())
