@@ -38,7 +38,6 @@ class ScreeningConfig:
     order_by_end: bool = True  # neighbours ordered by begin, then end milepost
     split_by_name: bool = False  # route name is part of the segment key
     truncate_aadt: bool = False  # integer mean traffic, as an integer column would give
-    max_route_sections: int = 1_000_000  # longer routes are split over many tasks
     # Study period and crash placement
     first_date: int = 20180101
     last_date: int = 20221231

@@ -33,8 +33,3 @@ def total_crashes() -> Column:
     for name in SEVERITY_COLUMNS[1:]:
         total = total + F.col(name)
     return total.cast("bigint").alias("TotalCrashes")
-
-
-def zero_filled_counts() -> list[Column]:
-    """Count columns with NULL (no crash at all) read as zero."""
-    return [F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name in COUNT_COLUMNS]

@@ -238,6 +238,16 @@ def apply_corrections(spark: SparkSession, base: str, table: str = "section_cras
     )
 
 
+def correction_report(spark: SparkSession, base: str) -> DataFrame:
+    """What became of each requested recount: applied, no crash, or no segment."""
+    t = Inputs(spark, base)
+    segments = R.segment_ids(S.collapse_segments(t.road_sections, t.parish_ref), key=S.SEGMENT_ORDER, out=S.SEGMENT_KEY)
+    counts = K.count_crashes(segments, t.crash_reports, t.road_sections, key=S.SEGMENT_KEY)
+    recounts = K.recount_intervals(t.count_corrections, t.crash_reports, t.road_sections)
+    counted = segments.select(S.SEGMENT_KEY, "LRSID", "BeginLogMile", "EndLogMile").join(counts, S.SEGMENT_KEY)
+    return K.correction_report(counted, t.count_corrections, recounts)
+
+
 # ---------------------------------------------------------------- enrichment
 
 def enrich_segments(spark: SparkSession, base: str) -> DataFrame:

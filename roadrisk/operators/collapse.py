@@ -29,13 +29,6 @@ from pyspark.sql import functions as F
 from roadrisk.config import CURRENT, ScreeningConfig
 from roadrisk.functions.lists import sorted_distinct
 from roadrisk.functions.routes import parish_prefix
-from roadrisk.operators.sequences import (
-    ordered_running_sum,
-    oversized_groups,
-    running_sum_with_peers,
-    split_by_groups,
-    with_neighbours,
-)
 
 SEGMENT_COLUMNS = [
     "LRSID",
@@ -161,8 +154,12 @@ def run_ids(flagged: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
     return flagged.withColumn("RunId", F.sum(_run_starts()).over(w).cast("bigint"))
 
 
-def windowed_runs(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
-    """ImputedAADT, Behind, Forward and RunId with route windows (one task per route)."""
+def runs(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
+    """Sections with ImputedAADT, Behind, Forward and RunId.
+
+    A route is one physical road with a few hundred sections at most, so each
+    is processed with windows in one task after a single shuffle.
+    """
     return (
         sections.transform(by_route)
         .transform(impute_aadt, cfg)
@@ -171,50 +168,6 @@ def windowed_runs(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFr
     )
 
 
-def split_runs(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
-    """The same columns as ``windowed_runs`` for routes too long for one task:
-    neighbours come from joins on global positions and run numbers from a
-    sliced running count (see ``sequences``), so a route is spread over
-    many tasks."""
-    order = _order(cfg)
-    imputed = with_neighbours(
-        sections, ["LRSID", "HighwayClassCode"], order, ["EndLogMile", "BeginLogMile", "AADT"], pos="_ipos"
-    )
-    imputed = imputed.withColumn(
-        "ImputedAADT",
-        _imputed(cfg, F.col("_prev_EndLogMile"), F.col("_prev_AADT"), F.col("_next_BeginLogMile"), F.col("_next_AADT")),
-    ).drop("_ipos", *[f"_{side}_{c}" for side in ("prev", "next") for c in ("EndLogMile", "BeginLogMile", "AADT")])
-    shifted = ["ImputedAADT", "EndLogMile", "BeginLogMile", "HighwayClassCode"]
-    near = with_neighbours(imputed, ["LRSID"], order, shifted, pos="_rpos")
-    flagged = near.withColumns(
-        {
-            "Behind": _flag(cfg, F.col("_prev_ImputedAADT"), F.col("_prev_EndLogMile"), "BeginLogMile",
-                            F.col("_prev_HighwayClassCode")),
-            "Forward": _flag(cfg, F.col("_next_ImputedAADT"), F.col("_next_BeginLogMile"), "EndLogMile",
-                             F.col("_next_HighwayClassCode")),
-        }
-    ).drop("_rpos", *[f"_{side}_{c}" for side in ("prev", "next") for c in shifted])
-    peers = ["BeginLogMile", "EndLogMile"] if cfg.order_by_end else ["BeginLogMile"]
-    runs = running_sum_with_peers(flagged, ["LRSID"], order, peers, _run_starts(), "RunId")
-    return runs.withColumn("RunId", F.col("RunId").cast("bigint"))
-
-
-def runs(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
-    """Sections with ImputedAADT, Behind, Forward and RunId.
-
-    Routes are physical roads, so their sections are normally few and each
-    route is processed with windows in one task after a single shuffle.  A
-    route with more than ``cfg.max_route_sections`` sections is split off
-    and processed by ``split_runs`` instead, so no task has to hold it.
-    """
-    hot = oversized_groups(sections, ["LRSID"], cfg.max_route_sections)
-    ordinary, oversized = split_by_groups(sections, hot, ["LRSID"])
-    out = windowed_runs(ordinary, cfg)
-    if oversized is not None:
-        out = out.unionByName(split_runs(oversized, cfg).select(*out.columns))
-    return out
-
-
 def merge_runs(numbered: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:
     """One row per (route, class, run): the merged segment.
 
@@ -268,32 +221,20 @@ def _tolerant_start(prev_aadt: Column, prev_end: Column, tolerance: float) -> Co
     return F.when(continues, 0).otherwise(1)
 
 
-def null_tolerant_runs(
-    segments: DataFrame, tolerance: float = 0.05, max_route_sections: int = CURRENT.max_route_sections
-) -> DataFrame:
+def null_tolerant_runs(segments: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Add ``GroupId``: runs of touching rows whose traffic is within ``tolerance``
     (inclusive) of the earlier row's, or where either value is unknown.
 
     Two zeros match; an earlier zero matches nothing else.  A gap or a new
     route always starts a group, and every row belongs to exactly one group.
     A row with an unknown milepost sorts last and so stands in a group of
-    its own.  Routes longer than ``max_route_sections`` are split over many
-    tasks (see ``sequences``).
+    its own.
     """
-    hot = oversized_groups(segments, ["LRSID"], max_route_sections)
-    ordinary, oversized = split_by_groups(segments, hot, ["LRSID"])
     w = Window.partitionBy("LRSID").orderBy(*_tolerant_order())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = _tolerant_start(F.lag("AADT").over(w), F.lag("EndLogMile").over(w), tolerance)
-    flagged = ordinary.transform(by_route).withColumn("_starts", starts)
-    out = flagged.withColumn("GroupId", F.sum("_starts").over(running).cast("bigint")).drop("_starts")
-    if oversized is not None:
-        near = with_neighbours(oversized, ["LRSID"], _tolerant_order(), ["AADT", "EndLogMile"], pos="_tpos")
-        start = _tolerant_start(F.col("_prev_AADT"), F.col("_prev_EndLogMile"), tolerance)
-        split = ordered_running_sum(near, ["LRSID"], _tolerant_order(), start, "GroupId")
-        split = split.withColumn("GroupId", F.col("GroupId").cast("bigint"))
-        out = out.unionByName(split.select(*out.columns))
-    return out
+    flagged = segments.transform(by_route).withColumn("_starts", starts)
+    return flagged.withColumn("GroupId", F.sum("_starts").over(running).cast("bigint")).drop("_starts")
 
 
 def recollapse(segments: DataFrame, hwy_class: str = "19", tolerance: float = 0.05) -> DataFrame:

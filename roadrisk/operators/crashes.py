@@ -24,7 +24,7 @@ from roadrisk.functions.severity import (
     total_crashes,
 )
 from roadrisk.operators.intervals import interval_join
-from roadrisk.operators.joins import bounded_broadcast
+from roadrisk.sources.sinks import cut_lineage
 
 CRASH_COLUMNS = [
     "StateCaseNumber",
@@ -143,11 +143,16 @@ def study_points(crashes: DataFrame, roadway: DataFrame, cfg: ScreeningConfig =
 
 
 def continued_ends(segments: DataFrame, key_col: str) -> DataFrame:
-    """Add ``_continued``: another segment of the same route starts where this one ends."""
-    starts = segments.select(F.col(key_col).alias("_ck"), F.col("BeginLogMile").alias("_cb")).distinct()
-    cond = (F.col(key_col) == F.col("_ck")) & (F.col("EndLogMile") == F.col("_cb"))
+    """Add ``_continued``: a later segment of the same route starts where this one ends.
+
+    A segment without length starts where it ends itself; only one with
+    length comes after it.
+    """
+    has_length = F.col("EndLogMile") > F.col("BeginLogMile")
+    starts = segments.groupBy(F.col(key_col).alias("_ck"), F.col("BeginLogMile").alias("_cb")).agg(F.max(has_length).alias("_cl"))
+    cond = (F.col(key_col) == F.col("_ck")) & (F.col("EndLogMile") == F.col("_cb")) & (has_length | F.col("_cl"))
     flagged = segments.join(starts, cond, "left").withColumn("_continued", F.col("_ck").isNotNull())
-    return flagged.drop("_ck", "_cb")
+    return flagged.drop("_ck", "_cb", "_cl")
 
 
 def count_crashes(
@@ -267,16 +272,46 @@ def apply_corrections(segments: DataFrame, recounts: DataFrame) -> DataFrame:
     """Overwrite the six counts where route and both mileposts equal a recount's.
 
     Adds ``Corrected``.  Recount keys must be unique; a duplicate would
-    duplicate segments, so it is rejected.
+    duplicate segments, so it is rejected.  The recounts are computed once.
     """
     keys = ["LRSID", "BeginLogMile", "EndLogMile"]
-    fix = recounts.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in COUNT_COLUMNS]).withColumn(
-        "_fix", F.lit(True)
-    )
+    fix = recounts.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in COUNT_COLUMNS])
+    fix = cut_lineage(fix.withColumn("_fix", F.lit(True)), "recounts")
     dupes = fix.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
     if dupes:
         raise ValueError(f"duplicate correction key {tuple(dupes[0][:3])}")
-    joined = segments.join(bounded_broadcast(fix), keys, "left")
+    joined = segments.join(fix, keys, "left")
     out = joined.withColumns({c: F.coalesce(F.col(f"_new_{c}"), F.col(c)).cast("bigint") for c in COUNT_COLUMNS})
     out = out.withColumn("Corrected", F.coalesce(F.col("_fix"), F.lit(False)))
     return out.drop("_fix", *[f"_new_{c}" for c in COUNT_COLUMNS])
+
+
+def correction_report(segments: DataFrame, requests: DataFrame, recounts: DataFrame) -> DataFrame:
+    """What became of each distinct recount request.
+
+    ``segments`` have a ``TotalCrashes``.  ``Matching`` counts the segments with
+    exactly the requested route and mileposts, ``Overlapping`` those that share
+    any part of it.  ``Outcome`` is 'applied', 'no crash' (a segment matches, but
+    the recount found none) or 'no segment'.
+    """
+    keys = ["LRSID", "BeginLogMile", "EndLogMile"]
+    wanted = requests.select(*keys).distinct()
+    own = segments.select(
+        F.col("LRSID").alias("_route"), F.col("BeginLogMile").alias("_begin"), F.col("EndLogMile").alias("_end"), F.col("TotalCrashes").alias("_total")
+    )
+    exact = (F.col("_begin") == F.col("BeginLogMile")) & (F.col("_end") == F.col("EndLogMile"))
+    touching = (F.col("_begin") < F.col("EndLogMile")) & (F.col("_end") > F.col("BeginLogMile"))
+    found = (
+        wanted.join(own, (F.col("LRSID") == F.col("_route")) & (exact | touching), "left")
+        .groupBy(*keys)
+        .agg(
+            F.count_if(exact).alias("Matching"),
+            F.count_if(exact | touching).alias("Overlapping"),
+            F.sum(F.when(exact, F.col("_total"))).alias("CountedTotal"),
+        )
+    )
+    outcome = F.when(F.col("Matching") == 0, "no segment").when(F.col("RecountedTotal").isNull(), "no crash").otherwise("applied")
+    again = recounts.select(*keys, F.col("TotalCrashes").alias("RecountedTotal"))
+    return found.join(again, keys, "left").select(
+        *keys, outcome.alias("Outcome"), "Matching", "Overlapping", "CountedTotal", "RecountedTotal"
+    )

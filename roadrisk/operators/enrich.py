@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.lists import encode_list, sorted_distinct
 from roadrisk.functions.routes import parish_prefix
-from roadrisk.operators.joins import bounded_broadcast
 
 
 def direction_of(description: str | Column, patterns: tuple[str, ...] = ("%DIVIDED%",)) -> Column:
@@ -38,7 +37,7 @@ def attach_class(segments: DataFrame, classes: DataFrame) -> DataFrame:
     c = classes.select("HighwayClassCode", F.col("HighwayClass").alias("HighwayClassDescription")).dropDuplicates(
         ["HighwayClassCode"]
     )
-    return segments.join(bounded_broadcast(c), "HighwayClassCode", "left")
+    return segments.join(c, "HighwayClassCode", "left")
 
 
 def _owners(parishes: DataFrame, **names: str) -> DataFrame:
@@ -50,21 +49,21 @@ def attach_ownership(segments: DataFrame, parishes: DataFrame) -> DataFrame:
     """Inner join of the route prefix to ``FIPS_Code`` (exact text), adding
     ``ParishOwnership`` and ``DOTDDistrictOwnership``; unknown prefixes drop."""
     owners = _owners(parishes, ParishOwnership="ParishDescription", DOTDDistrictOwnership="District_DOTD")
-    joined = segments.join(bounded_broadcast(owners), parish_prefix("LRSID") == F.col("_fips"), "inner")
+    joined = segments.join(owners, parish_prefix("LRSID") == F.col("_fips"), "inner")
     return joined.drop("_fips")
 
 
 def attach_direction(segments: DataFrame, classes: DataFrame) -> DataFrame:
     """Inner join adding ``Direction``; segments of an unknown class drop."""
     d = class_direction(classes).select("HighwayClassCode", "Direction").dropDuplicates(["HighwayClassCode"])
-    return segments.join(bounded_broadcast(d), "HighwayClassCode", "inner")
+    return segments.join(d, "HighwayClassCode", "inner")
 
 
 def attach_direction_owner(segments: DataFrame, classes: DataFrame, parishes: DataFrame) -> DataFrame:
     """``attach_direction``, then a left join adding ``OwnershipParish`` by route prefix."""
     owners = _owners(parishes, OwnershipParish="ParishDescription")
     with_dir = attach_direction(segments, classes)
-    return with_dir.join(bounded_broadcast(owners), parish_prefix("LRSID") == F.col("_fips"), "left").drop("_fips")
+    return with_dir.join(owners, parish_prefix("LRSID") == F.col("_fips"), "left").drop("_fips")
 
 
 def route_lists(sections: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def resolve_parish_lists(sections: DataFrame, parishes: DataFrame) -> DataFrame:
     """
     codes = sections.select("LRSID", "ParishCode").filter(F.col("ParishCode").isNotNull()).dropDuplicates()
     names = parishes.select("ParishCode", "ParishDescription").dropDuplicates(["ParishCode"])
-    known = codes.join(bounded_broadcast(names), "ParishCode", "inner")
+    known = codes.join(names, "ParishCode", "inner")
     return known.groupBy("LRSID").agg(
         F.array_sort(F.collect_set("ParishCode")).alias("ParishCodes"),
         F.array_sort(F.collect_set("ParishDescription")).alias("Parishes"),

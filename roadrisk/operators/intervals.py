@@ -7,8 +7,8 @@ milepost bin: a point falls in exactly one bin, and an interval is
 exploded into the bins it covers, so the join key is (route, bin) and each
 (point, interval) pair is produced exactly once, without de-duplication.
 
-An interval spanning more than ``max_bins`` bins is not exploded; it takes
-an exact route-only path instead, so no interval is capped or dropped.
+Intervals use one of two bin widths by their length, and a point carries its
+bin of either width, so one join serves a street and a cross-country route.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BIN_MILES = 0.5
-DEFAULT_MAX_BINS = 64
+BIN_MILES = (0.5, 32.0)
 
 
-def _bin(c: Column, width: float) -> Column:
-    return F.floor(c / F.lit(width)).cast("bigint")
+def _bin(c: Column, width: Column) -> Column:
+    return F.floor(c / width).cast("bigint")
 
 
 def interval_join(
@@ -35,8 +34,7 @@ def interval_join(
     end: str,
     bounds: str = "closed",
     continued: str | None = None,
-    bin_width: float = DEFAULT_BIN_MILES,
-    max_bins: int = DEFAULT_MAX_BINS,
+    bin_widths: tuple[float, float] = BIN_MILES,
 ) -> DataFrame:
     """Inner join of points to the intervals that contain them.
 
@@ -57,17 +55,12 @@ def interval_join(
         raise ValueError(f"bounds must be 'closed' or 'half_open', not {bounds!r}")
 
     usable = intervals.filter(lo.isNotNull() & hi.isNotNull() & (lo <= hi) & F.col(interval_key).isNotNull())
-    span = _bin(hi, bin_width) - _bin(lo, bin_width) + 1
-    short = usable.filter(span <= max_bins).withColumn(
-        "_ibin", F.explode(F.sequence(_bin(lo, bin_width), _bin(hi, bin_width)))
+    narrow, wide = map(F.lit, bin_widths)
+    width = F.when(hi - lo <= wide, narrow).otherwise(wide)
+    binned = usable.withColumn("_iwidth", width).withColumn(
+        "_ibin", F.explode(F.sequence(_bin(lo, F.col("_iwidth")), _bin(hi, F.col("_iwidth"))))
     )
-    long = usable.filter(span > max_bins)
-
     located = points.filter(pos.isNotNull() & F.col(point_key).isNotNull())
-    binned = located.withColumn("_pbin", _bin(pos, bin_width))
-
-    by_bin = binned.join(
-        short, (F.col(point_key) == F.col(interval_key)) & (F.col("_pbin") == F.col("_ibin")) & inside, "inner"
-    ).drop("_pbin", "_ibin")
-    by_route = located.join(long, (F.col(point_key) == F.col(interval_key)) & inside, "inner")
-    return by_bin.unionByName(by_route)
+    located = located.withColumn("_pwidth", F.explode(F.array(narrow, wide))).withColumn("_pbin", _bin(pos, F.col("_pwidth")))
+    same = (F.col(point_key) == F.col(interval_key)) & (F.col("_pwidth") == F.col("_iwidth")) & (F.col("_pbin") == F.col("_ibin"))
+    return located.join(binned, same & inside, "inner").drop("_pwidth", "_pbin", "_iwidth", "_ibin")

@@ -21,7 +21,6 @@ from roadrisk.functions.scoring import (
     per_mile_year,
     predicted,
 )
-from roadrisk.operators.joins import bounded_broadcast
 from roadrisk.schemas import SPF_COLUMNS
 
 QUANTILE_COLUMNS = [f"_q_{m}_{side}" for m in MEASURES for side in ("low", "high")]
@@ -73,7 +72,7 @@ def attach_spf(
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     coeffs = spf_table(spf, cfg, with_quantiles).dropDuplicates(["HwyClassCode"])
-    joined = segments.join(bounded_broadcast(coeffs), F.col(class_col) == F.col("HwyClassCode"), how)
+    joined = segments.join(coeffs, F.col(class_col) == F.col("HwyClassCode"), how)
     return joined.drop("HwyClassCode")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roadrisk.config import CURRENT, FEET_50_MILES, FEET_150_MILES
-from roadrisk.operators.sequences import oversized_groups, split_by_groups, with_neighbours
 
 
 def short_segments(segments: DataFrame, max_miles: float = FEET_150_MILES, band_miles: float = FEET_50_MILES) -> DataFrame:
@@ -42,14 +41,11 @@ def short_segment_share(segments: DataFrame, thresholds: dict[int, float] | None
     return out.withColumn("Share", F.try_divide(F.col("Short").cast("double"), F.col("Total").cast("double")))
 
 
-def short_segment_flags(
-    segments: DataFrame, max_miles: float = FEET_50_MILES, max_route_sections: int = CURRENT.max_route_sections
-) -> DataFrame:
+def short_segment_flags(segments: DataFrame, max_miles: float = FEET_50_MILES) -> DataFrame:
     """BEHIND / FORWARD: a segment of at most ``max_miles`` touching that neighbour.
 
     Neighbours are all segments of the route in milepost order; class and
     traffic are ignored and nothing is merged.  Returns only short segments.
-    Routes longer than ``max_route_sections`` are split over many tasks.
     """
     order = [
         F.col("BeginLogMile").asc_nulls_first(), F.col("EndLogMile").asc_nulls_first(), F.col("HWYSectionsSK").asc()
@@ -62,16 +58,8 @@ def short_segment_flags(
             "Forward": F.coalesce(short & (next_begin == F.col("EndLogMile")), F.lit(False)),
         }
 
-    hot = oversized_groups(segments, ["LRSID"], max_route_sections)
-    ordinary, oversized = split_by_groups(segments, hot, ["LRSID"])
     w = Window.partitionBy("LRSID").orderBy(*order)
-    flagged = ordinary.repartition("LRSID").withColumns(
-        flags(F.lag("EndLogMile").over(w), F.lead("BeginLogMile").over(w))
-    )
-    if oversized is not None:
-        near = with_neighbours(oversized, ["LRSID"], order, ["EndLogMile", "BeginLogMile"], pos="_spos")
-        split = near.withColumns(flags(F.col("_prev_EndLogMile"), F.col("_next_BeginLogMile")))
-        flagged = flagged.unionByName(split.select(*flagged.columns))
+    flagged = segments.repartition("LRSID").withColumns(flags(F.lag("EndLogMile").over(w), F.lead("BeginLogMile").over(w)))
     b, f = F.col("Behind"), F.col("Forward")
     flagged = flagged.withColumn(
         "SegPos", F.when(~b & f, F.lit("START")).when(b & ~f, F.lit("END")).otherwise(F.lit(""))

@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 
 from roadrisk.config import CURRENT, ScreeningConfig
 from roadrisk.functions.scoring import MEASURES
-from roadrisk.operators.joins import bounded_broadcast
 from roadrisk.sources.sinks import cut_lineage
 
 
@@ -85,7 +84,7 @@ def ordered_positions(
         cond = cond & tagged[c].eqNullSafe(summary[f"_g_{c}"])
     # Without groups the summary has one row per range partition (at most n),
     # a proven bound; with groups its size depends on the data and is counted.
-    small = F.broadcast(summary) if not group_cols else bounded_broadcast(summary)
+    small = summary if group_cols else F.broadcast(summary)  # one row for each slice
     joined = tagged.join(small, cond, "inner")
     position = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
     return joined.withColumn(out, position).drop(

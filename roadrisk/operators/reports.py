@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.config import CURRENT, ScreeningConfig
-from roadrisk.operators.joins import bounded_broadcast
 from roadrisk.operators.ranking import LOCATION_ORDER, report_order_keys
 
 
@@ -35,7 +34,7 @@ def order_for_report(df: DataFrame, class_col: str = "HighwayClassCode", rank: s
 def crashes_by_class(segments: DataFrame, classes: DataFrame) -> DataFrame:
     """Sections and total crashes per class description; unknown classes left out."""
     c = classes.select("HighwayClassCode", "HighwayClass").dropDuplicates(["HighwayClassCode"])
-    described = segments.join(bounded_broadcast(c), "HighwayClassCode", "inner").filter(
+    described = segments.join(c, "HighwayClassCode", "inner").filter(
         F.col("HighwayClass").isNotNull()
     )
     return described.groupBy("HighwayClass").agg(

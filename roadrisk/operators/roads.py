@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadrisk.config import CURRENT, ScreeningConfig
 from roadrisk.functions.routes import is_route_id, parish_prefix, route_fields, route_key
-from roadrisk.operators.joins import bounded_broadcast
 
 
 def feature_type_filter(df: DataFrame, types: tuple[str, ...], column: str = "LRSID") -> DataFrame:
@@ -38,7 +37,7 @@ def main_line_sections(roadway: DataFrame, cfg: ScreeningConfig = CURRENT) -> Da
 def attach_parish(sections: DataFrame, parishes: DataFrame) -> DataFrame:
     """Inner join to the parish table on ``ParishCode``; unknown parishes drop."""
     p = parishes.select("ParishCode", "ParishDescription").dropDuplicates(["ParishCode"])
-    return sections.join(bounded_broadcast(p), "ParishCode", "inner")
+    return sections.join(p, "ParishCode", "inner")
 
 
 def restrict_routes(df: DataFrame, routes: DataFrame, column: str = "LRSID") -> DataFrame:

@@ -23,7 +23,6 @@ from roadrisk.operators import model as M
 from roadrisk.operators import ranking as R
 from roadrisk.operators import reports as P
 from roadrisk.operators import roads
-from roadrisk.operators.joins import bounded_broadcast
 from roadrisk.sources.sinks import cut_lineage
 
 SEGMENT_KEY = "ID"
@@ -50,7 +49,7 @@ def resolve_segment_parishes(segments: DataFrame, parishes: DataFrame, key: str
     """
     names = parishes.select(F.col("ParishCode").alias("_code"), "ParishDescription").dropDuplicates(["_code"])
     codes = segments.select(key, F.explode("ParishCodes").alias("_code"))
-    known = codes.join(bounded_broadcast(names), "_code", "inner")
+    known = codes.join(names, "_code", "inner")
     lists = known.groupBy(key).agg(
         F.array_sort(F.collect_set("_code")).alias("ParishCodes"),
         F.array_sort(F.collect_set("ParishDescription")).alias("Parishes"),

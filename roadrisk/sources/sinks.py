@@ -8,11 +8,9 @@ rerun replaces the earlier result without overwriting or deleting files.
 from __future__ import annotations
 
 import contextlib
-import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -48,6 +46,11 @@ def replace_table(df: DataFrame, name: str, schema: StructType | None = None) ->
         kind = spark.catalog.getTable(name).tableType
         if kind == "MANAGED":
             raise ValueError(f"table {name} is a managed table; replacing it would delete its data")
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in df.schema]:
+            # The name always resolves: to the old data before this, to the new after.
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
@@ -93,18 +96,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session, where every task runs on this machine, gets a
-    fresh private folder when none is set; a cluster session without the
-    setting is an error, because a machine-local folder would not survive
-    the loss of an executor.
+    Without either this is an error: a folder of one machine would not
+    survive the loss of an executor.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if value:
-        return value
-    if spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadrisk-checkpoints-"))
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    if not value:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    return value
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -124,85 +122,3 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-UPSERT_BUCKET = "_bucket"
-UPSERT_VERSION = "_version"
-UPSERT_ATTEMPT = "_attempt"
-_LAYOUT = [UPSERT_BUCKET, UPSERT_VERSION, UPSERT_ATTEMPT]
-
-
-def upsert_by_key(changed: DataFrame, path: str, keys: list[str], version: int, buckets: int = 64) -> None:
-    """Upsert ``changed`` (one row per key, absolute values) into the table at
-    ``path`` as its version ``version`` (which must grow from call to call,
-    e.g. a streaming batch id).
-
-    The table is split into ``buckets`` hash buckets of the key.  An upsert
-    writes new files only for the buckets the change touches: the bucket's
-    latest rows minus the changed keys, plus the changed rows, into a new
-    folder ``data/_bucket=b/_version=v/_attempt=a``; then it appends one
-    commit record per written bucket.  Readers take, per bucket, the latest
-    committed folder.  Nothing is overwritten or deleted, so a failure at
-    any point leaves the previous committed state readable, and repeating
-    the same upsert (a replayed streaming batch) gives the same table.
-    Keys compare null-safely.
-    """
-    spark = changed.sparkSession
-    attempt = uuid.uuid4().hex
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    fresh = changed.withColumn(UPSERT_BUCKET, bucket)
-    # At most ``buckets`` values: the buckets this change rewrites.
-    touched = sorted(r[0] for r in fresh.select(UPSERT_BUCKET).distinct().collect())
-    latest = _latest_commits(spark, path)
-    previous = [_bucket_folder(path, b, *latest[b]) for b in touched if b in latest]
-    if previous:
-        old = spark.read.option("basePath", f"{path}/data").parquet(*previous).drop(UPSERT_VERSION, UPSERT_ATTEMPT)
-        new_keys = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            test = old[k].eqNullSafe(new_keys[f"_new_{k}"])
-            cond = test if cond is None else cond & test
-        kept = old.join(new_keys, cond, "left_anti")
-        fresh = kept.unionByName(fresh.select(*old.columns))
-    (
-        fresh.withColumns({UPSERT_VERSION: F.lit(int(version)).cast("bigint"), UPSERT_ATTEMPT: F.lit(attempt)})
-        .write.mode("append")
-        .partitionBy(*_LAYOUT)
-        .parquet(f"{path}/data")
-    )
-    commits = spark.createDataFrame(
-        [(b, int(version), attempt) for b in touched], "bucket int, version bigint, attempt string"
-    )
-    commits.coalesce(1).write.mode("append").parquet(f"{path}/commits")
-
-
-def read_upserted(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current rows of a table written by ``upsert_by_key``: per bucket, the
-    latest committed version.  A table with no committed rows yet is empty
-    (with ``schema``) or an error (without it)."""
-    latest = _latest_commits(spark, path)
-    folders = [_bucket_folder(path, b, v, a) for b, (v, a) in sorted(latest.items())]
-    if not folders:
-        if schema is None:
-            raise FileNotFoundError(f"no committed rows under {path}")
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop(*_LAYOUT)
-
-
-def _bucket_folder(path: str, bucket: int, version: int, attempt: str) -> str:
-    return f"{path}/data/{UPSERT_BUCKET}={bucket}/{UPSERT_VERSION}={version}/{UPSERT_ATTEMPT}={attempt}"
-
-
-def _latest_commits(spark: SparkSession, path: str) -> dict[int, tuple[int, str]]:
-    """Bucket -> (version, attempt) of its latest commit (at most one row per bucket)."""
-    try:
-        commits = spark.read.schema("bucket int, version bigint, attempt string").parquet(f"{path}/commits")
-        rows = (
-            commits.groupBy("bucket")
-            .agg(F.max(F.struct("version", "attempt")).alias("last"))
-            .select("bucket", "last.version", "last.attempt")
-            .collect()
-        )
-    except AnalysisException:
-        return {}
-    return {r.bucket: (r.version, r.attempt) for r in rows}

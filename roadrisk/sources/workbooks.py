@@ -124,6 +124,10 @@ def parse_first_sheet(content: bytes) -> list[list[object]]:
     return rows
 
 
+# Control characters that XML cannot hold are left out of text cells.
+_FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+
+
 def _cell_xml(ref: str, value: object) -> str:
     if value is None or (isinstance(value, float) and math.isnan(value)):
         return ""
@@ -133,7 +137,7 @@ def _cell_xml(ref: str, value: object) -> str:
         if isinstance(value, float) and math.isinf(value):
             return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
         return f'<c r="{ref}"><v>{repr(value) if isinstance(value, float) else value}</v></c>'
-    text = escape(str(value))
+    text = escape(_FORBIDDEN.sub("", str(value)))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
@@ -284,6 +288,13 @@ def _file_system(path: str):
     return pafs.LocalFileSystem(), path
 
 
+def _qualified(df: DataFrame, folder: str) -> str:
+    """``folder`` on the file system where Spark itself would write it."""
+    spark = df.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
+
+
 def _require_new_folder(folder: str) -> None:
     """The export writes only into a folder of its own: an existing, non-empty
     folder is an error rather than something to overwrite."""
@@ -308,8 +319,10 @@ MANIFEST_SCHEMA = StructType(
 
 
 def _safe_name(value: object) -> str:
-    text = "null" if value is None else str(value)
-    return re.sub(r"[^A-Za-z0-9._-]", "_", text) or "_"
+    """A path name of its own for every value: other characters become ``_<hex>_``."""
+    if value is None:
+        return "_null_"
+    return re.sub(r"[^A-Za-z0-9.-]", lambda c: f"_{ord(c[0]):X}_", str(value)) or "_"
 
 
 def write_workbooks(
@@ -317,7 +330,7 @@ def write_workbooks(
     folder: str,
     by: str,
     order_by: list,
-    max_rows: int = 200_000,
+    max_rows: int = SHEET_ROW_LIMIT - 1,
 ) -> DataFrame:
     """Write ``df`` as one workbook per value of ``by`` (more than one when a group
     exceeds ``max_rows``), rows in ``order_by`` order, and return the manifest
@@ -332,6 +345,7 @@ def write_workbooks(
 
     if max_rows >= SHEET_ROW_LIMIT:
         raise ValueError(f"max_rows must be below the sheet limit of {SHEET_ROW_LIMIT} rows")
+    folder = _qualified(df, folder)
     _require_new_folder(folder)
     arrays = [f.name for f in df.schema.fields if f.dataType.typeName() in ("array", "map", "struct")]
     flat = df.withColumns({c: F.to_json(F.col(c)) for c in arrays}) if arrays else df

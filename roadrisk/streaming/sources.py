@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.schemas import TABLES
+from roadrisk.sources.sinks import replace_table
 from roadrisk.sources.tables import nan_to_null
 
 
@@ -33,14 +34,33 @@ def read_stream(
     return nan_to_null(reader.parquet(folder))
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Start a stream writer on everything available now, and wait for it.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    The checkpoint folder records the source offsets and operator state, so
-    a later run with the same folder continues where this one stopped and
-    never counts a file twice.
+
+def keep_table(result: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Bring the catalog table ``table`` up to date with the aggregated stream ``result``.
+
+    Processes everything available now.  Each micro-batch replaces the table
+    with the complete current result.  The checkpoint folder records source
+    offsets and operator state (in RocksDB, so it may exceed an executor's
+    memory): a later run continues where this one stopped and never counts a
+    file twice.  Returns the table, empty if nothing has arrived yet.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    spark = result.sparkSession
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        replace_table(batch, table)
+
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        writer = result.writeStream.outputMode("complete").foreachBatch(replace)
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], result.schema)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

@@ -146,32 +146,3 @@ def test_legacy_collapse_differs_from_current(spark, small_segments):
     current = S.collapse_segments(t.road_sections, t.parish_ref).count()
     legacy = S.legacy_collapse_segments(t.road_sections, t.parish_ref, LEGACY).count()
     assert current != legacy
-
-
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-@pytest.mark.parametrize("rules", ["current", "legacy"])
-def test_split_path_for_long_routes_equals_route_windows(spark, data, rules):
-    t = Inputs(spark, table_dir(data))
-    cfg = CURRENT if rules == "current" else LEGACY
-    sections = roads.local_roads(t.road_sections, cfg).transform(roads.attach_parish, t.parish_ref)
-    columns = ["HWYSectionsSK", "ImputedAADT", "Behind", "Forward", "RunId"]
-    windowed = C.windowed_runs(sections, cfg).select(*columns)
-    split = C.runs(sections, replace(cfg, max_route_sections=0)).select(*columns)
-    assert canonical(split.collect()) == canonical(windowed.collect())
-    merged = S.collapse_segments(t.road_sections, t.parish_ref, replace(cfg, max_route_sections=0))
-    assert canonical(merged.collect()) == canonical(S.collapse_segments(t.road_sections, t.parish_ref, cfg).collect())
-
-
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_split_paths_of_re_merge_and_short_flags_equal_windows(spark, data):
-    from roadrisk.operators import quality as Q
-
-    t = Inputs(spark, table_dir(data))
-    year = t.road_sections.filter("YEAR = 2022 AND LRSID IS NOT NULL")
-    plain = C.null_tolerant_runs(year).select("HWYSectionsSK", "GroupId")
-    split = C.null_tolerant_runs(year, max_route_sections=0).select("HWYSectionsSK", "GroupId")
-    assert canonical(split.collect()) == canonical(plain.collect())
-    columns = ["HWYSectionsSK", "Behind", "Forward", "SegPos"]
-    flags = Q.short_segment_flags(year).select(*columns)
-    split_flags = Q.short_segment_flags(year, max_route_sections=0).select(*columns)
-    assert canonical(split_flags.collect()) == canonical(flags.collect())

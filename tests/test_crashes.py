@@ -4,6 +4,7 @@ boundary rules, recounts and corrections."""
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def test_binned_join_equals_brute_force(spark, seed):
     spans = []
     for i in range(120):
         lo = round(rng.uniform(0, 40), 3)
-        width = rng.choice([0.0, 0.001, 0.3, 2.0, 35.0])  # 35 miles spans more bins than the cap
+        width = rng.choice([0.0, 0.001, 0.3, 2.0, 35.0])  # 35 miles takes the wide bins
         spans.append((i, rng.choice(keys), lo, round(lo + width, 3)))
     spans.append((999, "A", None, 1.0))
     points = [(j, rng.choice(keys), rng.choice([round(rng.uniform(0, 80), 3), spans[j % 100][2], None])) for j in range(600)]
@@ -46,7 +47,7 @@ def test_binned_join_equals_brute_force(spark, seed):
         spark.createDataFrame(points, POINTS),
         spark.createDataFrame(spans, SPANS),
         point_key="pkey", interval_key="ikey", position="pos", begin="lo", end="hi",
-        bin_width=0.5, max_bins=8,
+        bin_widths=(0.5, 4.0),
     )
     assert sorted((r.pid, r.iid) for r in out.collect()) == brute_force(points, spans)
 
@@ -134,10 +135,35 @@ def test_half_open_binned_join_equals_brute_force(spark, seed):
         spark.createDataFrame(points, POINTS),
         spark.createDataFrame(flagged, schema),
         point_key="pkey", interval_key="ikey", position="pos", begin="lo", end="hi",
-        bounds="half_open", continued="continued", bin_width=0.5, max_bins=8,
+        bounds="half_open", continued="continued", bin_widths=(0.5, 4.0),
     )
     expected = sorted(
         (p[0], s[0]) for p in points for s in flagged
         if p[1] == s[1] and s[2] <= p[2] and (p[2] < s[3] or (p[2] == s[3] and not s[4]))
     )
     assert sorted((r.pid, r.iid) for r in out.collect()) == expected
+
+
+def test_half_open_bounds_lose_no_crash_at_segments_without_length(spark):
+    # Touching segments, three of them without length, and a crash on every end.
+    ends = [(1, 0.0, 0.0), (2, 0.0, 3.0), (3, 3.0, 3.0), (4, 3.0, 5.0), (5, 5.0, 5.0)]
+    segs = sections_df(spark, [section(k, a, b, 100.0) for k, a, b in ends])
+    roadway = sections_df(spark, [section(10, 0.0, 5.0, 100.0, year=2021)])
+    reports = crashes_df(spark, [crash(f"C{m}", 10, m) for m in (0.0, 1.0, 3.0, 5.0)])
+    counts = K.count_crashes(segs, reports, roadway, replace(CURRENT, bounds="half_open"))
+    # Each crash counts once, in the last segment that begins at or before it.
+    assert {r.HWYSectionsSK: r.TotalCrashes for r in counts.collect()} == {1: 0, 2: 2, 3: 0, 4: 1, 5: 1}
+
+
+def test_correction_report_has_every_request(spark):
+    segments = spark.createDataFrame(
+        [("R", 0.0, 1.0, 4), ("R", 1.0, 2.0, 5), ("S", 0.0, 1.0, 0)], "LRSID string, BeginLogMile double, EndLogMile double, TotalCrashes long"
+    )
+    requests = segments.drop("TotalCrashes").union(spark.createDataFrame([("R", 0.5, 1.5), ("R", 0.0, 1.0)], "a string, b double, c double")).filter("BeginLogMile < 1")
+    recounts = spark.createDataFrame([("R", 0.0, 1.0, 7), ("R", 0.5, 1.5, 3)], segments.schema)
+    rows = {tuple(r[:3]): tuple(r[3:]) for r in K.correction_report(segments, requests, recounts).collect()}
+    assert rows == {
+        ("R", 0.0, 1.0): ("applied", 1, 1, 4, 7),
+        ("R", 0.5, 1.5): ("no segment", 0, 2, None, 3),
+        ("S", 0.0, 1.0): ("no crash", 1, 1, 0, None),
+    }

@@ -1,39 +1,17 @@
-"""Table sinks: the versioned upsert survives interrupted and repeated writes."""
+"""Table sinks: replacing a table keeps it readable."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from roadrisk.sources.sinks import read_upserted, replace_table, upsert_by_key
+from roadrisk.sources.sinks import replace_table
 
 from .helpers import canonical
 
 SCHEMA = "k bigint, n bigint"
 
 
-def test_upsert_replaces_changed_keys_and_keeps_the_rest(spark, scratch_dir):
-    path = f"{scratch_dir}/t"
-    upsert_by_key(spark.createDataFrame([(1, 10), (2, 20), (None, 5)], SCHEMA), path, ["k"], version=0, buckets=4)
-    upsert_by_key(spark.createDataFrame([(2, 21), (3, 30), (None, 6)], SCHEMA), path, ["k"], version=1, buckets=4)
-    assert canonical(read_upserted(spark, path).collect()) == canonical([(1, 10), (2, 21), (3, 30), (None, 6)])
-
-
-def test_uncommitted_write_is_invisible_and_a_replay_is_harmless(spark, scratch_dir):
-    path = f"{scratch_dir}/t"
-    upsert_by_key(spark.createDataFrame([(1, 10), (2, 20)], SCHEMA), path, ["k"], version=0, buckets=4)
-    # A write that stopped before its commit record: files without a commit.
-    stray = spark.createDataFrame([(1, 99)], SCHEMA).withColumns(
-        {"_bucket": F.pmod(F.xxhash64("k"), F.lit(4)).cast("int"), "_version": F.lit(1).cast("bigint"),
-         "_attempt": F.lit("stopped")}
-    )
-    stray.write.mode("append").partitionBy("_bucket", "_version", "_attempt").parquet(f"{path}/data")
-    assert canonical(read_upserted(spark, path).collect()) == canonical([(1, 10), (2, 20)])
-    change = spark.createDataFrame([(1, 11)], SCHEMA)
-    upsert_by_key(change, path, ["k"], version=1, buckets=4)
-    upsert_by_key(change, path, ["k"], version=1, buckets=4)
-    assert canonical(read_upserted(spark, path).collect()) == canonical([(1, 11), (2, 20)])
-
-
 def test_replace_table_can_rewrite_from_itself(spark):
     first = replace_table(spark.createDataFrame([(1, 1), (2, 2)], SCHEMA), "sink_check")
     again = replace_table(first.withColumn("n", F.col("n") + 1), "sink_check")
@@ -84,27 +62,9 @@ def test_replace_table_keeps_earlier_files_and_survives_a_forgotten_name(spark):
     assert spark.read.parquet(*first_files).count() == 1
 
 
-def test_local_session_without_checkpoint_setting_gets_its_own_folder(tmp_path):
-    import os
-    import subprocess
-    import sys
-
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    script = (
-        "import sys; sys.path.insert(0, %r)\n"
-        "from pyspark.sql import SparkSession\n"
-        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
-        "from roadrisk.sources.sinks import checkpoint_dir, cut_lineage\n"
-        "assert not spark.conf.get('spark.checkpoint.dir', None)\n"
-        "first = checkpoint_dir(spark)\n"
-        "assert checkpoint_dir(spark) == first\n"
-        "print(cut_lineage(spark.range(10)).count())\n"
-    ) % root
-    conf = tmp_path / "conf"
-    conf.mkdir()
-    env = {k: v for k, v in os.environ.items() if k != "SPARK_CONF_DIR"}
-    env["SPARK_CONF_DIR"] = str(conf)
-    done = subprocess.run([sys.executable, "-c", script], env=env, cwd=str(tmp_path),
-                          capture_output=True, text=True, timeout=300)
-    assert done.returncode == 0, done.stderr[-2000:]
-    assert done.stdout.strip().endswith("10")
+def test_a_failed_write_leaves_the_old_table(spark):
+    replace_table(spark.createDataFrame([(1, 1)], SCHEMA), "sink_failure")
+    broken = spark.range(1).selectExpr("cast(id as int) AS k", "cast(raise_error('made to fail') as int) AS n")
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(broken, "sink_failure")
+    assert [tuple(r) for r in spark.table("sink_failure").collect()] == [(1, 1)]
