@@ -230,7 +230,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     words = words.select("h", "n", F.log10((F.col("n") + 0.5) / F.lit(total)).alias("base"), F.log10(chance).alias("score"))
     frequent = F.col("n") >= max(1.0, tokens / COMMON_WORDS)
     common = words.filter(frequent).toPandas().sort_values("h")  # at most COMMON_WORDS rows
-    table = spark.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("h", "base", "score")))
+    table = spark.sparkContext.broadcast(tuple(common[c].to_numpy(t) for c, t in (("h", "int64"), ("base", "float64"), ("score", "float64"))))
     end_base = float(np.log10((ends + 0.5) / total))
     end_score = float(np.log10(max(ends - discount, 0.5) / (STRENGTH + tokens)))
 
@@ -246,7 +246,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
             rest = np.concatenate(([0], np.cumsum(np.bincount(row[~here], minlength=len(column))))).astype(np.int32)
             others = pa.ListArray.from_arrays(pa.array(rest), pa.array(found[~here]))
             counts = [pa.array(np.diff(first).astype(np.int64)), pa.array(np.bincount(row[here], minlength=len(column)).astype(np.int64))]
-            return [*counts, *map(pa.array, sums), others]
+            return [*counts, *(pa.array(s, pa.float64()) for s in sums), others]
 
         return work
 
