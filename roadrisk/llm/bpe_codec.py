@@ -19,42 +19,50 @@ from pyspark.sql import functions as F
 
 from roadrisk.llm.batches import append_columns, texts_of
 
-MEMORY = 300_000  # fragments whose ids a task remembers
+MEMORY = 150_000  # fragments whose ids a task remembers
 
 
 class Codec:
     """Encodes and decodes as the tokenizers library does, without adding special tokens."""
 
-    def __init__(self, spec: str):
-        from tokenizers import Tokenizer, models
+    def __init__(self, spec: str, encodes: bool = True):
+        from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        rules = json.loads(spec)
+        self._known: dict[bytes, bytes] = {}
+        if encodes:
+            self._prepare(json.loads(spec))
+        else:
+            size = self._tokenizer.get_vocab_size(with_added_tokens=True)
+            self._tokens = [self._tokenizer.id_to_token(i) for i in range(size)]
+            self._joined = self._tokenizer.decoder is None
+
+    def _prepare(self, rules: dict) -> None:
+        """What only encoding needs: the pairs inside tokens, and a model for inner fragments."""
+        from tokenizers import models
+
         model = rules["model"]
         self._suffix = model.get("end_of_word_suffix") or ""
         self._special = [t["content"] for t in rules["added_tokens"]]
-        pairs = {(a, b) for token in model["vocab"] for a, b in _pairs(token.removesuffix(self._suffix))}
-        self._inside = pairs
-        # White space ends words here if no token holds a white-space byte (in the
-        # byte-level alphabet these are the characters from U+0109 and U+0120).
+        # White space is a forced boundary if no token joins a white-space byte to
+        # another (in the byte-level alphabet: U+0109 to U+010D and U+0120).
         blanks = {chr(256 + c) for c in (9, 10, 11, 12, 13, 32)}
         pre = rules["pre_tokenizer"] or {}
         self._by_word = (
             bool(self._suffix)
             and pre.get("type") == "Sequence"
-            and not any(blanks & set(token) for token in model["vocab"])
+            and not any(len(core) > 1 and blanks & set(core) for token in model["vocab"] for core in [token.removesuffix(self._suffix)])
             and not any(s.split() != [s] or t["lstrip"] or t["rstrip"] for s, t in zip(self._special, rules["added_tokens"]))
         )
-        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
+        if not self._by_word:
+            return
+        self._inside = {pair for token in model["vocab"] for pair in _pairs(token.removesuffix(self._suffix))}
         self._last = self._tokenizer.model
         # Fragments that do not end a word carry no suffix.
-        self._inner = models.BPE(model["vocab"], merges) if self._by_word else None
-        self._known: dict[bytes, bytes] = {}
-        size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self._tokens = [self._tokenizer.id_to_token(i) for i in range(size)]
-        self._joined = rules["decoder"] is None
+        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
+        self._inner = models.BPE(model["vocab"], merges)
 
     def _fragments(self, piece: str) -> list[str]:
         cuts = [i + 1 for i, pair in enumerate(_pairs(piece)) if pair not in self._inside]
@@ -79,8 +87,9 @@ class Codec:
         known, result = self._known, []
         for text in texts:
             words = text.encode().split()
-            for word in {*words} - known.keys():
-                known[word] = self._word(word.decode())
+            for word in words:
+                if word not in known:
+                    known[word] = self._word(word.decode())
             result.append(b"".join(map(known.__getitem__, words)))
             if len(known) > MEMORY:
                 known.clear()
@@ -125,9 +134,12 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFr
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(spec.value)
+        codec = Codec(spec.value, encodes=False)
         for column in batches:
-            yield pa.array([None if x is None else codec.decode(x) for x in _lists(column)], pa.string())
+            # A few hundred texts at a time, so that few exist as Python objects.
+            parts = [column.slice(a, 256) for a in range(0, len(column), 256)]
+            texts = [pa.array([None if x is None else codec.decode(x) for x in _lists(p)], pa.string()) for p in parts]
+            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return encoded.withColumn("decoded_text", decoded(F.col(ids)))
 

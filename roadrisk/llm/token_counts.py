@@ -56,7 +56,7 @@ class TokenCounter:
         split = [_CUT.split(t) for t in texts]
         # The first fragment of a text has no blank before it.
         heads = self._count([s[0] for s in split])
-        new = list({w for s in split for w in s[1:]} - known.keys())
+        new = list({w for s in split for w in s[1:] if w not in known})
         known.update(zip(new, self._count([f" {w}" for w in new])))
         return [h + sum(map(known.__getitem__, s[1:])) for h, s in zip(heads, split)]
 
