@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 
 from roadrisk.llm.batches import append_columns, texts_of
 
-MEMORY = 150_000  # fragments whose ids a task remembers
+MEMORY = 300_000  # fragments whose ids a task remembers
+LONG = 32  # bytes from which a word is cut at its own forced boundaries
 
 
 class Codec:
     """Encodes and decodes as the tokenizers library does, without adding special tokens."""
 
     def __init__(self, spec: str, encodes: bool = True):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
@@ -84,16 +87,16 @@ class Codec:
         if not self._by_word:
             found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [np.array(x.ids, np.int32).tobytes() for x in found]
-        known, result = self._known, []
-        for text in texts:
-            words = text.encode().split()
-            for word in words:
-                if word not in known:
-                    known[word] = self._word(word.decode())
-            result.append(b"".join(map(known.__getitem__, words)))
-            if len(known) > MEMORY:
-                known.clear()
-        return result
+        if len(self._known) > MEMORY:
+            self._known.clear()
+        known = self._known
+        split = [text.encode().split() for text in texts]
+        new = list({word for words in split for word in words if word not in known})
+        short = [word for word in new if len(word) <= LONG]
+        found = self._tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)
+        known.update((w, array("i", x.ids).tobytes()) for w, x in zip(short, found))
+        known.update((w, self._word(w.decode())) for w in new if len(w) > LONG)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         if self._joined:

@@ -31,7 +31,7 @@ def texts():
     base = [sentence(rng, 80) for _ in range(12)]
     near = [b.replace("ta", "TA", 1) + " new" for b in base[:4]]
     passage = sentence(rng, 60)
-    odd = [None, "", " \t\n", "word", "a b", "x" * 5000, "ab " * 900, "é ñ 漢字\x1c\x85 ß end", "don't <|endoftext|> stop", "a  b\n\n c ", "€) 'll ~|x9"]
+    odd = [None, "", " \t\n", "word", "a b", "x" * 5000, "ab " * 900, "é ñ 漢字\x1c\x85 ß end", "don't <|endoftext|> stop", "a  b\n\n c ", "€) 'll ~|x9", "€)ñ~|漢x9'll" * 9]
     return dict(enumerate([*base, base[0], base[0], *near, *odd, f"{sentence(rng, 30)} {passage} end", f"{passage} {sentence(rng, 40)}"]))
 
 
