@@ -4,7 +4,8 @@ Every constant of the screening method lives here, so a variant of the
 method is a different ``ScreeningConfig`` rather than a copy of the code.
 ``CURRENT`` reproduces the method in use today; ``LEGACY`` the earlier
 rules (previous-only imputation, runs split by route name, exact-route
-crash matching, inner model join, ordinal ranks, unscored rows dropped).
+crash matching, inner model join, ordinal ranks, unscored rows dropped,
+every remaining row graded).
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ class ScreeningConfig:
     rank_method: str = "average"  # or "ordinal"
     no_rank_classes: tuple[str, ...] = ()
     keep_unscored: bool = True
+    blank_unmodelled: bool = True  # no grade where the class has no multiplier
     gamma_low: float = 0.2
     gamma_high: float = 0.8
     min_fsm: int = 5
@@ -82,4 +84,5 @@ LEGACY = replace(
     rank_method="ordinal",
     no_rank_classes=NO_RANK_CLASSES,
     keep_unscored=False,
+    blank_unmodelled=False,
 )

@@ -476,9 +476,16 @@ def hpsi_list(spark: SparkSession, base: str) -> DataFrame:
 
 
 def legacy_screening(spark: SparkSession, base: str) -> DataFrame:
-    """The whole screening under the earlier rules."""
+    """The full list of the screening under the earlier rules, in report order."""
     t = Inputs(spark, base)
-    return S.legacy_screening(t.road_sections, t.crash_reports, t.parish_ref, t.spf_coefficients)
+    scored = S.legacy_score_list(t.road_sections, t.crash_reports, t.parish_ref, t.spf_coefficients)
+    return P.order_for_report(scored, key=S.SEGMENT_KEY)
+
+
+def legacy_hpsi_list(spark: SparkSession, base: str) -> DataFrame:
+    """High-priority shortlist of the screening under the earlier rules, in report order."""
+    t = Inputs(spark, base)
+    return S.hpsi_list(S.legacy_score_list(t.road_sections, t.crash_reports, t.parish_ref, t.spf_coefficients), LEGACY)
 
 
 def screening_run(spark: SparkSession, base: str, prefix: str = "screening") -> DataFrame:

@@ -129,10 +129,15 @@ def eb_expected_rates(df: DataFrame, years: float) -> DataFrame:
     return out
 
 
-def loss_grades(df: DataFrame) -> DataFrame:
-    """{m}_LOSS grades, blank where the class has no model (``Y`` NULL)."""
+def loss_grades(df: DataFrame, blank_unmodelled: bool = True) -> DataFrame:
+    """{m}_LOSS grades, blank where the class has no model (``Y`` NULL).
+
+    Without ``blank_unmodelled`` such rows are graded like the others: they
+    have no limits, so they fall through to LOSS 1.
+    """
+    unmodelled = F.col("Y").isNull() & F.lit(blank_unmodelled)
     grades = {
-        f"{m}_LOSS": F.when(F.col("Y").isNull(), F.lit("")).otherwise(
+        f"{m}_LOSS": F.when(unmodelled, F.lit("")).otherwise(
             loss_grade(
                 F.col(f"Expected_{m}"),
                 F.col(f"Pred{m}pMpY"),
@@ -156,6 +161,6 @@ def score(segments: DataFrame, spf: DataFrame, cfg: ScreeningConfig = CURRENT, c
         .transform(spf_predict, years)
         .transform(gamma_limits)
         .transform(eb_expected_rates, years)
-        .transform(loss_grades)
+        .transform(loss_grades, cfg.blank_unmodelled)
         .drop(*QUANTILE_COLUMNS)
     )

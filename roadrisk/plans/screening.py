@@ -132,7 +132,7 @@ def hpsi_list(scored: DataFrame, cfg: ScreeningConfig = CURRENT, key: str = SEGM
     return P.order_for_report(shortlist, rank="HPSI_Rank", key=key)
 
 
-def legacy_screening(
+def legacy_score_list(
     roadway: DataFrame, crashes: DataFrame, parishes: DataFrame, spf: DataFrame, cfg: ScreeningConfig = LEGACY
 ) -> DataFrame:
     """The whole chain under the earlier rules: previous-only imputation,
@@ -140,4 +140,4 @@ def legacy_screening(
     ranks with the no-rank classes at 0, unscored rows dropped."""
     segments = legacy_collapse_segments(roadway, parishes, cfg)
     table = segment_crash_table(segments, crashes, roadway, None, parishes, cfg)
-    return psi_list(table, spf, cfg)
+    return score_list(table, spf, cfg)

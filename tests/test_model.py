@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadrisk import jobs
 from roadrisk.functions.gamma import regularized_lower_gamma, unit_gamma_quantile
 from roadrisk.functions.scoring import loss_grade
+from roadrisk.operators.model import loss_grades
 
 
 @pytest.mark.parametrize("p", [0.2, 0.5, 0.8])
@@ -54,6 +55,14 @@ def test_grades_take_the_lower_grade_on_equality_and_null_falls_through(spark):
     assert out == ["LOSS 4", "LOSS 3", "LOSS 2", "LOSS 1", "LOSS 3", "LOSS 1"]
 
 
+def test_a_class_without_multiplier_is_blank_or_falls_through_to_the_lowest_grade(spark):
+    measures = ", ".join(f"Expected_{m} double, Pred{m}pMpY double, PSI_Limit_{m}_Low double, PSI_Limit_{m} double" for m in ("TL", "FI"))
+    rows = [(1.0, *(5.0, 1.0, 0.5, 4.0) * 2), (None, *(None,) * 8)]
+    df = spark.createDataFrame(rows, f"Y double, {measures}")
+    assert [tuple(r) for r in loss_grades(df).select("TL_LOSS", "FI_LOSS").collect()] == [("LOSS 4",) * 2, ("",) * 2]
+    assert [tuple(r) for r in loss_grades(df, False).select("TL_LOSS", "FI_LOSS").collect()] == [("LOSS 4",) * 2, ("LOSS 1",) * 2]
+
+
 def test_expected_lies_between_prediction_and_observation(spark, small):
     t = jobs.Inputs(spark, small)
     scored = jobs._scored(t).select("TLCpMpY", "PredTLpMpY", "Expected_TL", "FICpMpY", "PredFIpMpY", "Expected_FI")
