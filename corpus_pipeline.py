@@ -23,7 +23,7 @@ def _carried(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the lexicon learned from the labelled ones calls toxic."""
-    lexicon = toxicity.fit(toxicity.labelled_documents(spark, docs, sf_dir))
+    lexicon = toxicity.fit(docs, toxicity.training_labels(spark, sf_dir))
     return toxicity.score(_carried(docs), lexicon).filter("predicted = 0").select("document.*")
 
 

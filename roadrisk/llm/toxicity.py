@@ -111,21 +111,26 @@ def _entries(text: str) -> Iterable[str]:
                 yield f" {word[:n]}"
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = 6000, entries: int = 5000) -> Lexicon:
+def fit(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = 6000, entries: int = 5000
+) -> Lexicon:
     """A lexicon of at most ``entries`` entries from about ``rows`` texts of each label.
 
-    The texts are chosen by a hash of the key.  An entry needs several toxic
+    ``labels`` has the key and a label of 0 or 1; a key with both counts as 1.
+    The texts are chosen by a hash of the key, and only the chosen keys travel
+    to the documents, so that no text is shuffled.  An entry needs several toxic
     texts and clearly higher odds in them than in the others; longer entries
     that add nothing to a shorter one are left out.
     """
-    known = labelled.filter(F.col(text).isNotNull() & F.col(label).isin(0, 1))
-    sizes = {int(r[0]): r[1] for r in known.groupBy(label).count().collect()}
+    texts = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("__key"), F.col(text).cast("string").alias("__text"))
+    marks = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("__key")).agg(F.max(label).cast("int").alias("__label"))
+    known = texts.select("__key").join(marks, "__key")
+    sizes = {r[0]: r[1] for r in known.groupBy("__label").count().collect()}
     if len(sizes) < 2:
         return Lexicon({}, (-3.0 if 1 not in sizes else 0.0, 0.0, 0.0))
-    share = F.when(F.col(label) == 1, min(1.0, rows / sizes[1])).otherwise(min(1.0, rows / sizes[0]))
-    sample = known.filter(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20)).select(
-        F.col(text).cast("string"), F.col(label).cast("int")
-    )
+    share = F.when(F.col("__label") == 1, min(1.0, rows / sizes[1])).otherwise(min(1.0, rows / sizes[0]))
+    chosen = marks.filter(F.pmod(F.xxhash64("__key"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = texts.join(F.broadcast(chosen), "__key").select("__text", "__label")  # about 2 * rows keys
 
     def count(batches):
         for batch in batches:
@@ -208,14 +213,13 @@ def score(docs: DataFrame, lexicon: Lexicon, text: str = "text", keep: list[str]
     return append_columns(docs, text, "score double, predicted int", make, keep)
 
 
-def labelled_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents with their toxicity label, without the held-out quarter."""
-    labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id").filter(~held_out())
+def training_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity labels, without those of the held-out quarter."""
+    return spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "toxic").filter(~held_out())
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """The toxicity of every document; a quarter of them is held out from learning."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    lexicon = fit(labelled_documents(spark, docs, base))
+    lexicon = fit(docs, training_labels(spark, base))
     return score(docs.withColumn("held_out", held_out()), lexicon, keep=["doc_id", "held_out"])

@@ -154,7 +154,12 @@ def test_language_of_held_out_texts(spark, docs, empty):
 def test_toxic_words_are_learned_and_folded(spark, docs, empty):
     rng = random.Random(4)
     rows = [(k, f"{sentence(rng, 20)} {'grubnik' if k % 4 == 0 else ''} {sentence(rng, 20)}", int(k % 4 == 0)) for k in range(400)]
-    lexicon = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame([r[:2] for r in rows] + [(900, None)], "doc_id long, text string")
+    # Also labels of a null text and of a missing document, a null label, and a second label.
+    marks = [(r[0], r[2]) for r in rows] + [(900, 1), (901, 1), (1, None), (0, 0)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    lexicon = toxicity.fit(known, labels)
+    assert toxicity.fit(known, labels.filter("false")).weights == {}
     tests = spark.createDataFrame([(0, "ta GRUBN1K mori"), (1, "ta mori"), (2, None), (3, "ta grubnіk")], "doc_id long, text string")
     assert {k: r.predicted for k, r in by_id(toxicity.score(tests, lexicon)).items()} == {0: 1, 1: 0, 2: 0, 3: 1}
     excused = toxicity.Lexicon(lexicon.weights, lexicon.curve, ("grubnik soup",))
