@@ -1,14 +1,15 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-A text is a sequence of words and one end token.  The tokens are customers of
-one restaurant, and each of its tables orders a new word from a model of
-spelling.  There each context of up to six bytes is a restaurant whose tables
+A text is a sequence of words and one end token.  Each token is a customer of
+the restaurant of the word before it, whose tables are customers of one
+restaurant for all words.  Each table there orders a new word from a model of
+spelling, in which each context of up to six bytes is a restaurant whose tables
 are customers of the context without its oldest byte.  Gibbs sampling seats the
 customers, and predictive probabilities averaged over the samples score the
 words, also those never seen.
 
-Words are counted and scored once for the whole corpus; documents then add up
-their words' scores.
+Words and pairs of words are counted once for the whole corpus; documents then
+add up their tokens' scores.
 """
 
 from __future__ import annotations
@@ -27,10 +28,13 @@ ORDER = 6  # bytes of the longest context
 # A context has a restaurant of its own if it holds this share of all bytes, so
 # there are at most so many of each length.
 CONTEXTS = 50_000
-# Words that make up this share of all tokens travel to the documents; the
-# others, none of which is frequent, are joined.
-COMMON_WORDS = 1_000_000
+# Words and pairs that make up this share of all tokens travel to the documents,
+# so there are at most so many of each.  Other words, none of which is frequent,
+# are joined; customers of other pairs sit in the restaurant for all words only.
+COMMON = 4_000_000
 DISCOUNT, STRENGTH = 0.5, 1.0  # of the spelling restaurants
+PAIR_DISCOUNT = 0.8
+END = np.iinfo(np.int64).min  # stands for the end token among fingerprints, and sorts first
 CHAINS, SWEEPS, BURN_IN = 3, 6, 2
 
 
@@ -54,6 +58,55 @@ def count_words(docs: DataFrame, text: str, training: str) -> DataFrame:
     return rows.mapInArrow(count, "h long, word binary, n long").groupBy("h", "word").agg(F.sum("n").alias("n"))
 
 
+def _places(found: np.ndarray, first: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of texts with their ends, their places in ``known`` (-1: absent) and those of the tokens before.
+
+    ``known`` begins with END, which also stands before each text.
+    """
+    tokens = np.insert(found.view(np.int64), first[1:], END)
+    at, here = _find(known, tokens)
+    at = np.where(here, at, -1)
+    return tokens, at, np.concatenate(([0], at[:-1]))
+
+
+def count_pairs(docs: DataFrame, text: str, known: np.ndarray) -> DataFrame:
+    """``pair`` (places of two neighbours in ``known``, 32 bits each) and ``n``, its count."""
+    shipped = docs.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches):
+        words = Words()
+        for batch in (part for whole in batches for part in slices(whole, 0)):
+            found, first, *_ = words(batch.column(0))
+            _, at, before = _places(found, first, shipped.value)
+            both = (at >= 0) & (before >= 0)
+            pairs, n = np.unique(before[both] << 32 | at[both], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+
+    rows = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    return rows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def seat_pairs(pairs: np.ndarray, n: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Share of its context that each pair keeps, each context's share left to all words, and customers there.
+
+    ``words`` counts the known words.  A context's customers without a pair
+    here each count as a table.
+    """
+    rng = np.random.default_rng(len(pairs))
+    context, dish = pairs >> 32, pairs & 0xFFFFFFFF
+    size = len(words)
+    alone = words - np.bincount(context, weights=n, minlength=size)
+    base = words[dish] / max(words.sum(), 1)
+    tables, kept = np.ones(len(pairs)), np.zeros(len(pairs))
+    for sweep in range(SWEEPS):
+        opened = alone + np.bincount(context, weights=tables, minlength=size)
+        tables = _seat(n, (STRENGTH + PAIR_DISCOUNT * opened[context]) * base, rng, PAIR_DISCOUNT)
+        if sweep >= BURN_IN:
+            kept += (n - PAIR_DISCOUNT * tables) / (SWEEPS - BURN_IN)
+    kept /= STRENGTH + words[context]
+    return kept, 1 - np.bincount(context, weights=kept, minlength=size), words - np.bincount(dish, weights=n - tables, minlength=size)
+
+
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The last ORDER bytes before each byte with that byte, as one number, and each word's first."""
     spelled = [w + b" " for w in words.to_pylist()]
@@ -211,57 +264,73 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     tokens, types = n + ends, types - unseen + (ends > 0)
     total = tokens + 0.5 * (types + 1)
     discount = min(0.9, (once + 1) / (once + 2 * twice + 2))
-    model = spark.sparkContext.broadcast(fit(spark, count_contexts(vocabulary)))
+
+    least = max(1.0, tokens / COMMON)
+    frequent = F.col("n") >= least
+    common = vocabulary.filter(frequent).select("h", "n").toPandas().sort_values("h")  # at most COMMON rows
+    known, counts = np.append(END, common.h.to_numpy("int64")), np.append(ends, common.n.to_numpy("float64"))
+    pairs = count_pairs(docs.filter(F.col(training)), text, known).filter(frequent).toPandas().sort_values("pair")  # the same
+    pairs, together = pairs.pair.to_numpy("int64"), pairs.n.to_numpy("float64")
+    kept, left, customers = seat_pairs(pairs, together, counts)
+    guests = tokens - float((counts - customers).sum())  # of the restaurant for all words
+    model = spark.sparkContext.broadcast((fit(spark, count_contexts(vocabulary)), known, customers))
 
     def spell(batches):
-        rng = np.random.default_rng(len(model.value[0][0]))
+        levels, known, customers = model.value
+        rng = np.random.default_rng(len(levels[0][0]))
         for batch in batches:
             if batch.num_rows:
                 grams, first = _grams(batch.column(1))
-                spelling = np.add.reduceat(log_chances(model.value, grams), first[:-1])
-                pull = (STRENGTH + discount * types) * 10**spelling
-                tables = _seat(batch.column(2).to_numpy(), pull, rng, discount)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(spelling), pa.array(tables)], names=["h", "n", "p", "t"])
-
-    words = vocabulary.select("h", "word", "n").mapInArrow(spell, "h long, n long, p double, t double")
+                spelling = np.add.reduceat(log_chances(levels, grams), first[:-1])
+                at, here = _find(known, batch.column(0).to_numpy())
+                seated = np.where(here, customers[at], batch.column(2).to_numpy())
+                tables = _seat(seated, (STRENGTH + discount * types) * 10**spelling, rng, discount)
+                arrays = [*batch.columns[:1], batch.column(2), pa.array(spelling), pa.array(seated), pa.array(tables)]
+                yield pa.RecordBatch.from_arrays(arrays, names=["h", "n", "p", "c", "t"])
+
+    words = vocabulary.select("h", "word", "n").mapInArrow(spell, "h long, n long, p double, c double, t double")
     words = cut_lineage(words, "spelling")
     tables = (words.agg(F.sum("t")).first()[0] or 0) + (ends > 0)
-    chance = (F.col("n") - discount * F.col("t") + (STRENGTH + discount * tables) * F.pow(F.lit(10.0), "p")) / (STRENGTH + tokens)
+    chance = (F.col("c") - discount * F.col("t") + (STRENGTH + discount * tables) * F.pow(F.lit(10.0), "p")) / (STRENGTH + guests)
     words = words.select("h", "n", F.log10((F.col("n") + 0.5) / F.lit(total)).alias("base"), F.log10(chance).alias("score"))
-    frequent = F.col("n") >= max(1.0, tokens / COMMON_WORDS)
-    common = words.filter(frequent).toPandas().sort_values("h")  # at most COMMON_WORDS rows
-    table = spark.sparkContext.broadcast(tuple(common[c].to_numpy(t) for c, t in (("h", "int64"), ("base", "float64"), ("score", "float64"))))
-    end_base = float(np.log10((ends + 0.5) / total))
-    end_score = float(np.log10(max(ends - discount, 0.5) / (STRENGTH + tokens)))
+    common = words.filter(frequent).toPandas().sort_values("h")
+    bases = np.append(np.log10((ends + 0.5) / total), common.base.to_numpy("float64"))
+    scores = np.append(np.log10(max(customers[0] - discount, 0.5) / (STRENGTH + guests)), common.score.to_numpy("float64"))
+    # What a pair adds to the score of its second word.
+    gains = np.log10(1 + kept / (left[pairs >> 32] * 10 ** scores[pairs & 0xFFFFFFFF]))
+    table = spark.sparkContext.broadcast((known, bases, scores, np.log10(left), pairs, gains))
 
     def make():
         split = Words()
-        known, bases, scores = table.value
+        known, bases, scores, left, pairs, gains = table.value
 
         def work(column: pa.Array) -> list[pa.Array]:
             found, first, *_ = split(column)
-            row, found = np.repeat(np.arange(len(column)), np.diff(first)), found.view(np.int64)
-            at, here = _find(known, found)
-            sums = [np.bincount(row[here], weights=x[at[here]], minlength=len(column)) for x in (bases, scores)]
+            tokens, at, before = _places(found, first, known)
+            size = np.diff(first) + 1
+            row, here = np.repeat(np.arange(len(column)), size), at >= 0
+            score = np.where(here, scores[at], 0) + np.where(before >= 0, left[before], 0)
+            pair, paired = _find(pairs, np.where(here & (before >= 0), before << 32 | at, -1))
+            score[paired] += gains[pair[paired]]
+            sums = [np.bincount(row, weights=x, minlength=len(column)) for x in (np.where(here, bases[at], 0), score)]
             rest = np.concatenate(([0], np.cumsum(np.bincount(row[~here], minlength=len(column))))).astype(np.int32)
-            others = pa.ListArray.from_arrays(pa.array(rest), pa.array(found[~here]))
-            counts = [pa.array(np.diff(first).astype(np.int64)), pa.array(np.bincount(row[here], minlength=len(column)).astype(np.int64))]
-            return [*counts, *(pa.array(s, pa.float64()) for s in sums), others]
+            others = pa.ListArray.from_arrays(pa.array(rest), pa.array(tokens[~here]))
+            return [pa.array(size.astype(np.int64)), pa.array(size - np.diff(rest)), *(pa.array(s, pa.float64()) for s in sums), others]
 
         return work
 
-    rows = append_columns(docs, text, "__words long, __known long, __base double, __score double, __others array<long>", make, [key])
+    rows = append_columns(docs, text, "__tokens long, __known long, __base double, __score double, __others array<long>", make, [key])
     rows = cut_lineage(rows.withColumn("__row", F.monotonically_increasing_id()), "rows")
     others = rows.select("__row", F.explode("__others").alias("h")).join(words.filter(~frequent), "h")
     others = others.groupBy("__row").agg(F.sum("base").alias("b"), F.sum("score").alias("s"), F.count(F.when(F.col("n") > 0, 1)).alias("k"))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return rows.drop("__others").join(others, "__row", "left").select(
         key,
-        (F.col("__words") + 1).alias("n_tokens"),
-        (plus("__known", "k") + int(ends > 0)).alias("n_known"),
+        F.col("__tokens").alias("n_tokens"),
+        (plus("__known", "k") - int(ends == 0)).alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        (plus("__base", "b") + end_base).alias("base_score"),
-        (plus("__score", "s") + end_score).alias("score"),
+        plus("__base", "b").alias("base_score"),
+        plus("__score", "s").alias("score"),
     )
 
 

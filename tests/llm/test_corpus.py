@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from roadrisk.llm import bpe_codec, exact_dedup, language_id, mixing, near_dedup, pitman_yor, quality_rules, repeated_text, token_counts, toxicity
@@ -177,3 +178,27 @@ def test_language_model_counts_and_prefers_known_text(spark, docs, texts, empty)
     scores = by_id(pitman_yor.score_texts(fresh, "training"))
     assert scores[1].score > scores[2].score
     assert pitman_yor.score_texts(empty.selectExpr("*", "true AS training"), "training").count() == 0
+
+
+def test_language_model_uses_the_word_before(spark):
+    rng = random.Random(6)
+    follows = {"ta": "ri", "ri": "mo", "mo": "el", "el": "ta"}
+
+    def chain():
+        found = [rng.choice(list(follows))]
+        for _ in range(40):
+            found.append(follows[found[-1]] if rng.random() < 0.8 else rng.choice(list(follows)))
+        return " ".join(found)
+
+    rows = [(k, chain(), k % 4 != 0) for k in range(80)] + [(100, "ta ri mo el ta ri mo", False), (101, "ta ta mo mo el ri ri", False)]
+    scores = by_id(pitman_yor.score_texts(spark.createDataFrame(rows, "doc_id long, text string, training boolean"), "training"))
+    assert scores[100].score > scores[101].score + 2
+    assert all(scores[k].score > scores[k].base_score for k in range(0, 80, 4))
+
+
+def test_word_probabilities_after_each_context_add_up():
+    counts = np.array([3.0, 5.0, 4.0])
+    pairs = np.array([0 << 32 | 1, 1 << 32 | 2, 2 << 32 | 0])
+    kept, left, customers = pitman_yor.seat_pairs(pairs, np.array([3.0, 4.0, 2.0]), counts)
+    assert np.allclose(np.bincount(pairs >> 32, weights=kept) + left, 1) and (left > 0).all()
+    assert (customers >= 1).all() and (customers <= counts).all()
