@@ -14,6 +14,8 @@ add up their tokens' scores.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,7 @@ DISCOUNT, STRENGTH = 0.5, 1.0  # of the spelling restaurants
 PAIR_DISCOUNT = 0.8
 END = np.iinfo(np.int64).min  # stands for the end token among fingerprints, and sorts first
 CHAINS, SWEEPS, BURN_IN = 3, 6, 2
+HELD = 1 << 20  # pairs that a task adds up before it passes them on
 
 
 def count_words(docs: DataFrame, text: str, training: str) -> DataFrame:
@@ -69,17 +72,44 @@ def _places(found: np.ndarray, first: np.ndarray, known: np.ndarray) -> tuple[np
     return tokens, at, np.concatenate(([0], at[:-1]))
 
 
+def _add_up(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Adds up the counts of equal codes; passes them on once more than HELD differ."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > 2 * HELD:
+            held = [_sum_codes(held)]
+            size = len(held[0][0])
+            if size > HELD:
+                yield held.pop()
+                size = 0
+    if held:
+        yield _sum_codes(held)
+
+
+def _sum_codes(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    codes, n = map(np.concatenate, zip(*parts))
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.diff(codes, prepend=codes[:1] - 1))
+    return codes[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
 def count_pairs(docs: DataFrame, text: str, known: np.ndarray) -> DataFrame:
     """``pair`` (places of two neighbours in ``known``, 32 bits each) and ``n``, its count."""
     shipped = docs.sparkSession.sparkContext.broadcast(known)
 
-    def count(batches):
+    def pairs_of(batches):
         words = Words()
         for batch in (part for whole in batches for part in slices(whole, 0)):
             found, first, *_ = words(batch.column(0))
             _, at, before = _places(found, first, shipped.value)
             both = (at >= 0) & (before >= 0)
-            pairs, n = np.unique(before[both] << 32 | at[both], return_counts=True)
+            yield np.unique(before[both] << 32 | at[both], return_counts=True)
+
+    def count(batches):
+        for pairs, n in _add_up(pairs_of(batches)):
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
     rows = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")))
@@ -267,10 +297,10 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
 
     least = max(1.0, tokens / COMMON)
     frequent = F.col("n") >= least
-    common = vocabulary.filter(frequent).select("h", "n").toPandas().sort_values("h")  # at most COMMON rows
-    known, counts = np.append(END, common.h.to_numpy("int64")), np.append(ends, common.n.to_numpy("float64"))
-    pairs = count_pairs(docs.filter(F.col(training)), text, known).filter(frequent).toPandas().sort_values("pair")  # the same
-    pairs, together = pairs.pair.to_numpy("int64"), pairs.n.to_numpy("float64")
+    common = vocabulary.filter(frequent).select("h", "n").toArrow().sort_by("h")  # at most COMMON rows
+    known, counts = np.append(END, common["h"].to_numpy()), np.append(float(ends), common["n"].to_numpy())
+    pairs = count_pairs(docs.filter(F.col(training)), text, known).filter(frequent).toArrow().sort_by("pair")  # the same
+    pairs, together = pairs["pair"].to_numpy(), pairs["n"].to_numpy().astype(np.float64)
     kept, left, customers = seat_pairs(pairs, together, counts)
     guests = tokens - float((counts - customers).sum())  # of the restaurant for all words
     model = spark.sparkContext.broadcast((fit(spark, count_contexts(vocabulary)), known, customers))
@@ -293,9 +323,9 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     tables = (words.agg(F.sum("t")).first()[0] or 0) + (ends > 0)
     chance = (F.col("c") - discount * F.col("t") + (STRENGTH + discount * tables) * F.pow(F.lit(10.0), "p")) / (STRENGTH + guests)
     words = words.select("h", "n", F.log10((F.col("n") + 0.5) / F.lit(total)).alias("base"), F.log10(chance).alias("score"))
-    common = words.filter(frequent).toPandas().sort_values("h")
-    bases = np.append(np.log10((ends + 0.5) / total), common.base.to_numpy("float64"))
-    scores = np.append(np.log10(max(customers[0] - discount, 0.5) / (STRENGTH + guests)), common.score.to_numpy("float64"))
+    common = words.filter(frequent).toArrow().sort_by("h")
+    bases = np.append(np.log10((ends + 0.5) / total), common["base"].to_numpy())
+    scores = np.append(np.log10(max(customers[0] - discount, 0.5) / (STRENGTH + guests)), common["score"].to_numpy())
     # What a pair adds to the score of its second word.
     gains = np.log10(1 + kept / (left[pairs >> 32] * 10 ** scores[pairs & 0xFFFFFFFF]))
     table = spark.sparkContext.broadcast((known, bases, scores, np.log10(left), pairs, gains))

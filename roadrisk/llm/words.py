@@ -15,6 +15,7 @@ _CODES[65:91] = _CODES[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15 | 5
+_PIECE = 1 << 20  # bytes fingerprinted at once; each takes some 50 bytes of memory meanwhile
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -49,6 +50,17 @@ class Words:
             return none.astype(np.uint64), np.zeros(len(column) + 1, np.int64), none, none, np.zeros(0, np.uint8)
         text = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
+        parts, row = [], 0
+        while row < len(column):
+            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + _PIECE, side="right")) - 1)
+            at = bounds[row]
+            found, starts, ends = self._split(text[at : bounds[end]], bounds[row : end + 1] - at)
+            parts.append((found, starts + at, ends + at))
+            row = end
+        found, starts, ends = map(np.concatenate, zip(*parts))
+        return found, np.searchsorted(starts, bounds), starts, ends, text
+
+    def _split(self, text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inner = ~_SPACE[text]
         edge = np.zeros(len(text) + 1, bool)
         edge[bounds] = True
@@ -58,5 +70,4 @@ class Words:
         ends = np.flatnonzero(inner & ~after) + 1
         powers, inverse = self._tables(len(text))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_CODES[text] * powers[: len(text)])))
-        found = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-        return found, np.searchsorted(starts, bounds), starts, ends, text
+        return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), starts, ends
