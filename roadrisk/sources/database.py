@@ -3,7 +3,7 @@
 The source tables are large, so a read is split into parallel range
 queries on a numeric column (``partition_column`` between ``lower`` and
 ``upper`` in ``num_partitions`` slices) or into explicit ``predicates``
-(one query per predicate, e.g. one per inventory year).  Filters written
+(one query per predicate, e.g. one per month).  Filters written
 as plain column comparisons on the result (year, date range, not-null
 tests) are pushed into each query's WHERE clause by Spark, so only the
 needed rows and columns leave the database.
@@ -58,6 +58,21 @@ def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def year_predicates(years: tuple[int, ...]) -> list[str]:
+    """One condition for each listed inventory year, and one for all other rows."""
+    listed = sorted({int(y) for y in years})
+    rest = f"YEAR IS NULL OR YEAR NOT IN ({', '.join(map(str, listed))})"
+    return [*(f"YEAR = {y}" for y in listed), rest]
+
+
+def month_predicates(first: int, last: int) -> list[str]:
+    """One condition on DateSK for each month from ``first`` to ``last`` (both yyyymmdd, included)."""
+    months = range(first // 10_000 * 12 + first // 100 % 100 - 1, last // 10_000 * 12 + last // 100 % 100)
+    starts = [m // 12 * 10_000 + (m % 12 + 1) * 100 for m in months]
+    lows, highs = [first, *starts[1:]], [*starts[1:], last + 1]
+    return [f"DateSK >= {low} AND DateSK < {high}" for low, high in zip(lows, highs)]
+
+
 def load_inventory(
     spark: SparkSession,
     url: str,
@@ -66,24 +81,20 @@ def load_inventory(
     crash_table: str = "FactCrash",
     years: tuple[int, ...] | None = None,
     cfg: ScreeningConfig = CURRENT,
-    crash_partitions: int = 64,
     properties: dict[str, str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(road sections, crash reports) for a screening run.
 
-    Sections are read with one query per inventory year (``years``, by default
-    the screening year and its comparison year).  Crash reports of the study
-    period are read in ``crash_partitions`` date ranges; the period and the
-    not-null intersection test go into every query, the trimmed, case-blind
+    Sections of every year are read, since crashes take their routes from the
+    section of any year that they point at: one query for each of ``years`` (by
+    default the screening year and its comparison year) and one for the rest.
+    Crash reports of the study period are read with one query a month; the
+    not-null intersection test goes into each, the trimmed, case-blind
     intersection test runs in Spark.
     """
     years = years or (cfg.year, cfg.comparison_year)
-    roadway = read_database(
-        spark, url, roadway_table, predicates=[f"YEAR = {int(y)}" for y in years], properties=properties
-    )
-    crashes = read_database(
-        spark, url, crash_table,
-        partition_column="DateSK", lower=cfg.first_date, upper=cfg.last_date + 1,
-        num_partitions=crash_partitions, properties=properties,
-    ).filter(F.col("DateSK").between(cfg.first_date, cfg.last_date) & F.col("IsIntersection").isNotNull())
+    roadway = read_database(spark, url, roadway_table, predicates=year_predicates(years), properties=properties)
+    months = month_predicates(cfg.first_date, cfg.last_date)
+    crashes = read_database(spark, url, crash_table, predicates=months, properties=properties)
+    crashes = crashes.filter(F.col("IsIntersection").isNotNull())
     return _typed(roadway, ROAD_SECTIONS), _typed(crashes, CRASH_REPORTS)
