@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 SLICE_BYTES = 4 << 20
+ROW_SLICE_BYTES = 1 << 20  # where each row stands alone, so that larger slices save nothing
 
 
 def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -50,7 +51,7 @@ def append_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for part in slices(batch, at):
+            for part in slices(batch, at, ROW_SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[: len(kept)], *work(part.column(at))], names=[f.name for f in schema.fields]
                 )
