@@ -4,7 +4,9 @@ Every byte covered by a string of 200 bytes that also starts elsewhere goes.
 Texts are named by fingerprints of growing blocks instead of a sorted array of
 all suffixes.  Content-defined anchors select which positions must be
 compared: equal 200-byte strings contain the same anchor at the same offset.
-Only anchors that occur twice send their surroundings to be compared.
+Only anchors that occur twice send their surroundings to be compared.  Those of
+a frequent anchor are compared in blocks, which then exchange the fingerprints
+of their strings.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from roadrisk.sources.sinks import cut_lineage
 LENGTH = 200  # bytes of a repeated string
 GRAM = 32  # bytes of an anchor
 WINDOW = LENGTH - GRAM + 1  # anchors a string can have
+BLOCK_ROWS = 4000  # surroundings of one anchor compared at once, at some 10 KB of memory each
+STEP = 24  # neighbouring strings around an anchor that blocks exchange together
 _NONE = np.uint64(np.iinfo(np.uint64).max)
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0xD1342543DE82EF95
@@ -111,7 +115,7 @@ def _contexts(docs: DataFrame, key: str, text: str) -> DataFrame:
             for k, body, marks in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 for m in marks:
                     left = max(0, m["at"] - WINDOW + 1)
-                    rows.append((m["gram"], m["at"], m["at"] - left, body[left : m["at"] + LENGTH]))
+                    rows.append((m["gram"], m["block"], m["at"], m["at"] - left, body[left : m["at"] + LENGTH]))
                 keys += [k.as_py()] * len(marks)
                 if len(rows) > 20_000:
                     yield _context_batch(keys, rows)
@@ -119,17 +123,22 @@ def _contexts(docs: DataFrame, key: str, text: str) -> DataFrame:
             if rows:
                 yield _context_batch(keys, rows)
 
-    return source.mapInArrow(cut, "doc long, gram long, at long, before int, around binary")
+    return source.mapInArrow(cut, "doc long, gram long, block int, at long, before int, around binary")
 
 
 def _context_batch(keys: list, rows: list[tuple]) -> pa.RecordBatch:
-    gram, at, before, around = zip(*rows)
-    arrays = [pa.array(keys, pa.int64()), pa.array(gram, pa.int64()), pa.array(at, pa.int64()), pa.array(before, pa.int32()), pa.array(around, pa.binary())]
-    return pa.RecordBatch.from_arrays(arrays, names=["doc", "gram", "at", "before", "around"])
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary()]
+    arrays = [pa.array(keys, pa.int64()), *map(pa.array, zip(*rows), types)]
+    return pa.RecordBatch.from_arrays(arrays, names=["doc", "gram", "block", "at", "before", "around"])
 
 
 def _compare(rows: pa.Table, names: Names) -> pa.RecordBatch:
-    """The span around each anchor that strings shared with another row of its fingerprint cover."""
+    """The span around each anchor that strings shared with another row of its fingerprint cover.
+
+    Where an anchor has several blocks, its distinct strings follow in groups of
+    neighbours, with their places if no other row here has them.  ``core`` names
+    the bytes that all strings of a group have in common.
+    """
     gram, at, before = (rows[c].to_numpy() for c in ("gram", "at", "before"))
     around = rows["around"].combine_chunks()
     bounds = np.frombuffer(around.buffers()[1], np.int32)[around.offset : around.offset + len(around) + 1].astype(np.int64)
@@ -139,7 +148,8 @@ def _compare(rows: pa.Table, names: Names) -> pa.RecordBatch:
     count = np.maximum(size - LENGTH + 1, 0)
     row = np.repeat(np.arange(len(size)), count)
     inner = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    strings = names.of(names.sums(data), LENGTH)[bounds[:-1][row] + inner]
+    sums = names.sums(data)
+    strings = names.of(sums, LENGTH)[bounds[:-1][row] + inner]
     offset = (before[row] - inner).astype(np.uint64)
     strings = mix(strings + mix(gram.view(np.uint64))[row] + offset)
     ordered = np.sort(strings)
@@ -148,11 +158,41 @@ def _compare(rows: pa.Table, names: Names) -> pa.RecordBatch:
         hit = twice[np.minimum(np.searchsorted(twice, strings), len(twice) - 1)] == strings
     else:
         hit = np.zeros(len(strings), bool)
-    row, start = row[hit], (at[row] - before[row] + inner)[hit]
+    start = at[row] - before[row] + inner
+    doc = rows["doc"].to_numpy()
+    split = np.flatnonzero((rows["block"].to_numpy() >= 0)[row])
+    groups = []
+    if len(split):
+        cores = names.of(sums, LENGTH - STEP + 1)
+        step = offset[split] // np.uint64(STEP)
+        cores = cores[bounds[:-1][row[split]] + before[row[split]] - (step * np.uint64(STEP)).astype(np.int64)]
+        cores = mix(cores + mix(gram.view(np.uint64))[row[split]] + step)
+        again = hit[split]
+        alone, several = split[~again], np.unique(strings[split[again]], return_index=True)[1]
+        groups.append(_groups(cores[~again], strings[alone], doc[row[alone]], start[alone]))
+        several = several[np.argsort(cores[again][several])]
+        groups.append(_groups(cores[again][several], strings[split[again]][several], None, start[split[again]][several]))
+    row, start = row[hit], start[hit]
     first = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1]))) if len(row) else np.zeros(0, np.int64)
     last = np.append(first[1:], len(row)) - 1 if len(row) else first
-    doc = rows["doc"].to_numpy()[row[first]]
-    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start[first]), pa.array(start[last] + LENGTH)], names=["doc", "low", "high"])
+    spans = [pa.array(doc[row[first]]), pa.array(start[first]), pa.array(start[last] + LENGTH)]
+    spans += [pa.nulls(len(first), t) for t in (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(spans, *groups)] if groups else spans, names=_FOUND)
+
+
+_FOUND = ["doc", "low", "high", "core", "strings", "starts"]
+
+
+def _groups(cores: np.ndarray, strings: np.ndarray, doc: np.ndarray | None, start: np.ndarray) -> list[pa.Array]:
+    """One row for each run of strings with one core (and one text)."""
+    fresh = np.diff(cores, prepend=cores[:1] + np.uint64(1)) != 0
+    if doc is not None:
+        fresh |= np.diff(doc, prepend=doc[:1]) != 0
+    first = np.flatnonzero(fresh)
+    ends = pa.array(np.append(first, len(cores)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (strings.view(np.int64), start)]
+    none = pa.nulls(len(first), pa.int64())
+    return [none if doc is None else pa.array(doc[first]), none, none, pa.array(cores[first].view(np.int64)), *lists]
 
 
 def _shared_spans(contexts: DataFrame) -> DataFrame:
@@ -162,15 +202,33 @@ def _shared_spans(contexts: DataFrame) -> DataFrame:
             # Rows come sorted by fingerprint; the last group may go on in the next batch.
             held.append(batch)
             rows = pa.Table.from_batches(held)
-            gram = rows["gram"].to_numpy()
-            end = int(np.searchsorted(gram, gram[-1])) if len(gram) else 0
+            gram, block = rows["gram"].to_numpy(), rows["block"].to_numpy()
+            end = len(gram) - int(np.count_nonzero((gram == gram[-1:]) & (block == block[-1:])))
             if end:
                 yield _compare(rows.slice(0, end).combine_chunks(), names)
                 held = rows.slice(end).to_batches()
         if held and sum(map(len, held)):
             yield _compare(pa.Table.from_batches(held).combine_chunks(), names)
 
-    return contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "doc long, low long, high long")
+    dealt = contexts.repartition("gram", "block").sortWithinPartitions("gram", "block")
+    schema = "doc long, low long, high long, core long, strings array<long>, starts array<long>"
+    found = cut_lineage(dealt.mapInArrow(compare, schema), "shared")
+    # Strings can only be equal where their cores are.
+    groups = found.filter("core IS NOT NULL")
+    cores = groups.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
+    strings = groups.join(cores, "core", "left_semi").select("doc", F.inline(F.arrays_zip("strings", "starts")).alias("string", "low"))
+    # A block names each of its strings once, so a string has at most as many rows as its anchor has blocks.
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
+    late = strings.filter("doc IS NOT NULL").join(again, "string", "left_semi")
+    return found.filter("core IS NULL").select("doc", "low", "high").union(late.select("doc", "low", F.col("low") + LENGTH))
+
+
+def _deal(marks: DataFrame) -> DataFrame:
+    """The marks whose anchor occurs twice, with the ``block`` they are compared in (-1: the anchor has only one)."""
+    counts = marks.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
+    blocks = counts.select("gram", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    block = F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("doc", "at"), F.col("blocks"))).otherwise(-1)
+    return marks.join(blocks, "gram").select("doc", "at", "gram", block.cast("int").alias("block"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,10 +259,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.min(key).alias("doc"), F.count("*").alias("copies"), F.min_by(F.arrays_zip("at", "gram"), key).alias("marks")
     )
     marks = cut_lineage(texts.select("doc", F.inline("marks")), "marks")
-    twice = marks.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    marks = marks.join(twice, "gram").groupBy("doc").agg(F.collect_list(F.struct("at", "gram")).alias("marks"))
+    marks = _deal(marks).groupBy("doc").agg(F.collect_list(F.struct("at", "gram", "block")).alias("marks"))
     marked = docs.select(F.col(key).alias("doc"), F.col(text).alias("body")).join(marks, "doc")
-    shared = cut_lineage(_shared_spans(_contexts(marked, "doc", "body")), "shared")
+    shared = _shared_spans(_contexts(marked, "doc", "body"))
 
     own = seen.filter(F.size("low") > 0).select(F.col(key).alias("doc"), F.explode(F.arrays_zip("low", "high")).alias("s")).select("doc", "s.low", "s.high")
     spans = shared.union(own).groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("spans"))

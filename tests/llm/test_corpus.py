@@ -88,6 +88,19 @@ def test_repeats_equal_brute_force(docs, texts, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_a_passage_in_many_texts_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK_ROWS", 4)
+    rng = random.Random(8)
+    passage, pair = sentence(rng, 60), sentence(rng, 20)
+    # Two texts also share what stands before the passage, and two what follows it.
+    texts = {k: f"{sentence(rng, 30)} {pair if k in (3, 31) else k} {passage} {pair if k in (8, 22) else k} {sentence(rng, 30)}" for k in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    test_repeats_equal_brute_force(docs, texts, docs.limit(0))
+    marks = spark.createDataFrame([(k, 7, 1) for k in range(400)] + [(0, 9, 2), (1, 9, 2), (2, 9, 3)], "doc long, at long, gram long")
+    sizes = {(r.gram, r.block): r["count"] for r in repeated_text._deal(marks).groupBy("gram", "block").count().collect()}
+    assert sizes.pop((2, -1)) == 2 and sum(sizes.values()) == 400 and max(sizes.values()) < 20
+
+
 @pytest.mark.parametrize("length", [2, 5])
 def test_near_duplicates_equal_brute_force(docs, texts, empty, length):
     rows = by_id(near_dedup.near_duplicates(docs, length=length))
