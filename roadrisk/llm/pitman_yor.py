@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.llm.batches import append_columns, slices
 from roadrisk.llm.language_id import held_out
-from roadrisk.llm.words import Words
+from roadrisk.llm.words import Words, mix
 from roadrisk.sources.sinks import cut_lineage
 
 ORDER = 6  # bytes of the longest context
@@ -31,14 +31,16 @@ ORDER = 6  # bytes of the longest context
 # there are at most so many of each length.
 CONTEXTS = 50_000
 # Words and pairs that make up this share of all tokens travel to the documents,
-# so there are at most so many of each.  Other words, none of which is frequent,
-# are joined; customers of other pairs sit in the restaurant for all words only.
+# so there are at most so many of each.  The others, none of which is frequent,
+# are joined.
 COMMON = 4_000_000
 DISCOUNT, STRENGTH = 0.5, 1.0  # of the spelling restaurants
 PAIR_DISCOUNT = 0.8
 END = np.iinfo(np.int64).min  # stands for the end token among fingerprints, and sorts first
 CHAINS, SWEEPS, BURN_IN = 3, 6, 2
 HELD = 1 << 20  # pairs that a task adds up before it passes them on
+SEATED = 1 << 18  # pairs seated at once; contexts with more are dealt over several tasks
+SAMPLES = [f"t{k}" for k in range(SWEEPS - BURN_IN)]
 
 
 def count_words(docs: DataFrame, text: str, training: str) -> DataFrame:
@@ -61,23 +63,23 @@ def count_words(docs: DataFrame, text: str, training: str) -> DataFrame:
     return rows.mapInArrow(count, "h long, word binary, n long").groupBy("h", "word").agg(F.sum("n").alias("n"))
 
 
-def _places(found: np.ndarray, first: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of texts with their ends, their places in ``known`` (-1: absent) and those of the tokens before.
-
-    ``known`` begins with END, which also stands before each text.
-    """
+def _tokens(found: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of texts with their ends, the tokens before them (END for the first) and fingerprints of both."""
     tokens = np.insert(found.view(np.int64), first[1:], END)
-    at, here = _find(known, tokens)
-    at = np.where(here, at, -1)
-    return tokens, at, np.concatenate(([0], at[:-1]))
+    before = np.concatenate(([END], tokens[:-1]))
+    return tokens, before, _codes(before, tokens)
+
 
+def _codes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(mix(before.view(np.uint64)) + tokens.view(np.uint64)).view(np.int64)
 
-def _add_up(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _add_up(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
     """Adds up the counts of equal codes; passes them on once more than HELD differ."""
     held, size = [], 0
     for part in parts:
-        held.append(part)
-        size += len(part[0])
+        held.append(_sum_codes([part]))
+        size += len(held[-1][0])
         if size > 2 * HELD:
             held = [_sum_codes(held)]
             size = len(held[0][0])
@@ -88,53 +90,95 @@ def _add_up(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np
         yield _sum_codes(held)
 
 
-def _sum_codes(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    codes, n = map(np.concatenate, zip(*parts))
+def _sum_codes(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    codes, before, tokens, n = map(np.concatenate, zip(*parts))
     order = np.argsort(codes)
     codes = codes[order]
     first = np.flatnonzero(np.diff(codes, prepend=codes[:1] - 1))
-    return codes[first], np.add.reduceat(n[order], first) if len(first) else n
+    return codes[first], before[order[first]], tokens[order[first]], np.add.reduceat(n[order], first)
 
 
-def count_pairs(docs: DataFrame, text: str, known: np.ndarray) -> DataFrame:
-    """``pair`` (places of two neighbours in ``known``, 32 bits each) and ``n``, its count."""
-    shipped = docs.sparkSession.sparkContext.broadcast(known)
+def count_pairs(docs: DataFrame, text: str) -> DataFrame:
+    """``before`` and ``h`` (fingerprints of two neighbours) and ``n``, the count of the pair."""
 
     def pairs_of(batches):
         words = Words()
         for batch in (part for whole in batches for part in slices(whole, 0)):
             found, first, *_ = words(batch.column(0))
-            _, at, before = _places(found, first, shipped.value)
-            both = (at >= 0) & (before >= 0)
-            yield np.unique(before[both] << 32 | at[both], return_counts=True)
+            tokens, before, codes = _tokens(found, first)
+            yield codes, before, tokens, np.ones(len(codes), np.int64)
 
     def count(batches):
-        for pairs, n in _add_up(pairs_of(batches)):
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+        for _, *columns in _add_up(pairs_of(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "h", "n"])
 
     rows = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")))
-    return rows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(count, "before long, h long, n long").groupBy("before", "h").agg(F.sum("n").alias("n"))
 
 
-def seat_pairs(pairs: np.ndarray, n: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Share of its context that each pair keeps, each context's share left to all words, and customers there.
+def seat_pairs(context: np.ndarray, n: np.ndarray, base: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Samples x pairs: the tables of each pair in the restaurant of its context.
 
-    ``words`` counts the known words.  A context's customers without a pair
-    here each count as a table.
+    ``base`` is the share of the pair's second word among all tokens, ``pairs``
+    the number of pairs of each context.  If only some of them are here, they
+    are a random part, and its tables stand for those of the whole context.
     """
-    rng = np.random.default_rng(len(pairs))
-    context, dish = pairs >> 32, pairs & 0xFFFFFFFF
-    size = len(words)
-    alone = words - np.bincount(context, weights=n, minlength=size)
-    base = words[dish] / max(words.sum(), 1)
-    tables, kept = np.ones(len(pairs)), np.zeros(len(pairs))
-    for sweep in range(SWEEPS):
-        opened = alone + np.bincount(context, weights=tables, minlength=size)
+    rng = np.random.default_rng(len(n))
+    scale = pairs / np.bincount(context)
+    tables, samples = np.ones(len(n)), []
+    for _ in range(SWEEPS):
+        opened = np.bincount(context, weights=tables) * scale
         tables = _seat(n, (STRENGTH + PAIR_DISCOUNT * opened[context]) * base, rng, PAIR_DISCOUNT)
-        if sweep >= BURN_IN:
-            kept += (n - PAIR_DISCOUNT * tables) / (SWEEPS - BURN_IN)
-    kept /= STRENGTH + words[context]
-    return kept, 1 - np.bincount(context, weights=kept, minlength=size), words - np.bincount(dish, weights=n - tables, minlength=size)
+        samples.append(tables)
+    return np.array(samples[BURN_IN:])
+
+
+def seat_contexts(pairs: DataFrame, words: DataFrame, tokens: int) -> DataFrame:
+    """``pairs`` with their fingerprint ``code``, sampled tables and ``opened``, the mean tables of their context."""
+    large = pairs.groupBy("before").agg(F.count("*").alias("pairs")).filter(F.col("pairs") > SEATED)
+    large = F.broadcast(cut_lineage(large, "large"))  # one row for each SEATED pairs at most
+    # The only customer of a pair opens its table whatever the base.
+    several = pairs.filter("n > 1").join(words.select("h", (F.col("n") / max(tokens, 1)).alias("base")), "h")
+    rows = several.select("before", "h", "n", "base").union(pairs.filter("n = 1").select("before", "h", "n", F.lit(0.0)))
+    blocks = F.ceil(F.col("pairs") / SEATED)
+    rows = rows.join(large, "before", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("h"), blocks), F.lit(0)).cast("int"))
+
+    def seated(rows: pa.Table) -> pa.RecordBatch:
+        before, h, n, base, block = (rows[c].to_numpy() for c in ("before", "h", "n", "base", "block"))
+        fresh = np.concatenate(([True], (before[1:] != before[:-1]) | (block[1:] != block[:-1])))
+        context = np.cumsum(fresh) - 1
+        whole = rows["pairs"].fill_null(0).to_numpy()[fresh]
+        tables = seat_pairs(context, n, base, np.where(whole > 0, whole, np.bincount(context)))
+        opened = np.bincount(context, weights=tables.mean(axis=0))[context]
+        arrays = [before, h, _codes(before, h), n, opened, *tables.astype(np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["before", "h", "code", "n", "opened", *SAMPLES])
+
+    def seat(batches):
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size < SEATED:
+                continue
+            # Rows come sorted; the last context may go on in the next batch.
+            rows = pa.Table.from_batches(held)
+            before, block = rows["before"].to_numpy(), rows["block"].to_numpy()
+            end = size - int(np.count_nonzero((before == before[-1]) & (block == block[-1])))
+            if end:
+                yield seated(rows.slice(0, end))
+                held, size = rows.slice(end).to_batches(), size - end
+        if size:
+            yield seated(pa.Table.from_batches(held))
+
+    rows = rows.repartition("before", "block").sortWithinPartitions("before", "block", "h")
+    found = rows.mapInArrow(seat, "before long, h long, code long, n long, opened double, " + ", ".join(f"{t} long" for t in SAMPLES))
+    found = cut_lineage(found, "seated")
+    sums = found.join(large, "before", "left_semi").groupBy("before").agg(F.sum(_mean_tables()).alias("all"))
+    return found.join(F.broadcast(sums), "before", "left").withColumn("opened", F.coalesce("all", "opened")).drop("all")
+
+
+def _mean_tables():
+    return sum(F.col(t) for t in SAMPLES) / len(SAMPLES)
 
 
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -295,64 +339,86 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     total = tokens + 0.5 * (types + 1)
     discount = min(0.9, (once + 1) / (once + 2 * twice + 2))
 
-    least = max(1.0, tokens / COMMON)
-    frequent = F.col("n") >= least
-    common = vocabulary.filter(frequent).select("h", "n").toArrow().sort_by("h")  # at most COMMON rows
-    known, counts = np.append(END, common["h"].to_numpy()), np.append(float(ends), common["n"].to_numpy())
-    pairs = count_pairs(docs.filter(F.col(training)), text, known).filter(frequent).toArrow().sort_by("pair")  # the same
-    pairs, together = pairs["pair"].to_numpy(), pairs["n"].to_numpy().astype(np.float64)
-    kept, left, customers = seat_pairs(pairs, together, counts)
-    guests = tokens - float((counts - customers).sum())  # of the restaurant for all words
-    model = spark.sparkContext.broadcast((fit(spark, count_contexts(vocabulary)), known, customers))
+    frequent = F.col("n") >= max(1.0, tokens / COMMON)
+    end = spark.range(1).select(F.lit(int(END)).alias("h"), F.lit(ends).alias("n"))
+    pairs = cut_lineage(count_pairs(docs.filter(F.col(training)), text), "pairs")
+    pairs = seat_contexts(pairs, vocabulary.select("h", "n").union(end), tokens)
+    # Each table is a customer of the restaurant for all words.
+    customers = cut_lineage(pairs.groupBy("h").agg(*[F.sum(t).alias(t) for t in SAMPLES]), "customers")
+    guests = [x or 0 for x in customers.agg(*[F.sum(t) for t in SAMPLES]).first()]
+    last = customers.filter(F.col("h") == int(END)).select(*SAMPLES).first() or [0] * len(SAMPLES)
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("all"), F.first("opened").alias("opened"))
+    left = F.log10((STRENGTH + PAIR_DISCOUNT * F.col("opened")) / (STRENGTH + F.col("all")))
+    contexts = cut_lineage(contexts.select(F.col("before").alias("h"), left.alias("left")), "contexts")
+    last_left = (contexts.filter(F.col("h") == int(END)).first() or [0, 0.0])[1]
+    model = spark.sparkContext.broadcast(fit(spark, count_contexts(vocabulary)))
+    seats = [f"s{k}" for k in range(len(SAMPLES))]
 
     def spell(batches):
-        levels, known, customers = model.value
+        levels = model.value
         rng = np.random.default_rng(len(levels[0][0]))
         for batch in batches:
             if batch.num_rows:
                 grams, first = _grams(batch.column(1))
                 spelling = np.add.reduceat(log_chances(levels, grams), first[:-1])
-                at, here = _find(known, batch.column(0).to_numpy())
-                seated = np.where(here, customers[at], batch.column(2).to_numpy())
-                tables = _seat(seated, (STRENGTH + discount * types) * 10**spelling, rng, discount)
-                arrays = [*batch.columns[:1], batch.column(2), pa.array(spelling), pa.array(seated), pa.array(tables)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["h", "n", "p", "c", "t"])
-
-    words = vocabulary.select("h", "word", "n").mapInArrow(spell, "h long, n long, p double, c double, t double")
-    words = cut_lineage(words, "spelling")
-    tables = (words.agg(F.sum("t")).first()[0] or 0) + (ends > 0)
-    chance = (F.col("c") - discount * F.col("t") + (STRENGTH + discount * tables) * F.pow(F.lit(10.0), "p")) / (STRENGTH + guests)
-    words = words.select("h", "n", F.log10((F.col("n") + 0.5) / F.lit(total)).alias("base"), F.log10(chance).alias("score"))
-    common = words.filter(frequent).toArrow().sort_by("h")
-    bases = np.append(np.log10((ends + 0.5) / total), common["base"].to_numpy())
-    scores = np.append(np.log10(max(customers[0] - discount, 0.5) / (STRENGTH + guests)), common["score"].to_numpy())
+                pull = (STRENGTH + discount * types) * 10**spelling
+                tables = [pa.array(_seat(c.to_numpy(), pull, rng, discount)) for c in batch.columns[4:]]
+                arrays = [batch.column(0), batch.column(2), batch.column(3), pa.array(spelling), *batch.columns[4:], *tables]
+                yield pa.RecordBatch.from_arrays(arrays, names=["h", "n", "left", "p", *SAMPLES, *seats])
+
+    words = vocabulary.join(customers, "h", "left").join(contexts, "h", "left")
+    words = words.select("h", "word", "n", F.coalesce("left", F.lit(0.0)).alias("left"), *[F.coalesce(t, F.lit(0)).alias(t) for t in SAMPLES])
+    schema = "h long, n long, left double, p double, " + ", ".join([*(f"{t} long" for t in SAMPLES), *(f"{s} double" for s in seats)])
+    words = cut_lineage(words.mapInArrow(spell, schema), "spelling")
+    tables = [(x or 0) + (ends > 0) for x in words.agg(*[F.sum(s) for s in seats]).first()]
+    chances = [
+        (F.col(c) - discount * F.col(t) + (STRENGTH + discount * all_tables) * F.pow(F.lit(10.0), "p")) / (STRENGTH + all_guests)
+        for c, t, all_tables, all_guests in zip(SAMPLES, seats, tables, guests)
+    ]
+    words = words.select("h", "n", F.log10((F.col("n") + 0.5) / F.lit(total)).alias("base"), F.log10(sum(chances) / len(chances)).alias("own"), "left")
+    last_own = float(np.log10(np.mean([max(c - discount, 0.5) / (STRENGTH + g) for c, g in zip(last, guests)])))
     # What a pair adds to the score of its second word.
-    gains = np.log10(1 + kept / (left[pairs >> 32] * 10 ** scores[pairs & 0xFFFFFFFF]))
-    table = spark.sparkContext.broadcast((known, bases, scores, np.log10(left), pairs, gains))
+    kept = (F.col("n") - PAIR_DISCOUNT * _mean_tables()) / (STRENGTH + PAIR_DISCOUNT * F.col("opened"))
+    owns = words.filter("n > 0").select("h", "own").union(end.select("h", F.lit(last_own)))
+    gains = pairs.join(owns, "h").select("code", "n", F.log10(1 + kept / F.pow(F.lit(10.0), "own")).alias("gain"))
+    gains = cut_lineage(gains, "gains")
+    # A word is once the token itself and once the context of the next.
+    words = words.select("h", "n", "base", (F.col("own") + F.col("left")).alias("score"))
+    common = words.filter(frequent).toArrow().sort_by("h")  # at most COMMON rows
+    known = np.append(END, common["h"].to_numpy())
+    bases = np.append(np.log10((ends + 0.5) / total), common["base"].to_numpy())
+    scores = np.append(last_own + last_left, common["score"].to_numpy())
+    close = gains.filter(frequent).select("code", "gain").toArrow().sort_by("code")  # the same
+    table = spark.sparkContext.broadcast((known, bases, scores, close["code"].to_numpy(), close["gain"].to_numpy()))
+    rare = words.filter(~frequent).select("h", "base", "score", (F.col("n") > 0).alias("seen"))
+    rare = rare.union(gains.filter(~frequent).select("code", F.lit(0.0), "gain", F.lit(False)))
 
     def make():
         split = Words()
-        known, bases, scores, left, pairs, gains = table.value
+        known, bases, scores, close, gains = table.value
 
         def work(column: pa.Array) -> list[pa.Array]:
             found, first, *_ = split(column)
-            tokens, at, before = _places(found, first, known)
+            tokens, _, codes = _tokens(found, first)
             size = np.diff(first) + 1
-            row, here = np.repeat(np.arange(len(column)), size), at >= 0
-            score = np.where(here, scores[at], 0) + np.where(before >= 0, left[before], 0)
-            pair, paired = _find(pairs, np.where(here & (before >= 0), before << 32 | at, -1))
+            row = np.repeat(np.arange(len(column)), size)
+            at, here = _find(known, tokens)
+            pair, paired = _find(close, codes)
+            score = np.where(here, scores[at], 0)
             score[paired] += gains[pair[paired]]
             sums = [np.bincount(row, weights=x, minlength=len(column)) for x in (np.where(here, bases[at], 0), score)]
-            rest = np.concatenate(([0], np.cumsum(np.bincount(row[~here], minlength=len(column))))).astype(np.int32)
-            others = pa.ListArray.from_arrays(pa.array(rest), pa.array(tokens[~here]))
-            return [pa.array(size.astype(np.int64)), pa.array(size - np.diff(rest)), *(pa.array(s, pa.float64()) for s in sums), others]
+            seen = np.bincount(row[here], minlength=len(column))
+            away = np.stack((~here, ~paired), axis=1)
+            rest = np.concatenate(([0], np.cumsum(np.bincount(row, weights=away.sum(axis=1), minlength=len(column))))).astype(np.int32)
+            others = pa.ListArray.from_arrays(pa.array(rest), pa.array(np.stack((tokens, codes), axis=1)[away]))
+            return [pa.array(size.astype(np.int64)), pa.array(seen), *(pa.array(s, pa.float64()) for s in sums), others]
 
         return work
 
     rows = append_columns(docs, text, "__tokens long, __known long, __base double, __score double, __others array<long>", make, [key])
     rows = cut_lineage(rows.withColumn("__row", F.monotonically_increasing_id()), "rows")
-    others = rows.select("__row", F.explode("__others").alias("h")).join(words.filter(~frequent), "h")
-    others = others.groupBy("__row").agg(F.sum("base").alias("b"), F.sum("score").alias("s"), F.count(F.when(F.col("n") > 0, 1)).alias("k"))
+    others = rows.select("__row", F.explode("__others").alias("h")).join(rare, "h")
+    others = others.groupBy("__row").agg(F.sum("base").alias("b"), F.sum("score").alias("s"), F.count(F.when(F.col("seen"), 1)).alias("k"))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return rows.drop("__others").join(others, "__row", "left").select(
         key,

@@ -193,7 +193,9 @@ def test_language_model_counts_and_prefers_known_text(spark, docs, texts, empty)
     assert pitman_yor.score_texts(empty.selectExpr("*", "true AS training"), "training").count() == 0
 
 
-def test_language_model_uses_the_word_before(spark):
+@pytest.mark.parametrize("common", [pitman_yor.COMMON, 1])  # with 1, no word or pair counts as frequent
+def test_language_model_uses_the_word_before(spark, monkeypatch, common):
+    monkeypatch.setattr(pitman_yor, "COMMON", common)
     rng = random.Random(6)
     follows = {"ta": "ri", "ri": "mo", "mo": "el", "el": "ta"}
 
@@ -209,9 +211,14 @@ def test_language_model_uses_the_word_before(spark):
     assert all(scores[k].score > scores[k].base_score for k in range(0, 80, 4))
 
 
-def test_word_probabilities_after_each_context_add_up():
-    counts = np.array([3.0, 5.0, 4.0])
-    pairs = np.array([0 << 32 | 1, 1 << 32 | 2, 2 << 32 | 0])
-    kept, left, customers = pitman_yor.seat_pairs(pairs, np.array([3.0, 4.0, 2.0]), counts)
-    assert np.allclose(np.bincount(pairs >> 32, weights=kept) + left, 1) and (left > 0).all()
-    assert (customers >= 1).all() and (customers <= counts).all()
+def test_word_probabilities_after_each_context_add_up(spark):
+    counts = {0: 3, 1: 5, 2: 4}
+    pairs = spark.createDataFrame([(0, 1, 3), (1, 2, 4), (1, 0, 1), (2, 0, 2), (2, 1, 2)], "before long, h long, n long")
+    rows = pitman_yor.seat_contexts(pairs, spark.createDataFrame(list(counts.items()), "h long, n long"), 12).collect()
+    for context, n in counts.items():
+        own = [r for r in rows if r.before == context]
+        tables = [np.mean([r[t] for t in pitman_yor.SAMPLES]) for r in own]
+        kept = sum(r.n - pitman_yor.PAIR_DISCOUNT * t for r, t in zip(own, tables))
+        left = pitman_yor.STRENGTH + pitman_yor.PAIR_DISCOUNT * own[0].opened
+        assert np.isclose(kept + left, pitman_yor.STRENGTH + n) and left > 0
+        assert all(1 <= sum(r[t] for r in rows if r.h == context) <= n for t in pitman_yor.SAMPLES)
