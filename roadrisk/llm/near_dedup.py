@@ -11,6 +11,8 @@ spanning forest, never their pairs.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,26 @@ from roadrisk.llm.components import components, forest
 from roadrisk.llm.words import Words, mix
 from roadrisk.sources.sinks import cut_lineage
 
-# With 36 bands of 5 values, a pair of similarity 0.8 shares no bucket with a
-# probability below one in a million.
-BANDS, ROWS = 36, 5
-SLOTS = 181  # a prime above BANDS * ROWS
+VALUES = 180  # of a signature; more only for similarities under 0.08
+MISSED = 1e-6  # largest probability that a pair at the wanted similarity shares no bucket
+
+
+def banding(percent: int) -> tuple[int, int]:
+    """Bands and values in each: the longest bands that find pairs of this similarity."""
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    if percent == 100:
+        return 1, VALUES
+    alike = percent / 100
+    for rows in range(VALUES, 0, -1):
+        if (1 - alike**rows) ** (VALUES // rows) < MISSED:
+            return VALUES // rows, rows
+    return math.ceil(math.log(MISSED) / math.log(1 - alike)), 1
+
+
+def _slots(values: int) -> int:
+    """The smallest prime above ``values``."""
+    return next(n for n in range(values + 1, 2 * values + 2) if all(n % k for k in range(2, math.isqrt(n) + 1)))
 
 
 def shingle_sets(column: pa.Array, words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,52 +67,55 @@ def shingle_sets(column: pa.Array, words: Words, length: int) -> tuple[np.ndarra
     return shingles[fresh], np.concatenate(([0], np.cumsum(fresh)))[starts]
 
 
-def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """SuperMinHash: texts x SLOTS values.
+def signatures(shingles: np.ndarray, first: np.ndarray, slots: int) -> np.ndarray:
+    """SuperMinHash: texts x ``slots`` values; ``slots`` is a prime.
 
     Every shingle visits the slots in a random order of its own; its j-th slot
     gets a random value in [j, j + 1).  Slots keep the smallest value, and a text
     is finished once no later visit can lower any of its slots.
     """
     size = np.diff(first)
-    signs = np.full(len(size) * SLOTS, np.iinfo(np.uint64).max, np.uint64)
+    signs = np.full(len(size) * slots, np.iinfo(np.uint64).max, np.uint64)
     order = mix(shingles + np.uint64(0xA5A5A5A5))
-    step = order % np.uint64(SLOTS - 1) + np.uint64(1)
-    slot = (order >> np.uint64(32)) % np.uint64(SLOTS)
+    step = order % np.uint64(slots - 1) + np.uint64(1)
+    slot = (order >> np.uint64(32)) % np.uint64(slots)
     text = np.repeat(np.arange(len(size)), size)
-    for j in range(SLOTS):
+    for j in range(slots):
         if not len(shingles):
             break
         value = (mix(shingles + np.uint64(j + 1)) >> np.uint64(32)) | np.uint64(j << 32)
-        np.minimum.at(signs, text * SLOTS + slot.astype(np.int64), value)
-        slot = (slot + step) % np.uint64(SLOTS)
-        busy = (signs.reshape(-1, SLOTS).max(axis=1) >= np.uint64((j + 1) << 32))[text]
+        np.minimum.at(signs, text * slots + slot.astype(np.int64), value)
+        slot = (slot + step) % np.uint64(slots)
+        busy = (signs.reshape(-1, slots).max(axis=1) >= np.uint64((j + 1) << 32))[text]
         if not busy.all():
             shingles, slot, step, text = shingles[busy], slot[busy], step[busy], text[busy]
-    return signs.reshape(-1, SLOTS)
+    return signs.reshape(-1, slots)
 
 
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def sketch(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
+def sketch(docs: DataFrame, key: str, text: str, length: int, percent: int) -> DataFrame:
     """Key, ``n_shingles``, a fingerprint of the set and the buckets of its bands."""
 
+    bands, rows = banding(percent)
+    slots = _slots(bands * rows)
+
     def make():
         words = Words()
 
         def work(column: pa.Array) -> list[pa.Array]:
             shingles, first = shingle_sets(column, words, length)
             size = np.diff(first)
-            bands = signatures(shingles, first)[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
-            buckets = np.zeros((len(size), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for k in range(ROWS):
-                buckets = mix(buckets + bands[:, :, k])
+            values = signatures(shingles, first, slots)[:, : bands * rows].reshape(-1, bands, rows)
+            buckets = np.zeros((len(size), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
+            for k in range(rows):
+                buckets = mix(buckets + values[:, :, k])
             full = size > 0
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(k))))) for k in (1, 2)]
             prints = [pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums]
-            return [pa.array(size.astype(np.int64)), *prints, _lists(buckets[full].reshape(-1), np.concatenate(([0], np.cumsum(full * BANDS))))]
+            return [pa.array(size.astype(np.int64)), *prints, _lists(buckets[full].reshape(-1), np.concatenate(([0], np.cumsum(full * bands))))]
 
         return work
 
@@ -118,7 +139,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     linked with nothing.  Keys are integers; rows that repeat a key and text
     get the same answer.
     """
-    signed = cut_lineage(sketch(docs, key, text, length), "signatures")
+    signed = cut_lineage(sketch(docs, key, text, length, percent), "signatures")
     same = ["set_a", "set_b", "n_shingles"]
     nodes = cut_lineage(
         signed.filter("n_shingles > 0").groupBy(*same).agg(F.min(key).alias("node"), F.min_by("buckets", key).alias("buckets")), "nodes"

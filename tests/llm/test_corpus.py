@@ -118,6 +118,14 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty, length):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_at_a_lower_similarity(spark):
+    # Each pair of texts shares 20 of its 40 words.
+    rows = [(2 * k + side, " ".join(f"w{k}x{i}" for i in range(10 * side, 30 + 10 * side))) for k in range(60) for side in (0, 1)]
+    found = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), length=1, percent=50))
+    assert all(r.component_id == k - k % 2 for k, r in found.items())
+    assert near_dedup.banding(80) == (36, 5)
+
+
 def test_mixing_meets_targets_and_limits(docs, texts, empty):
     rows = by_id(mixing.mix_sources(docs))
     for source in (None, "a", "b", "c"):
