@@ -19,7 +19,6 @@ UNKNOWN = "und"
 BUCKETS = 1 << 18  # trigrams are hashed to so many counters
 SMOOTHING = 0.1
 STEPS = 8  # of expectation-maximisation
-LARGEST_SET = 4
 
 
 def _letters() -> np.ndarray:
@@ -111,7 +110,7 @@ def proportions(grams: np.ndarray, words: np.ndarray, first: np.ndarray, table:
     full, _ = _mixture(ll, first, size, np.full((len(texts), n), 1 / n))
     order = np.argsort(-full, axis=1, kind="stable")
     best = np.full(len(texts), -np.inf)
-    for k in range(1, min(n, LARGEST_SET) + 1):
+    for k in range(1, n + 1):
         chosen = np.zeros_like(full)
         np.put_along_axis(chosen, order[:, :k], 1 / k, axis=1)
         found, fit = _mixture(ll, first, size, chosen)

@@ -173,6 +173,16 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert language_id.fit(empty) == {} and language_id.identify(docs, {}).filter("lang_pred = 'und'").count() == docs.count()
 
 
+def test_a_text_in_six_languages_has_six_shares(spark):
+    rng = random.Random(9)
+    speech = {a * 2: [a + b + c for b, c in ("xo", "ue", "iy")] for a in "bdgkmp"}  # made-up languages
+    speak = lambda lang, n: " ".join("".join(rng.choices(speech[lang], k=3)) for _ in range(n))
+    known = spark.createDataFrame([(k, speak(lang, 30), lang) for k in range(20) for lang in speech], "doc_id long, text string, lang string")
+    mixed = spark.createDataFrame([(0, " ".join(speak(lang, 40) for lang in speech))], "doc_id long, text string")
+    shares = language_id.identify(mixed, language_id.fit(known)).first().lang_shares
+    assert set(shares) == set(speech) and all(abs(s - 1 / 6) < 0.05 for s in shares.values())
+
+
 def test_toxic_words_are_learned_and_folded(spark, docs, empty):
     rng = random.Random(4)
     rows = [(k, f"{sentence(rng, 20)} {'grubnik' if k % 4 == 0 else ''} {sentence(rng, 20)}", int(k % 4 == 0)) for k in range(400)]
