@@ -188,7 +188,7 @@ def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return components(linked.union(more))
 
 
-BLOCK_ROWS, BLOCK_SHINGLES = 3000, 1_000_000
+BLOCK_ROWS, BLOCK_SHINGLES = 2000, 500_000
 
 
 def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -220,10 +220,11 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
             has = np.zeros((len(size), 2048), np.float32)
             has[row[a:b], place[a:b] - start] = 1
             common += has[left] @ has[right].T
-        together = size[left][:, None] + size[right][None, :] - common
-        x, y = np.nonzero((common * 100 >= percent * together) & (component[left][:, None] < component[right][None, :]))
-        y2, x2 = np.nonzero((common * 100 >= percent * together).T & (component[right][:, None] < component[left][None, :]))
-        ends = np.concatenate((component[left][x], component[left][x2])), np.concatenate((component[right][y], component[right][y2]))
+        common *= 100 + percent
+        x, y = np.nonzero(common >= percent * (size[left][:, None] + size[right][None, :]))
+        ends = component[left][x], component[right][y]
+        apart = ends[0] != ends[1]
+        ends = ends[0][apart], ends[1][apart]
         return pa.Table.from_batches(list(forest([pa.RecordBatch.from_arrays([pa.array(e) for e in ends], names=["a", "b"])])))
 
     return rows.groupBy("bucket", "low", "high").applyInArrow(compare, "node long, component long")
