@@ -16,35 +16,55 @@ from roadrisk.llm.staging import new_name
 from roadrisk.sources.sinks import cut_lineage
 
 
-def _carried(docs: DataFrame) -> DataFrame:
-    """The whole row in one column, so that no added column can replace one of it."""
-    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+def _without(docs: DataFrame, dropped: DataFrame, keys: list[str]) -> DataFrame:
+    """``docs`` without the rows whose keys are in ``dropped``.
+
+    Those are few as a rule, and written first, so that Spark knows their size
+    and can send them to the documents instead of shuffling every text.
+    """
+    return docs.join(cut_lineage(dropped, "dropped"), keys, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the lexicon learned from the labelled ones calls toxic."""
+    """Drops documents that the lexicon learned from the labelled ones calls toxic.
+
+    Null and empty texts stay.
+    """
     lexicon = toxicity.fit(docs, toxicity.training_labels(spark, sf_dir))
-    return toxicity.score(_carried(docs), lexicon).filter("predicted = 0").select("document.*")
+    # In one column, the others can't be replaced by the scores, and the text travels once.
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("others")
+    scored = toxicity.score(docs.select("text", others), lexicon).filter("predicted = 0")
+    return scored.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the newest document of each text."""
-    return exact_dedup.deduplicate(_carried(docs), new_name("pipeline_digests")).filter("kept").select("document.*")
+    """Keeps the newest document of each text; null and empty texts are one text."""
+    found = exact_dedup.deduplicate(docs.select("doc_id", "text"), new_name("pipeline_digests"))
+    dropped = found.filter("not kept").select("doc_id", F.col(exact_dedup.DIGEST).alias("__digest"))
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
+    return _without(docs.withColumn("__digest", digest), dropped, ["doc_id", "__digest"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares at least 0.8 of its 5-word shingles."""
-    kept = near_dedup.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps one document of each group that shares at least 0.8 of its 5-word shingles.
+
+    Texts without words stay.
+    """
+    found = near_dedup.near_duplicates(docs.select("doc_id", "text"))
+    return _without(docs, found.filter("not kept").select("doc_id"), ["doc_id"]).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes documents of each source as often as its target weight asks for."""
+    """Takes documents of each source as often as its target weight asks for.
+
+    A null source is a source of its own.  Texts without words add nothing to a
+    mix of words and are left out.
+    """
     return mixing.take(docs)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, and the text they decode to."""
+    """Token ids of every document of the mix, and the text they decode to (null: no ids)."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe_codec.decode(bpe_codec.encode(docs, tokenizer, keep=["doc_id", "source"]), tokenizer)
 
