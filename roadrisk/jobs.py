@@ -26,7 +26,8 @@ from roadrisk.operators import model as M
 from roadrisk.operators import quality as Q
 from roadrisk.operators import ranking as R
 from roadrisk.operators import reports as P
-from roadrisk.operators import roads
+from roadrisk.operators import fitting, roads
+from roadrisk.operators import sweeps as W
 from roadrisk.plans import screening as S
 from roadrisk.sources.sinks import cut_lineage, output_folder, replace_table, write_csv
 from roadrisk.sources.workbooks import write_workbooks
@@ -78,13 +79,13 @@ def _scored_once(t: Inputs, cfg=CURRENT) -> DataFrame:
 
 def local_roads(spark: SparkSession, base: str) -> DataFrame:
     """Current local road sections that screening works on."""
-    return _local(Inputs(spark, base)).select(*ROAD_COLUMNS)
+    return roads.local_roads(Inputs(spark, base).raw("road_sections")).select(*ROAD_COLUMNS)
 
 
 def restrict_routes(spark: SparkSession, base: str) -> DataFrame:
     """Inventory rows whose route is on the watch list."""
     t = Inputs(spark, base)
-    return roads.restrict_routes(t.road_sections, t.route_watchlist).select(*ROAD_COLUMNS)
+    return roads.restrict_routes(t.raw("road_sections"), t.route_watchlist).select(*ROAD_COLUMNS)
 
 
 def parse_route_id(spark: SparkSession, base: str) -> DataFrame:
@@ -248,6 +249,18 @@ def correction_report(spark: SparkSession, base: str) -> DataFrame:
     return K.correction_report(counted, t.count_corrections, recounts)
 
 
+def crash_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Every crash report by year and outcome: counted on segments, or why it isn't."""
+    t = Inputs(spark, base)
+    return W.crash_outcomes(S.collapse_segments(t.road_sections, t.parish_ref), t.crash_reports, t.road_sections)
+
+
+def hot_spots(spark: SparkSession, base: str) -> DataFrame:
+    """The 0.3-mile stretch with most crashes on each local road."""
+    t = Inputs(spark, base)
+    return W.hot_spots(S.collapse_segments(t.road_sections, t.parish_ref), t.crash_reports, t.road_sections)
+
+
 # ---------------------------------------------------------------- enrichment
 
 def enrich_segments(spark: SparkSession, base: str) -> DataFrame:
@@ -297,6 +310,19 @@ def audit_parishes(spark: SparkSession, base: str) -> DataFrame:
     return _audit(spark, base, Q.audit_parishes)
 
 
+def coverage_faults(spark: SparkSession, base: str) -> DataFrame:
+    """Gaps and overlaps of the local inventory, with the study crashes inside them."""
+    t = Inputs(spark, base)
+    return W.coverage_faults(_local_with_parish(t), t.crash_reports, t.road_sections)
+
+
+def inventory_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of local road added, removed or reclassified since the comparison year."""
+    t = Inputs(spark, base)
+    previous = roads.local_roads(t.road_sections, replace(CURRENT, year=CURRENT.comparison_year))
+    return W.inventory_changes(previous, _local(t))
+
+
 def short_segments(spark: SparkSession, base: str) -> DataFrame:
     """Local sections no longer than 150 ft, banded at 50 ft."""
     out = Q.short_segments(_local(Inputs(spark, base)))
@@ -386,6 +412,18 @@ def loss_grade(spark: SparkSession, base: str) -> DataFrame:
     return _scored(Inputs(spark, base)).select("HWYSectionsSK", "HighwayClassCode", "TL_LOSS", "FI_LOSS")
 
 
+def fit_spf(spark: SparkSession, base: str) -> DataFrame:
+    """Crash-model coefficients of each class, fitted to its segments' five-year crashes."""
+    return fitting.fit_models(_segment_table(Inputs(spark, base)))
+
+
+def spf_residuals(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative residuals of the crash models over traffic, with their limits."""
+    t = Inputs(spark, base)
+    scorable, _, _ = M.split_exposure(_segment_table(t))
+    return fitting.residuals(M.score(scorable, t.spf_coefficients))
+
+
 def rank_excess(spark: SparkSession, base: str) -> DataFrame:
     """Per-class ranks by excess crashes, ties sharing the mean rank."""
     ranked = R.rank_excess(_scored_once(Inputs(spark, base)))
@@ -475,6 +513,13 @@ def hpsi_list(spark: SparkSession, base: str) -> DataFrame:
     return S.hpsi_list(S.score_list(_segment_table(t), t.spf_coefficients))
 
 
+def hpsi_changes(spark: SparkSession, base: str) -> DataFrame:
+    """New, dropped and kept segments of the shortlist since the study period a year earlier."""
+    t = Inputs(spark, base)
+    segments = S.collapse_segments(t.road_sections, t.parish_ref)
+    return S.hpsi_changes(segments, t.crash_reports, t.road_sections, t.highway_class_ref, t.parish_ref, t.spf_coefficients)
+
+
 def legacy_screening(spark: SparkSession, base: str) -> DataFrame:
     """The full list of the screening under the earlier rules, in report order."""
     t = Inputs(spark, base)
@@ -482,10 +527,17 @@ def legacy_screening(spark: SparkSession, base: str) -> DataFrame:
     return P.order_for_report(scored, key=S.SEGMENT_KEY)
 
 
-def legacy_hpsi_list(spark: SparkSession, base: str) -> DataFrame:
-    """High-priority shortlist of the screening under the earlier rules, in report order."""
+LEGACY_LIST = [
+    "LRSID", "HighwayClassCode", "RouteNameFull", "BeginLogMile", "EndLogMile", "SegmentLength", "AADT", "FSM_5y", "FICr_Delta", "FI_LOSS", "HPSI_Rank",
+]
+
+
+def legacy_hpsi_list(spark: SparkSession, base: str, table: str = "legacy_hpsi_list") -> DataFrame:
+    """High-priority shortlist of the screening under the earlier rules, written as a table."""
     t = Inputs(spark, base)
-    return S.hpsi_list(S.legacy_score_list(t.road_sections, t.crash_reports, t.parish_ref, t.spf_coefficients), LEGACY)
+    scored = S.legacy_score_list(t.road_sections, t.crash_reports, t.parish_ref, t.spf_coefficients)
+    shortlist = S.hpsi_list(scored, LEGACY, key="RouteNameFull")
+    return replace_table(shortlist.select(*LEGACY_LIST), table)
 
 
 def screening_run(spark: SparkSession, base: str, prefix: str = "screening") -> DataFrame:

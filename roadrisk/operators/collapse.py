@@ -175,9 +175,10 @@ def merge_runs(numbered: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame
     AADT the unweighted mean of non-null imputed traffic, and the names,
     parish codes, parish names and districts are sorted distinct lists.
     With ``cfg.split_by_name`` the route name is part of the key, as in the
-    earlier rule.
+    earlier rule, and stays as ``RouteNameFull``.
     """
-    keys = ["LRSID", "HighwayClassCode", "RunId"] + (["RouteNameFull"] if cfg.split_by_name else [])
+    name = ["RouteNameFull"] if cfg.split_by_name else []
+    keys = ["LRSID", "HighwayClassCode", "RunId", *name]
     aadt = F.avg("ImputedAADT")
     if cfg.truncate_aadt:
         aadt = aadt.cast("bigint").cast("double")
@@ -195,7 +196,7 @@ def merge_runs(numbered: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame
         parishes.alias("Parishes"),
         sorted_distinct("DOTDDistrict").alias("DOTDDistricts"),
     )
-    return merged.withColumn("LRSIDParishCode", parish_prefix("LRSID")).select(*SEGMENT_COLUMNS)
+    return merged.withColumn("LRSIDParishCode", parish_prefix("LRSID")).select(*SEGMENT_COLUMNS, *name)
 
 
 def collapse(sections: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame:

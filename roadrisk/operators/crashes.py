@@ -11,6 +11,8 @@ row; their joins rely on AQE's skew-join splitting for a hot key.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -198,6 +200,34 @@ def count_crashes(
     return filled.select(F.col("_seg").alias(key), *SEVERITY_COLUMNS, total_crashes())
 
 
+def count_periods(
+    segments: DataFrame, crashes: DataFrame, roadway: DataFrame, periods: dict[str, tuple[int, int]],
+    cfg: ScreeningConfig = CURRENT, key: str = "HWYSectionsSK",
+) -> DataFrame:
+    """``count_crashes`` for several, possibly overlapping, study periods in one pass.
+
+    ``periods`` maps a name to its first and last day (yyyymmdd).  Returns
+    ``key``, ``Period`` and the count columns for every segment and period.
+    """
+    days = F.col("DateSK")
+    widest = replace(cfg, first_date=min(a for a, _ in periods.values()), last_date=max(b for _, b in periods.values()))
+    within = F.array_compact(F.array(*[F.when(days.between(a, b), F.lit(name)) for name, (a, b) in periods.items()]))
+    dated = period_crashes(crashes, widest).select("HWYSectionsAK", "LogMile", F.explode(within).alias("Period"), *severity_flags())
+    points = dated.groupBy("HWYSectionsAK", "LogMile", "Period").agg(*severity_sums())
+    sections = section_routes(roadway, cfg.crash_feature_types if cfg.crash_match == "both_directions" else None)
+    located = points.join(sections, points["HWYSectionsAK"] == sections["HWYSectionsSK"]).select(
+        _match_key(cfg, "LRSID").alias("_crash_key"), F.col("LogMile").alias("_mile"), "Period", *SEVERITY_COLUMNS
+    )
+    own = segments.select(
+        F.col(key).alias("_seg"), _match_key(cfg, "LRSID").alias("_seg_key"), F.col("BeginLogMile").alias("_begin"), F.col("EndLogMile").alias("_end")
+    )
+    matched = interval_join(located, own, point_key="_crash_key", interval_key="_seg_key", position="_mile", begin="_begin", end="_end")
+    counts = matched.groupBy(F.col("_seg").alias(key), "Period").agg(*severity_sums())
+    every = segments.select(key, F.explode(F.array(*map(F.lit, periods))).alias("Period"))
+    filled = every.join(counts, [key, "Period"], "left").withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in SEVERITY_COLUMNS})
+    return filled.select(key, "Period", *SEVERITY_COLUMNS, total_crashes())
+
+
 def assign_crashes(
     segments: DataFrame, crashes: DataFrame, roadway: DataFrame, cfg: ScreeningConfig = CURRENT
 ) -> DataFrame:

@@ -167,12 +167,15 @@ def rank_excess(
     return out
 
 
-def hpsi_rank(shortlist: DataFrame, class_col: str = "HighwayClassCode", key: str = "HWYSectionsSK") -> DataFrame:
-    """HPSI_Rank: position within the class by FSM_5y, then FICr_Delta, both descending."""
+def hpsi_rank(shortlist: DataFrame, class_col: str | list[str] = "HighwayClassCode", key: str = "HWYSectionsSK") -> DataFrame:
+    """HPSI_Rank: position within the class by FSM_5y, then FICr_Delta, both descending.
+
+    Several columns in ``class_col`` rank within each combination of them.
+    """
     order = [F.col("FSM_5y").desc_nulls_last(), F.col("FICr_Delta").desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in LOCATION_ORDER + [key]
     ]
-    return ordered_positions(shortlist, order, [class_col], "HPSI_Rank")
+    return ordered_positions(shortlist, order, [class_col] if isinstance(class_col, str) else class_col, "HPSI_Rank")
 
 
 def segment_ids(

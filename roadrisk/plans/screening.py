@@ -132,6 +132,30 @@ def hpsi_list(scored: DataFrame, cfg: ScreeningConfig = CURRENT, key: str = SEGM
     return P.order_for_report(shortlist, rank="HPSI_Rank", key=key)
 
 
+def hpsi_changes(
+    segments: DataFrame, crashes: DataFrame, roadway: DataFrame, classes: DataFrame, parishes: DataFrame, spf: DataFrame, cfg: ScreeningConfig = CURRENT
+) -> DataFrame:
+    """The shortlist compared with that of the study period one year earlier.
+
+    Both use the same segments and models; the crashes of both periods are
+    counted in one pass and scored as one table.
+    """
+    year = 10_000
+    periods = {"current": (cfg.first_date, cfg.last_date), "previous": (cfg.first_date - year, cfg.last_date - year)}
+    with_ids = R.segment_ids(segments, key=SEGMENT_ORDER, out=SEGMENT_KEY)
+    counts = K.count_periods(with_ids, crashes, roadway, periods, cfg, SEGMENT_KEY)
+    table = with_ids.join(counts, SEGMENT_KEY).transform(E.attach_class, classes).transform(E.attach_ownership, parishes)
+    scorable, _, _ = M.split_exposure(table)
+    keys = [SEGMENT_KEY, "LRSID", "HighwayClassCode", "BeginLogMile", "EndLogMile"]
+    scored = cut_lineage(M.score(scorable, spf, cfg).select(*keys, "Period", "FSM_5y", "FI_LOSS", "FICr_Delta"), "periods")
+    listed = R.hpsi_rank(P.hpsi_filter(scored, cfg), ["Period", "HighwayClassCode"], SEGMENT_KEY).select(SEGMENT_KEY, "Period", "HPSI_Rank")
+    rows = scored.join(listed.select(SEGMENT_KEY).distinct(), SEGMENT_KEY, "left_semi").join(listed, [SEGMENT_KEY, "Period"], "left")
+    of = lambda period, c: F.max(F.when(F.col("Period") == period, F.col(c)))
+    both = rows.groupBy(*keys).agg(*[of(p, c).alias(name + c) for c in ("HPSI_Rank", "FSM_5y", "FI_LOSS") for p, name in (("current", ""), ("previous", "Previous"))])
+    status = F.when(F.col("PreviousHPSI_Rank").isNull(), "new").when(F.col("HPSI_Rank").isNull(), "dropped").otherwise("kept")
+    return both.select(*keys[1:], status.alias("Status"), "HPSI_Rank", "PreviousHPSI_Rank", "FSM_5y", "PreviousFSM_5y", "FI_LOSS", "PreviousFI_LOSS")
+
+
 def legacy_score_list(
     roadway: DataFrame, crashes: DataFrame, parishes: DataFrame, spf: DataFrame, cfg: ScreeningConfig = LEGACY
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Each statement is a ``<query>.sql`` file beside the module that implements
 the query, written for DuckDB over the input tables registered as views
-under their own names.
+under their own names.  A statement may use another query's result by its name
+in braces: ``FROM {collapse_segments}``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
@@ -24,4 +26,4 @@ def reference_sql(name: str) -> str:
     files = _files()
     if name not in files:
         raise KeyError(f"no reference SQL for {name!r}")
-    return files[name].read_text()
+    return re.sub(r"\{(\w+)\}", lambda m: f"(\n{reference_sql(m[1])})", files[name].read_text())

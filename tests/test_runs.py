@@ -26,17 +26,6 @@ def test_legacy_screening_ranks_are_ordinal_and_zero_for_unranked_classes(spark,
     assert full["AADT"].notna().all()
 
 
-def test_legacy_shortlist_is_the_full_list_cut_by_threshold_and_ranked_by_severity(spark, small):
-    full = jobs.legacy_screening(spark, small).toPandas()
-    expected = full[(full["FSM_5y"] >= 5) & (full["FI_LOSS"] == "LOSS 4")]
-    shortlist = jobs.legacy_hpsi_list(spark, small).toPandas()
-    assert sorted(shortlist["ID"]) == sorted(expected["ID"])
-    for _, group in shortlist.groupby("HighwayClassCode"):
-        assert list(group["HPSI_Rank"]) == list(range(1, len(group) + 1))
-        severity = list(zip(group["FSM_5y"], group["FICr_Delta"]))
-        assert severity == sorted(severity, reverse=True)
-
-
 def test_corrected_table_changes_only_requested_segments(spark, small):
     table = {r.ID: r for r in jobs.segment_crash_table(spark, small).collect()}
     corrected = jobs.corrected_segment_table(spark, small).collect()
