@@ -22,9 +22,10 @@ it offsets are the same stored data, even if a task is retried.  An input
 that is costly to compute is staged the same way first (``stage_input``),
 so the range partitioner's sampling pass does not run its plan again.
 
-Average ranks of ties use the positions: a tie group's rank is the mean of
-its first and last position, found by an aggregate that combines map-side,
-so a large tie group is never gathered either.
+A tie group's average rank is the mean of its first and last position.  Both are
+found within each slice; only groups at the edge of a slice can go on in the next
+one, and these few are carried over.  So a large tie group is never gathered, nor
+joined by its value.
 """
 
 from __future__ import annotations
@@ -55,10 +56,13 @@ def ordered_positions(
     out: str = "Position",
     ranges: int | None = None,
     stage_input: bool = False,
+    slices: bool = False,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` within its group.
 
-    ``order`` should end with a unique key so positions are deterministic.
+    ``order`` should end with a unique key so positions are deterministic.  With
+    ``slices``, ``_slice`` stays, and ``_from`` and ``_to`` are the positions of
+    the group's first and last row in that slice.
     """
     group_cols = list(group_cols or [])
     spark = df.sparkSession
@@ -75,9 +79,9 @@ def ordered_positions(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    summary = summary.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     summary = summary.select(
-        *[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_slice").alias("_s_slice"), "_first", "_before"
+        *[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_slice").alias("_s_slice"), "_first", "_before", "_n"
     )
     cond = tagged["_slice"] == summary["_s_slice"]
     for c in group_cols:
@@ -87,9 +91,12 @@ def ordered_positions(
     small = summary if group_cols else F.broadcast(summary)  # one row for each slice
     joined = tagged.join(small, cond, "inner")
     position = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
-    return joined.withColumn(out, position).drop(
-        "_row", "_first", "_before", "_slice", "_s_slice", *[f"_g_{c}" for c in group_cols]
-    )
+    placed = joined.withColumn(out, position)
+    if slices:
+        placed = placed.withColumns({"_from": F.col("_before") + 1, "_to": F.col("_before") + F.col("_n")})
+    else:
+        placed = placed.drop("_slice")
+    return placed.drop("_row", "_first", "_before", "_n", "_s_slice", *[f"_g_{c}" for c in group_cols])
 
 
 def average_rank(
@@ -98,6 +105,7 @@ def average_rank(
     group_cols: list[str],
     tie_break: list[str],
     out: str,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Rank by ``value`` descending within each group; ties share the mean rank.
 
@@ -106,15 +114,19 @@ def average_rank(
     """
     known = df.filter(F.col(value).isNotNull())
     order = [F.col(value).desc()] + [F.col(c).asc_nulls_last() for c in tie_break]
-    positioned = ordered_positions(known, order, group_cols, "_pos")
-    ties = positioned.groupBy(*group_cols, value).agg(
-        ((F.min("_pos") + F.max("_pos")) / F.lit(2.0)).alias(out)
-    )
-    ties = ties.select(*[F.col(c).alias(f"_t_{c}") for c in group_cols + [value]], out)
-    cond = positioned[value] == ties[f"_t_{value}"]
+    placed = ordered_positions(known, order, group_cols, "_pos", ranges, slices=True)
+    first, last = F.min("_pos"), F.max("_pos")
+    ties = ["_slice", *group_cols, value]
+    here = Window.partitionBy(*ties)
+    # Tie groups that reach the edge of a slice: two for each slice and group at most.
+    edges = placed.groupBy(*ties, "_from", "_to").agg(first.alias("_a"), last.alias("_b")).filter("_a = _from or _b = _to")
+    spans = edges.groupBy(*[F.col(c).alias(f"_t_{c}") for c in [*group_cols, value]]).agg(F.min("_a").alias("_a"), F.max("_b").alias("_b"))
+    same = F.col(value) == F.col(f"_t_{value}")
     for c in group_cols:
-        cond = cond & positioned[c].eqNullSafe(ties[f"_t_{c}"])
-    ranked = positioned.join(ties, cond, "inner").drop("_pos", *[f"_t_{c}" for c in group_cols + [value]])
+        same = same & F.col(c).eqNullSafe(F.col(f"_t_{c}"))
+    ranked = placed.withColumns({"_first": first.over(here), "_last": last.over(here)}).join(F.broadcast(spans), same, "left")
+    rank = (F.coalesce("_a", "_first") + F.coalesce("_b", "_last")) / F.lit(2.0)
+    ranked = ranked.withColumn(out, rank).select(*df.columns, out)
     unranked = df.filter(F.col(value).isNull()).withColumn(out, F.lit(None).cast("double"))
     return ranked.unionByName(unranked)
 
@@ -128,7 +140,8 @@ def rank_excess(
     """TL_Rank and FI_Rank within the class by excess crashes, largest first.
 
     ``cfg.rank_method="average"``: ties share the mean rank, NULL excess gives a
-    NULL rank.  ``"ordinal"``: positions 1..n (NULL excess last, ties broken by
+    NULL rank.  Excess is compared to 9 decimals, so that equal excess ties
+    whatever its last bits.  ``"ordinal"``: positions 1..n (NULL excess last, ties broken by
     location and key), and 0 for every class in ``cfg.no_rank_classes``.
 
     Both measures are ranked in one pass: the rows are stacked to one row
@@ -149,7 +162,8 @@ def rank_excess(
     ).select(class_col, *tie_break, "_m._measure", "_m._delta")
     groups = [class_col, "_measure"]
     if cfg.rank_method == "average":
-        ranked = average_rank(stacked.filter(F.col("_delta").isNotNull()), "_delta", groups, tie_break, "_rank")
+        known = stacked.filter(F.col("_delta").isNotNull()).withColumn("_delta", F.round("_delta", 9))
+        ranked = average_rank(known, "_delta", groups, tie_break, "_rank")
     else:
         order = [F.col("_delta").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
         ranked = ordered_positions(stacked, order, groups, "_rank")

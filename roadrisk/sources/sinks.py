@@ -1,8 +1,8 @@
 """Table and file sinks.
 
 ``replace_table`` gives a job's result table its new content under the same
-name: the content goes to a new folder and the name is pointed at it, so a
-rerun replaces the earlier result without overwriting or deleting files.
+name: the content goes to a new folder, over which the name is a view, so a rerun
+replaces the earlier result without overwriting or deleting files.
 """
 
 from __future__ import annotations
@@ -26,33 +26,25 @@ def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None =
 
 
 def replace_table(df: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
-    """Replace the catalog table ``name`` with ``df`` (the table is the job's own
-    output, which a rerun replaces).
-
-    Each call writes a new folder ``<tables>/<name>/<run id>`` and points the
-    table name at it (an external table), so the earlier data is never
-    overwritten or deleted, a job may rebuild a table from the table itself,
-    and a new session whose catalog has forgotten the name can still replace
-    it.  ``<tables>`` is ``roadrisk.output.dir``, else the warehouse folder.
-    Returns a DataFrame reading the written table, which also cuts the
-    lineage of everything computed before.
+    """Give ``name`` in the catalog the content of ``df``, whatever its columns.
+
+    Each call writes a new folder ``<tables>/<name>/<run id>`` and then replaces
+    the view ``name``, which reads the newest folder, in one step.  Readers see
+    the old content until then, also if the write fails; earlier data is never
+    overwritten or deleted, a job may rebuild a result from itself, and a new
+    session whose catalog has forgotten the name can still replace it.
+    ``<tables>`` is ``roadrisk.output.dir``, else the warehouse folder.  Returns
+    a DataFrame reading the written files, which also cuts the lineage of
+    everything computed before.  A real table of that name is an error.
     """
     spark = df.sparkSession
     if schema is not None:
         df = conform(df, schema)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} is a table with data of its own; choose another name")
     location = output_folder(spark, f"roadrisk_tables/{name}/{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(location)
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind == "MANAGED":
-            raise ValueError(f"table {name} is a managed table; replacing it would delete its data")
-        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in df.schema]:
-            # The name always resolves: to the old data before this, to the new after.
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(name)
-            return spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
     return spark.table(name)
 
 

@@ -9,26 +9,31 @@ numbers and booleans, and sparse cells.
   them in ``mapInPandas``: many workbooks are read in parallel and no file
   passes through the driver.
 * ``write_workbooks`` cuts a list into parts of at most ``max_rows`` rows per
-  group (positions come from a distributed range sort), writes each part
-  as one workbook from ``applyInPandas`` through the Arrow file system
-  layer (local folders, HDFS or object stores), and returns a manifest.
-  A group larger than one sheet therefore becomes several files instead of
-  one oversized task.
+  group (positions come from a distributed range sort), and writes each part
+  as one workbook through the Arrow file system layer (local folders, HDFS or
+  object stores).  Rows go into the file as they arrive, so a task holds one
+  batch of them, however large the group.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
 import math
+import operator
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BooleanType,
     IntegerType,
@@ -141,18 +146,11 @@ def _cell_xml(ref: str, value: object) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def build_workbook(header: list[str], rows: list[list[object]], sheet_name: str = "Sheet1") -> bytes:
-    """A one-sheet workbook with a header row; text cells are inline strings."""
-    if len(rows) + 1 > SHEET_ROW_LIMIT:
-        raise ValueError(f"{len(rows)} rows do not fit one worksheet ({SHEET_ROW_LIMIT - 1} at most)")
-    lines = []
-    for r, values in enumerate([list(header)] + [list(v) for v in rows], start=1):
-        cells = "".join(_cell_xml(f"{_column_letters(c)}{r}", v) for c, v in enumerate(values))
-        lines.append(f'<row r="{r}">{cells}</row>')
-    sheet = (
-        f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        f'<worksheet xmlns="{_MAIN}"><sheetData>{"".join(lines)}</sheetData></worksheet>'
-    )
+def write_workbook(out: BinaryIO, header: list[str], rows: Iterable[Sequence[object]], sheet_name: str = "Sheet1") -> int:
+    """Writes a one-sheet workbook with a header row to ``out`` and returns its number of rows.
+
+    ``rows`` are read one by one; text cells are inline strings.
+    """
     parts = {
         "[Content_Types].xml": (
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -182,12 +180,26 @@ def build_workbook(header: list[str], rows: list[list[object]], sheet_name: str
             'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
             'Target="worksheets/sheet1.xml"/></Relationships>'
         ),
-        "xl/worksheets/sheet1.xml": sheet,
     }
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+    letters = [_column_letters(c) for c in range(len(header))]
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
         for name, xml in parts.items():
             z.writestr(name, xml)
+        with z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
+            sheet.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            for r, values in enumerate(itertools.chain([header], rows), start=1):
+                if r > SHEET_ROW_LIMIT:
+                    raise ValueError(f"the rows do not fit one worksheet ({SHEET_ROW_LIMIT - 1} at most)")
+                cells = "".join(_cell_xml(f"{c}{r}", v) for c, v in zip(letters, values))
+                sheet.write(f'<row r="{r}">{cells}</row>'.encode())
+            sheet.write(b"</sheetData></worksheet>")
+    return r - 1
+
+
+def build_workbook(header: list[str], rows: Iterable[Sequence[object]], sheet_name: str = "Sheet1") -> bytes:
+    """The workbook as bytes."""
+    buffer = io.BytesIO()
+    write_workbook(buffer, header, rows, sheet_name)
     return buffer.getvalue()
 
 
@@ -351,21 +363,19 @@ def write_workbooks(
     flat = df.withColumns({c: F.to_json(F.col(c)) for c in arrays}) if arrays else df
     columns = flat.columns
     positioned = ordered_positions(flat, list(order_by), [by], "_pos")
-    parts = positioned.withColumn("_part", ((F.col("_pos") - 1) / F.lit(max_rows)).cast("int"))
+    parts = positioned.select(F.col(by).cast("string").alias("_group"), ((F.col("_pos") - 1) / F.lit(max_rows)).cast("int").alias("_part"), "_pos", *columns)
     root = folder.rstrip("/")
 
-    def write_part(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos")
-        group, part = pdf[by].iloc[0], int(pdf["_part"].iloc[0])
-        path = f"{root}/{_safe_name(by)}={_safe_name(group)}/part-{part:05d}.xlsx"
-        values = pdf[columns].astype(object).where(pdf[columns].notna(), None).values.tolist()
-        payload = build_workbook(columns, values, sheet_name=_safe_name(group))
-        filesystem, target = _file_system(path)
-        filesystem.create_dir(posixpath.dirname(target), recursive=True)
-        with filesystem.open_output_stream(target) as out:
-            out.write(payload)
-        return pd.DataFrame(
-            [[None if group is None else str(group), part, path, len(pdf)]], columns=MANIFEST_SCHEMA.names
-        )
-
-    return parts.groupBy(by, "_part").applyInPandas(write_part, MANIFEST_SCHEMA)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+        for (group, part), own in itertools.groupby(rows, key=operator.itemgetter(0, 1)):
+            path = f"{root}/{_safe_name(by)}={_safe_name(group)}/part-{part:05d}.xlsx"
+            filesystem, target = _file_system(path)
+            filesystem.create_dir(posixpath.dirname(target), recursive=True)
+            with filesystem.open_output_stream(target) as out:
+                written = write_workbook(out, columns, (row[3:] for row in own), sheet_name=_safe_name(group))
+            yield pa.RecordBatch.from_pylist([{"Group": group, "Part": part, "Path": path, "Rows": written}], to_arrow_schema(MANIFEST_SCHEMA))
+
+    # A part's rows meet in one task, in order, and pass through it.
+    placed = parts.repartition("_group", "_part").sortWithinPartitions("_group", "_part", "_pos")
+    return placed.mapInArrow(write, MANIFEST_SCHEMA)

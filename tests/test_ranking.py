@@ -15,6 +15,7 @@ from .conftest import table_dir
 
 
 def brute_average_rank(values: pd.Series) -> pd.Series:
+    values = values.round(9)
     known = values.dropna()
     return values.map(
         lambda v: None if pd.isna(v) else 1 + (known > v).sum() + ((known == v).sum() - 1) / 2
@@ -81,3 +82,20 @@ def test_shortlist_ranks_by_severe_crashes_then_excess(spark):
 
     out = {r.HWYSectionsSK: r.HPSI_Rank for r in hpsi_rank(df).collect()}
     assert out == {1: 1, 2: 2, 3: 3, 4: 1}
+
+
+@pytest.mark.parametrize("ranges", [1, 12])
+def test_a_tie_group_holding_most_rows_spreads_over_tasks(spark, ranges):
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 100 == 0, F.lit(None)).otherwise(F.lit("hot")).alias("g"),
+        F.when(F.col("id") % 5 == 0, F.col("id") % 40).otherwise(F.lit(20)).cast("double").alias("v"),
+        "id",
+    )
+    ranked = average_rank(df, "v", ["g"], ["id"], "r", ranges)
+    out = ranked.toPandas()
+    assert len(out) == 6000
+    expected = out.groupby("g", dropna=False)["v"].transform(brute_average_rank)
+    assert (out["r"] == expected).all()
+    if ranges > 1:
+        tied = ranked.filter("v = 20 and g is not null").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tied) > 1 and max(r["count"] for r in tied) < 2500

@@ -55,7 +55,7 @@ def test_conform_renames_orders_and_casts(spark):
 def test_replace_table_keeps_earlier_files_and_survives_a_forgotten_name(spark):
     first = replace_table(spark.createDataFrame([(1, 1)], SCHEMA), "sink_versions")
     first_files = first.inputFiles()
-    spark.sql("DROP TABLE sink_versions")  # a new session's catalog would not know the name either
+    spark.sql("DROP VIEW sink_versions")  # a new session's catalog would not know the name either
     second = replace_table(spark.createDataFrame([(2, 2)], SCHEMA), "sink_versions")
     assert [tuple(r) for r in second.collect()] == [(2, 2)]
     assert set(first_files).isdisjoint(second.inputFiles())
@@ -68,3 +68,21 @@ def test_a_failed_write_leaves_the_old_table(spark):
     with pytest.raises(Exception, match="made to fail"):
         replace_table(broken, "sink_failure")
     assert [tuple(r) for r in spark.table("sink_failure").collect()] == [(1, 1)]
+
+
+def test_new_columns_replace_the_old_in_one_step(spark):
+    old = replace_table(spark.createDataFrame([(1, 1)], SCHEMA), "sink_columns")
+    broken = spark.range(1).selectExpr("cast(raise_error('made to fail') as string) AS other")
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(broken, "sink_columns")
+    assert [tuple(r) for r in spark.table("sink_columns").collect()] == [(1, 1)]
+    new = replace_table(old.selectExpr("'x' AS other"), "sink_columns")
+    assert new.columns == ["other"] and spark.table("sink_columns").count() == 1
+    assert old.count() == 1  # a reader that began before still has its files
+
+
+def test_a_table_with_data_of_its_own_is_not_replaced(spark):
+    spark.range(3).write.saveAsTable("sink_foreign")
+    with pytest.raises(ValueError, match="data of its own"):
+        replace_table(spark.range(1), "sink_foreign")
+    assert spark.table("sink_foreign").count() == 3

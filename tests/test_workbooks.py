@@ -67,3 +67,26 @@ def test_large_group_is_split_into_parts(spark, scratch_dir):
 def test_empty_and_blank_text_cells_stay_text():
     content = build_workbook(["Code", "Name", "Value", "Count"], [["", "  ", None, None]])
     assert sheet_records(content, SCHEMA) == [("", "  ", None, None)]
+
+
+def test_rows_are_written_as_they_arrive():
+    import io
+    import tracemalloc
+
+    from roadrisk.sources.workbooks import write_workbook
+
+    class Sink(io.RawIOBase):
+        def writable(self):
+            return True
+
+        def write(self, data):
+            return len(data)
+
+    def peak(rows):
+        tracemalloc.start()
+        assert write_workbook(Sink(), ["Name", "Value"], ((f"n{k}", k / 7) for k in range(rows))) == rows
+        found = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found
+
+    assert peak(40_000) < 1.5 * peak(4_000)
