@@ -2,8 +2,13 @@
 
 A merge can only join two bytes that stand side by side inside some token of
 the vocabulary.  Wherever a text has a pair that no token contains, every
-encoding has a boundary.  Texts are cut there, and the fragments are encoded
-once each and concatenated.
+encoding has a boundary, so that texts can be cut there, and the fragments be
+encoded once each and concatenated.
+
+Texts are cut at white space, which is such a boundary in vocabularies of words.
+Short words go to the tokenizers library whole, as looking for boundaries inside
+them takes longer than encoding them; long ones are cut at every boundary.  With
+other vocabularies the library encodes whole texts.
 """
 
 from __future__ import annotations
@@ -11,7 +16,8 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,32 +26,23 @@ from pyspark.sql import functions as F
 
 from roadrisk.llm.batches import append_columns, texts_of
 
-MEMORY = 300_000  # fragments whose ids a task remembers
+MEMORY = 200_000  # fragments whose ids a task remembers
 LONG = 32  # bytes from which a word is cut at its own forced boundaries
 
 
-class Codec:
-    """Encodes and decodes as the tokenizers library does, without adding special tokens."""
+class Encoder:
+    """Encodes as the tokenizers library does, without adding special tokens."""
 
-    def __init__(self, spec: str, encodes: bool = True):
+    def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
+        self._spec = spec
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        if encodes:
-            self._prepare(json.loads(spec))
-        else:
-            size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-            self._tokens = [self._tokenizer.id_to_token(i) for i in range(size)]
-            self._joined = self._tokenizer.decoder is None
-
-    def _prepare(self, rules: dict) -> None:
-        """What only encoding needs: the pairs inside tokens, and a model for inner fragments."""
-        from tokenizers import models
-
+        rules = json.loads(spec)
         model = rules["model"]
         self._suffix = model.get("end_of_word_suffix") or ""
         self._special = [t["content"] for t in rules["added_tokens"]]
@@ -59,13 +56,19 @@ class Codec:
             and not any(len(core) > 1 and blanks & set(core) for token in model["vocab"] for core in [token.removesuffix(self._suffix)])
             and not any(s.split() != [s] or t["lstrip"] or t["rstrip"] for s, t in zip(self._special, rules["added_tokens"]))
         )
-        if not self._by_word:
-            return
-        self._inside = {pair for token in model["vocab"] for pair in _pairs(token.removesuffix(self._suffix))}
-        self._last = self._tokenizer.model
-        # Fragments that do not end a word carry no suffix.
-        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self._inner = models.BPE(model["vocab"], merges)
+
+    @cached_property
+    def _inside(self) -> set[tuple[str, str]]:
+        """Pairs of bytes that stand side by side inside some token."""
+        return {pair for token in json.loads(self._spec)["model"]["vocab"] for pair in _pairs(token.removesuffix(self._suffix))}
+
+    @cached_property
+    def _inner(self):
+        """The model for fragments that do not end a word, and so carry no suffix."""
+        from tokenizers import models
+
+        model = json.loads(self._spec)["model"]
+        return models.BPE(model["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]])
 
     def _fragments(self, piece: str) -> list[str]:
         cuts = [i + 1 for i, pair in enumerate(_pairs(piece)) if pair not in self._inside]
@@ -79,7 +82,7 @@ class Codec:
             *inner, last = self._fragments(piece)
             for fragment in inner:
                 ids += [t.id for t in self._inner.tokenize(fragment)]
-            ids += [t.id for t in self._last.tokenize(last)]
+            ids += [t.id for t in self._tokenizer.model.tokenize(last)]
         return np.array(ids, np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -98,10 +101,17 @@ class Codec:
         known.update((w, self._word(w.decode())) for w in new if len(w) > LONG)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        if self._joined:
-            return " ".join(map(self._tokens.__getitem__, ids))
-        return self._tokenizer.decode(ids, skip_special_tokens=False)
+
+def decoder(spec: str) -> Callable[[list[int]], str]:
+    """Decodes token ids as the tokenizers library does, special tokens included."""
+    rules = json.loads(spec)
+    if rules.get("decoder") is None:  # tokens are joined by blanks, which needs no library
+        tokens = {i: t for t, i in rules["model"]["vocab"].items()} | {t["id"]: t["content"] for t in rules["added_tokens"]}
+        return lambda ids: " ".join(map(tokens.__getitem__, ids))
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(spec)
+    return lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
 
 
 def _pairs(token: str) -> zip:
@@ -113,22 +123,27 @@ def _shipped(spark: SparkSession, tokenizer: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` (array of int) under the tokenizer file; a null text is empty."""
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None, decoded: bool = False) -> DataFrame:
+    """``docs`` with ``token_ids`` (array of int) under the tokenizer file; a null text is empty.
+
+    With ``decoded``, ``decoded_text`` is what the ids decode to, from the same
+    pass: as ``decode``, but with half the Python workers.
+    """
     spec = _shipped(docs.sparkSession, tokenizer)
 
     def make():
-        codec = Codec(spec.value)
+        codec = Encoder(spec.value)
+        read = decoder(spec.value) if decoded else None
 
         def work(column: pa.Array) -> list[pa.Array]:
             rows = codec.encode(texts_of(column))
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
-            ids = pa.array(np.frombuffer(b"".join(rows), np.int32))
-            return [pa.ListArray.from_arrays(pa.array(ends), ids)]
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            return [ids, pa.array([read(array("i", r)) for r in rows], pa.string())] if decoded else [ids]
 
         return work
 
-    return append_columns(docs, text, "token_ids array<int>", make, keep)
+    return append_columns(docs, text, "token_ids array<int>" + ", decoded_text string" * decoded, make, keep)
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame:
@@ -137,11 +152,11 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFr
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(spec.value, encodes=False)
+        read = decoder(spec.value)
         for column in batches:
             # A few hundred texts at a time, so that few exist as Python objects.
             parts = [column.slice(a, 256) for a in range(0, len(column), 256)]
-            texts = [pa.array([None if x is None else codec.decode(x) for x in _lists(p)], pa.string()) for p in parts]
+            texts = [pa.array([None if x is None else read(x) for x in _lists(p)], pa.string()) for p in parts]
             yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return encoded.withColumn("decoded_text", decoded(F.col(ids)))
@@ -156,7 +171,7 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = decode(encode(docs, tokenizer, keep=["doc_id"]), tokenizer)
+    rows = encode(docs, tokenizer, keep=["doc_id"], decoded=True)
     return rows.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

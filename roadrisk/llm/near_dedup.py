@@ -184,7 +184,8 @@ def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
     near = F.col("away") + 1e-9 >= F.coalesce("outer", F.lit(2.0)) - reach
     left = rows.join(state.filter("low < high"), "bucket").filter(near).select("bucket", "node", "component")
-    more = _compare_blocks(left, sets, percent)
+    # Written first, so that no task runs two Python workers at once.
+    more = cut_lineage(_compare_blocks(left, sets, percent), "more")
     return components(linked.union(more))
 
 
