@@ -64,9 +64,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, and the text they decode to (null: no ids)."""
+    """Token ids of every document of the mix, and the text they decode to (null: no ids, empty)."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe_codec.decode(bpe_codec.encode(docs, tokenizer, keep=["doc_id", "source"]), tokenizer)
+    return bpe_codec.encode(docs, tokenizer, keep=["doc_id", "source"], decoded=True)
 
 
 STAGES = [
