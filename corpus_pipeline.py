@@ -16,6 +16,19 @@ from roadrisk.llm.staging import new_name
 from roadrisk.sources.sinks import cut_lineage
 
 
+BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """From here on, the session sends texts to Python in batches of 4 MB.
+
+    By default a batch is 10,000 rows, which for long texts can be gigabytes.  A
+    value that the session has already stays.
+    """
+    if spark.conf.get(BATCH, None) is None:
+        spark.conf.set(BATCH, str(4 << 20))
+
+
 def _without(docs: DataFrame, dropped: DataFrame, keys: list[str]) -> DataFrame:
     """``docs`` without the rows whose keys are in ``dropped``.
 
@@ -30,6 +43,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay.
     """
+    _bound_batches(spark)
     lexicon = toxicity.fit(docs, toxicity.training_labels(spark, sf_dir))
     # In one column, the others can't be replaced by the scores, and the text travels once.
     others = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("others")
@@ -50,6 +64,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words stay.
     """
+    _bound_batches(spark)
     found = near_dedup.near_duplicates(docs.select("doc_id", "text"))
     return _without(docs, found.filter("not kept").select("doc_id"), ["doc_id"]).select(*docs.columns)
 
@@ -65,6 +80,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, and the text they decode to (null: no ids, empty)."""
+    _bound_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe_codec.encode(docs, tokenizer, keep=["doc_id", "source"], decoded=True)
 
