@@ -13,22 +13,26 @@ from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\f\r"
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that for it with as on by at are this was be or an "
-    "der die das und ist von den mit zu auf für nicht ein eine des dem im "
-    "le la les et des un une du en que qui dans pour sur au par est "
-    "el los las y del se por con no su es una"
-).split()
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in is that for it with as on by at are this was be or an",
+    "de": "der die das und ist von den mit zu auf für nicht ein eine des dem im",
+    "fr": "le la les et des un une du en que qui dans pour sur au par est",
+    "es": "el los las y del se por con no su es una",
+}
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Reject a text when ``measure`` lies outside [``least``, ``most``] (None: no limit)."""
+    """Reject a text when ``measure`` lies outside [``least``, ``most``] (None: no limit).
+
+    With ``langs``, the rule only judges texts labelled with one of these languages.
+    """
 
     measure: str
     least: float | None = None
     most: float | None = None
+    langs: tuple[str, ...] = ()
 
 
 #: Per word: characters, symbols, exclamation marks, capitals and stop words; per line: repeated lines.
@@ -38,6 +42,8 @@ RULES = (
     Rule("shout_ratio", most=0.3),
     Rule("capital_ratio", most=0.5),
     Rule("stop_word_ratio", most=0.8),
+    # Prose has 7 % at least; lists of keywords and names have none.
+    Rule("stop_word_ratio", 0.02, langs=tuple(STOP_WORDS)),
     Rule("dup_line_ratio", most=0.5),
 )
 
@@ -83,7 +89,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     words = F.filter(F.split(body, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(body, "\n"), lambda x: F.trim(F.translate(x, BLANKS, " ")) != "")
-    stops = F.array(*[F.lit(w) for w in dict.fromkeys(STOP_WORDS)])
+    stops = F.array(*[F.lit(w) for w in dict.fromkeys(" ".join(STOP_WORDS.values()).split())])
     counted = docs.withColumns({"__words": words, "__lines": lines}).withColumns(
         {
             "n_words": F.size("__words").cast("long"),
@@ -110,25 +116,31 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     ).drop("__words", "__lines", "__n_lines", "__shouts", "__capitals", "__stops")
 
 
-def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
-    """One boolean expression: every rule holds."""
+def verdict(rules: tuple[Rule, ...] = RULES, lang: str | None = None) -> Column:
+    """One boolean expression: every rule holds.  ``lang`` names the column with
+    the language; where it is unknown, rules for certain languages hold."""
     passed = F.lit(True)
     for rule in rules:
+        holds = F.lit(True)
         if rule.least is not None:
-            passed = passed & (F.col(rule.measure) >= rule.least)
+            holds = holds & (F.col(rule.measure) >= rule.least)
         if rule.most is not None:
-            passed = passed & (F.col(rule.measure) <= rule.most)
+            holds = holds & (F.col(rule.measure) <= rule.most)
+        if rule.langs:
+            judged = F.coalesce(F.col(lang).isin(*rule.langs), F.lit(False)) if lang else F.lit(False)
+            holds = holds | ~judged
+        passed = passed & holds
     return passed
 
 
-def apply_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def apply_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str | None = None) -> DataFrame:
     """``docs`` with the measures, ``base_failed`` (under 50 words, or over half of
     the words in repeated 3-word windows) and ``kept`` (no rule rejects it)."""
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measure(docs, text).withColumn("base_failed", base).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    return measure(docs, text).withColumn("base_failed", base).withColumn("kept", ~F.col("base_failed") & verdict(rules, lang))
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Counts, ratios and the verdict of the quality rules for every document."""
-    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    return apply_rules(docs).drop("text")
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "lang")
+    return apply_rules(docs, lang="lang").drop("text", "lang")

@@ -26,6 +26,7 @@ LENGTH = 200  # bytes of a repeated string
 GRAM = 32  # bytes of an anchor
 WINDOW = LENGTH - GRAM + 1  # anchors a string can have
 BLOCK_ROWS = 4000  # surroundings of one anchor compared at once, at some 10 KB of memory each
+PIECE = 1 << 20  # strings of a text examined at once, at some 80 bytes of memory each
 STEP = 24  # neighbouring strings around an anchor that blocks exchange together
 _NONE = np.uint64(np.iinfo(np.uint64).max)
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -62,7 +63,7 @@ def _window_minima(values: np.ndarray) -> np.ndarray:
     return np.minimum(behind[:n], ahead[WINDOW - 1 : WINDOW - 1 + n])
 
 
-def _anchors(grams: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _anchors(grams: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
     """Positions of the first smallest gram in each wanted string of one text."""
     minima = _window_minima(grams)
     runs = np.flatnonzero(np.concatenate(([True], minima[1:] != minima[:-1])))
@@ -88,7 +89,22 @@ def _spans(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def inspect(text: bytes, names: Names) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of a text and their fingerprints; spans repeated within the text itself."""
+    """Anchors of a text and their fingerprints; spans repeated within the text itself.
+
+    A long text is examined in pieces, each with the strings that start in it.
+    What two pieces share is found later, like what two texts share.
+    """
+    size = PIECE + LENGTH - 1
+    parts = [_inspect(text[a : a + size], names) for a in range(0, max(len(text) - LENGTH + 1, 1), PIECE)]
+    if len(parts) == 1:
+        return parts[0]
+    at, low, high = (np.concatenate([p[k] + n * PIECE for n, p in enumerate(parts)]) for k in (0, 2, 3))
+    # Neighbouring pieces can have an anchor in common where they overlap.
+    at, first = np.unique(at, return_index=True)
+    return at, np.concatenate([p[1] for p in parts])[first], low, high
+
+
+def _inspect(text: bytes, names: Names) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     none = np.zeros(0, np.int64)
     if len(text) < LENGTH:
         return none, none.astype(np.uint64), none, none

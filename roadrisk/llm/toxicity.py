@@ -2,8 +2,8 @@
 
 Texts are folded first (accents, look-alike letters and digits standing for
 letters), then an Aho-Corasick automaton finds every lexicon entry in one pass.
-Entries are beginnings of words.  Matches inside exception phrases do not
-count.  The weights are learned from labelled texts, and a logistic curve over
+Entries are whole words or beginnings of words of four letters and more.
+Matches inside exception phrases do not count.  The weights are learned from labelled texts, and a logistic curve over
 the matched weight and its density in the text gives the score.
 """
 
@@ -105,10 +105,10 @@ class Matcher:
 
 def _entries(text: str) -> Iterable[str]:
     for word in set(fold(text).split()):
-        if len(word) >= SHORTEST:
+        if word != "0":  # stands for numbers
             yield f" {word} "
-            for n in range(SHORTEST, min(len(word), LONGEST) + 1):
-                yield f" {word[:n]}"
+        for n in range(SHORTEST, min(len(word), LONGEST) + 1):
+            yield f" {word[:n]}"
 
 
 def fit(

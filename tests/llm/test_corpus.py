@@ -71,9 +71,21 @@ def test_quality_counts_equal_brute_force(docs, texts, empty):
         seen = Counter(zip(w, w[1:], w[2:]))
         covered = {i + j for i, x in enumerate(zip(w, w[1:], w[2:])) if seen[x] > 1 for j in range(3)}
         assert (rows[k].n_words, rows[k].word_chars, rows[k].n_repeat_words) == (len(w), sum(map(len, w)), len(covered))
+        lines = [x for x in (t or "").split("\n") if words(x)]
+        assert (rows[k].n_symbols, rows[k].n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", t or "")), len(lines) - len(set(lines)))
+        assert rows[k].base_failed == (len(w) < 50 or 100 * len(covered) > 50 * len(w)) and not (rows[k].base_failed and rows[k].kept)
     assert quality_rules.apply_rules(empty).count() == 0
 
 
+def test_texts_without_function_words_are_rejected_where_the_list_covers_them(spark):
+    keywords = " ".join(f"item{k}" for k in range(90))
+    prose = " ".join(f"the {w}" for w in keywords.split())
+    rows = [(0, keywords, "en"), (1, prose, "en"), (2, keywords, "fi"), (3, keywords, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {k: r.kept for k, r in by_id(quality_rules.apply_rules(docs, lang="lang")).items()} == {0: False, 1: True, 2: True, 3: True}
+    assert all(r.kept for r in quality_rules.apply_rules(docs).collect())
+
+
 def test_repeats_equal_brute_force(docs, texts, empty):
     rows = by_id(repeated_text.remove_repeats(docs))
     bodies = {k: (t or "").encode() for k, t in texts.items()}
@@ -88,6 +100,27 @@ def test_repeats_equal_brute_force(docs, texts, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_long_texts_are_examined_in_pieces(spark, monkeypatch):
+    passage = sentence(random.Random(7), 60).encode()
+    size = 3 * repeated_text.PIECE
+    long = {0: b"x" * size, 1: passage + b"y" * size + passage, 2: b"", 3: None}
+    rows = by_id(repeated_text.remove_repeats(spark.createDataFrame([(k, t and t.decode()) for k, t in long.items()], "doc_id long, text string")))
+    assert (rows[0].n_removed, rows[0].n_spans) == (size, 1)
+    assert (rows[1].n_removed, rows[1].n_spans) == (len(passage) * 2 + size, 1)
+    # Anchors and spans of pieces lead to the same strings as those of a whole text.
+    monkeypatch.setattr(repeated_text, "PIECE", 150)
+    names = repeated_text.Names()
+    rng = random.Random(9)
+    body = (sentence(rng, 90) + "z" * 700 + sentence(rng, 90)).encode()
+    at, grams, low, high = repeated_text.inspect(body, names)
+    assert len(set(at.tolist())) == len(at)
+    assert (grams == names.of(names.sums(np.frombuffer(body, np.uint8)), repeated_text.GRAM)[at]).all()
+    starts = np.arange(len(body) - 199)
+    covered = ((at >= starts[:, None]) & (at <= starts[:, None] + 168)).any(axis=1)
+    inside = ((low <= starts[:, None]) & (high >= starts[:, None] + 200)).any(axis=1)
+    assert (covered | inside).all()
+
+
 def test_a_passage_in_many_texts_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "BLOCK_ROWS", 4)
     rng = random.Random(8)
@@ -199,6 +232,16 @@ def test_toxic_words_are_learned_and_folded(spark, docs, empty):
     assert toxicity.score(empty, lexicon).count() == 0
 
 
+def test_a_short_insult_is_learned(spark):
+    rng = random.Random(12)
+    rows = [(k, f"{sentence(rng, 20)} {'zub' if k % 4 == 0 else ''} {sentence(rng, 20)} 7", int(k % 4 == 0)) for k in range(400)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.fit(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    assert lexicon.weights[" zub "] > 3
+    tests = spark.createDataFrame([(0, "ta Z\u00fcb! mori"), (1, "ta zubel 7")], "doc_id long, text string")
+    assert {k: r.predicted for k, r in by_id(toxicity.score(tests, lexicon)).items()} == {0: 1, 1: 0}
+
+
 def test_language_model_counts_and_prefers_known_text(spark, docs, texts, empty):
     rows = by_id(pitman_yor.score_texts(docs.selectExpr("*", "doc_id % 5 <> 1 AS training"), "training"))
     counts = Counter(w for k, t in texts.items() if k % 5 != 1 for w in [*(t or "").encode().lower().split(), None])
