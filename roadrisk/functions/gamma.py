@@ -41,6 +41,8 @@ def regularized_lower_gamma(a: float, x: float) -> float:
             total += term
             if abs(term) < abs(total) * _EPS:
                 break
+        else:
+            raise ArithmeticError(f"P({a}, {x}) did not converge in {_MAX_TERMS} terms")
         return min(1.0, total * math.exp(log_prefix))
     # Modified Lentz continued fraction for Q(a, x).
     b = x + 1.0 - a
@@ -61,6 +63,8 @@ def regularized_lower_gamma(a: float, x: float) -> float:
         h *= delta
         if abs(delta - 1.0) < _EPS:
             break
+    else:
+        raise ArithmeticError(f"P({a}, {x}) did not converge in {_MAX_TERMS} terms")
     return max(0.0, 1.0 - math.exp(log_prefix) * h)
 
 

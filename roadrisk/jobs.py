@@ -88,6 +88,15 @@ def restrict_routes(spark: SparkSession, base: str) -> DataFrame:
     return roads.restrict_routes(t.raw("road_sections"), t.route_watchlist).select(*ROAD_COLUMNS)
 
 
+def busiest_road(spark: SparkSession, base: str, route: str | None = None) -> DataFrame:
+    """One local road in driving order, to look up its sections: ``route``, or the
+    road that carries most traffic."""
+    local = _local(Inputs(spark, base))
+    route = route or roads.busiest_route(local)
+    found = roads.lookup_segments(local, route=route) if route else local.limit(0)
+    return roads.order_by_location(found.select(*ROAD_COLUMNS))
+
+
 def parse_route_id(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct 18-character route ID split into its seven fields."""
     return roads.parse_route_id(Inputs(spark, base).road_sections)

@@ -28,7 +28,7 @@ from roadrisk.config import CURRENT, ScreeningConfig
 from roadrisk.functions.loggamma import log_gamma
 from roadrisk.functions.scoring import MEASURES
 from roadrisk.operators.model import severity_totals
-from roadrisk.sources.sinks import cut_lineage
+from roadrisk.sources.sinks import cut_lineage, stage
 
 COEFFICIENTS = ["B1", "B2", "B3", "B4", "OD"]
 MOST_OD = 1000.0
@@ -161,7 +161,12 @@ def fit_models(segments: DataFrame, cfg: ScreeningConfig = CURRENT) -> DataFrame
     change of one coefficient by a percent raises LogLik by more than
     ``tolerance``, and no model without an effect of traffic is better.
     """
-    rows = cut_lineage(observations(segments), "observations")
+    # Some fifty passes follow, so the few columns they need stay in memory until the end.
+    with stage(cut_lineage(observations(segments), "observations")) as rows:
+        return _fit(rows, cfg)
+
+
+def _fit(rows: DataFrame, cfg: ScreeningConfig) -> DataFrame:
     totals = rows.groupBy("HighwayClassCode", "Measure").agg(
         F.count("*").alias("segments"), F.sum("n").alias("crashes"), F.sum("length").alias("length"), F.avg("traffic").alias("traffic")
     )

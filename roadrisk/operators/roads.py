@@ -55,6 +55,18 @@ def lookup_segments(df: DataFrame, hwy_class: str | None = None, route: str | No
     return df
 
 
+def busiest_route(sections: DataFrame) -> str | None:
+    """The route that carries most traffic: vehicles a day times thousandths of a mile.
+
+    Both are whole numbers, so the sum doesn't depend on its order.  Routes with
+    equal traffic go by their ID; without known traffic there is none.
+    """
+    carried = F.col("AADT").cast("bigint") * F.round(F.col("SegmentLength") * 1000).cast("bigint")
+    routes = sections.groupBy("LRSID").agg(F.sum(carried).alias("carried")).filter("carried IS NOT NULL")
+    top = routes.agg(F.min_by("LRSID", F.struct(-F.col("carried"), "LRSID"))).first()
+    return top[0]
+
+
 def parse_route_id(df: DataFrame, column: str = "LRSID") -> DataFrame:
     """One row per distinct 18-character route ID, split into its seven fields."""
     ids = df.select(column).filter(is_route_id(column)).distinct()

@@ -22,6 +22,11 @@ def test_gamma_quantile_closed_forms(p):
     assert 1 - (1 + x) * math.exp(-x) == pytest.approx(p, abs=1e-12)
 
 
+def test_gamma_series_that_does_not_converge_is_an_error():
+    with pytest.raises(ArithmeticError):
+        regularized_lower_gamma(1e12, 1e12)
+
+
 @pytest.mark.parametrize("shape", [0.01, 0.136, 0.5, 2.772, 40.0, 900.0])
 def test_gamma_quantile_against_the_jvm_incomplete_gamma(spark, shape):
     low, high = unit_gamma_quantile(shape, 0.2), unit_gamma_quantile(shape, 0.8)
