@@ -8,43 +8,37 @@ are customers of the context without its oldest byte.  Gibbs sampling seats the
 customers, and predictive probabilities averaged over the samples score the
 words, also those never seen.
 
-Words and pairs of words are counted once for the whole corpus; documents then
-add up their tokens' scores.
+Words are counted once for the whole corpus.  Pairs of words are seated where all
+pairs of the first word meet, and scored there for the documents they come from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm.batches import append_columns, slices
+from roadrisk.llm.batches import slices
 from roadrisk.llm.language_id import held_out
-from roadrisk.llm.words import Words, mix
+from roadrisk.llm.word_pairs import BURN_IN, END, OFTEN, PAIR_DISCOUNT, PART, SAMPLES, STRENGTH, SWEEPS, count_often, deal, find, score_parts, seat, seat_parts
+from roadrisk.llm.words import Words
 from roadrisk.sources.sinks import cut_lineage
 
 ORDER = 6  # bytes of the longest context
 # A context has a restaurant of its own if it holds this share of all bytes, so
 # there are at most so many of each length.
 CONTEXTS = 50_000
-# Words and pairs that make up this share of all tokens travel to the documents,
-# so there are at most so many of each.  The others, none of which is frequent,
+# Words that make up this share of all tokens are numbered and travel to the
+# documents, so there are at most so many.  The others, none of which is frequent,
 # are joined.
 COMMON = 4_000_000
-DISCOUNT, STRENGTH = 0.5, 1.0  # of the spelling restaurants
-PAIR_DISCOUNT = 0.8
-END = np.iinfo(np.int64).min  # stands for the end token among fingerprints, and sorts first
-CHAINS, SWEEPS, BURN_IN = 3, 6, 2
-HELD = 1 << 20  # pairs that a task adds up before it passes them on
-SEATED = 1 << 18  # pairs seated at once; contexts with more are dealt over several tasks
-SAMPLES = [f"t{k}" for k in range(SWEEPS - BURN_IN)]
+DISCOUNT = 0.5  # of the spelling restaurants
+CHAINS = 3
 
 
 def count_words(docs: DataFrame, text: str, training: str) -> DataFrame:
-    """``h`` (fingerprint), ``word`` and ``n``, its count in training rows (0: only in others)."""
+    """``h`` (fingerprint), ``word``, ``n`` (its count in training rows) and ``m`` (in all rows)."""
 
     def count(batches):
         words = Words()
@@ -53,132 +47,15 @@ def count_words(docs: DataFrame, text: str, training: str) -> DataFrame:
             if not len(found):
                 continue
             learned = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(first))
-            h, at, place = np.unique(found, return_index=True, return_inverse=True)
+            h, at, place, m = np.unique(found, return_index=True, return_inverse=True, return_counts=True)
             n = np.bincount(place, weights=learned, minlength=len(h)).astype(np.int64)
             data = data.tobytes().lower()
             spelled = [data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(spelled, pa.binary()), pa.array(n)], names=["h", "word", "n"])
-
-    rows = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")), F.col(training).cast("int"))
-    return rows.mapInArrow(count, "h long, word binary, n long").groupBy("h", "word").agg(F.sum("n").alias("n"))
-
-
-def _tokens(found: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of texts with their ends, the tokens before them (END for the first) and fingerprints of both."""
-    tokens = np.insert(found.view(np.int64), first[1:], END)
-    before = np.concatenate(([END], tokens[:-1]))
-    return tokens, before, _codes(before, tokens)
-
-
-def _codes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(mix(before.view(np.uint64)) + tokens.view(np.uint64)).view(np.int64)
-
-
-def _add_up(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Adds up the counts of equal codes; passes them on once more than HELD differ."""
-    held, size = [], 0
-    for part in parts:
-        held.append(_sum_codes([part]))
-        size += len(held[-1][0])
-        if size > 2 * HELD:
-            held = [_sum_codes(held)]
-            size = len(held[0][0])
-            if size > HELD:
-                yield held.pop()
-                size = 0
-    if held:
-        yield _sum_codes(held)
-
-
-def _sum_codes(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    codes, before, tokens, n = map(np.concatenate, zip(*parts))
-    order = np.argsort(codes)
-    codes = codes[order]
-    first = np.flatnonzero(np.diff(codes, prepend=codes[:1] - 1))
-    return codes[first], before[order[first]], tokens[order[first]], np.add.reduceat(n[order], first)
-
-
-def count_pairs(docs: DataFrame, text: str) -> DataFrame:
-    """``before`` and ``h`` (fingerprints of two neighbours) and ``n``, the count of the pair."""
-
-    def pairs_of(batches):
-        words = Words()
-        for batch in (part for whole in batches for part in slices(whole, 0)):
-            found, first, *_ = words(batch.column(0))
-            tokens, before, codes = _tokens(found, first)
-            yield codes, before, tokens, np.ones(len(codes), np.int64)
-
-    def count(batches):
-        for _, *columns in _add_up(pairs_of(batches)):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "h", "n"])
-
-    rows = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")))
-    return rows.mapInArrow(count, "before long, h long, n long").groupBy("before", "h").agg(F.sum("n").alias("n"))
-
+            yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(spelled, pa.binary()), pa.array(n), pa.array(m)], names=["h", "word", "n", "m"])
 
-def seat_pairs(context: np.ndarray, n: np.ndarray, base: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Samples x pairs: the tables of each pair in the restaurant of its context.
-
-    ``base`` is the share of the pair's second word among all tokens, ``pairs``
-    the number of pairs of each context.  If only some of them are here, they
-    are a random part, and its tables stand for those of the whole context.
-    """
-    rng = np.random.default_rng(len(n))
-    scale = pairs / np.bincount(context)
-    tables, samples = np.ones(len(n)), []
-    for _ in range(SWEEPS):
-        opened = np.bincount(context, weights=tables) * scale
-        tables = _seat(n, (STRENGTH + PAIR_DISCOUNT * opened[context]) * base, rng, PAIR_DISCOUNT)
-        samples.append(tables)
-    return np.array(samples[BURN_IN:])
-
-
-def seat_contexts(pairs: DataFrame, words: DataFrame, tokens: int) -> DataFrame:
-    """``pairs`` with their fingerprint ``code``, sampled tables and ``opened``, the mean tables of their context."""
-    large = pairs.groupBy("before").agg(F.count("*").alias("pairs")).filter(F.col("pairs") > SEATED)
-    large = F.broadcast(cut_lineage(large, "large"))  # one row for each SEATED pairs at most
-    # The only customer of a pair opens its table whatever the base.
-    several = pairs.filter("n > 1").join(words.select("h", (F.col("n") / max(tokens, 1)).alias("base")), "h")
-    rows = several.select("before", "h", "n", "base").union(pairs.filter("n = 1").select("before", "h", "n", F.lit(0.0)))
-    blocks = F.ceil(F.col("pairs") / SEATED)
-    rows = rows.join(large, "before", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("h"), blocks), F.lit(0)).cast("int"))
-
-    def seated(rows: pa.Table) -> pa.RecordBatch:
-        before, h, n, base, block = (rows[c].to_numpy() for c in ("before", "h", "n", "base", "block"))
-        fresh = np.concatenate(([True], (before[1:] != before[:-1]) | (block[1:] != block[:-1])))
-        context = np.cumsum(fresh) - 1
-        whole = rows["pairs"].fill_null(0).to_numpy()[fresh]
-        tables = seat_pairs(context, n, base, np.where(whole > 0, whole, np.bincount(context)))
-        opened = np.bincount(context, weights=tables.mean(axis=0))[context]
-        arrays = [before, h, _codes(before, h), n, opened, *tables.astype(np.int64)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["before", "h", "code", "n", "opened", *SAMPLES])
-
-    def seat(batches):
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.num_rows
-            if size < SEATED:
-                continue
-            # Rows come sorted; the last context may go on in the next batch.
-            rows = pa.Table.from_batches(held)
-            before, block = rows["before"].to_numpy(), rows["block"].to_numpy()
-            end = size - int(np.count_nonzero((before == before[-1]) & (block == block[-1])))
-            if end:
-                yield seated(rows.slice(0, end))
-                held, size = rows.slice(end).to_batches(), size - end
-        if size:
-            yield seated(pa.Table.from_batches(held))
-
-    rows = rows.repartition("before", "block").sortWithinPartitions("before", "block", "h")
-    found = rows.mapInArrow(seat, "before long, h long, code long, n long, opened double, " + ", ".join(f"{t} long" for t in SAMPLES))
-    found = cut_lineage(found, "seated")
-    sums = found.join(large, "before", "left_semi").groupBy("before").agg(F.sum(_mean_tables()).alias("all"))
-    return found.join(F.broadcast(sums), "before", "left").withColumn("opened", F.coalesce("all", "opened")).drop("all")
-
-
-def _mean_tables():
-    return sum(F.col(t) for t in SAMPLES) / len(SAMPLES)
+    rows = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")), F.coalesce(F.col(training).cast("int"), F.lit(0)))
+    counts = rows.mapInArrow(count, "h long, word binary, n long, m long")
+    return counts.groupBy("h", "word").agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
 
 
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -223,24 +100,6 @@ def count_contexts(vocabulary: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]
 Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
-    """Tables of each dish after its customers have sat down one by one.
-
-    The next customer opens a table with odds pull : (seated - discount * tables),
-    so the wait for the next new table has a power-law tail that is drawn directly.
-    """
-    tables = (customers > 0).astype(np.float64)
-    seated = tables.copy()
-    busy = np.flatnonzero(customers > 1)
-    while len(busy):
-        taken = discount * tables[busy]
-        wait = -np.log(rng.random(len(busy))) / np.maximum(pull[busy], 1e-9)
-        seated[busy] = np.floor(taken + (seated[busy] - taken) * np.exp(np.minimum(wait, 40))) + 1
-        busy = busy[seated[busy] <= customers[busy]]
-        tables[busy] += 1
-    return tables
-
-
 def sample(levels: list[tuple[np.ndarray, np.ndarray]], seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """One Gibbs chain: average probability of each dish and weight of each context's parent."""
     rng = np.random.default_rng(seed)
@@ -268,7 +127,7 @@ def sample(levels: list[tuple[np.ndarray, np.ndarray]], seed: int) -> list[tuple
                 customers[length] = customers[length] + np.bincount(parent[length + 1], weights=tables[length + 1], minlength=len(own[length]))
             base = chance[length - 1][parent[length]] if length else 1 / 257
             open_tables = np.bincount(place[length], weights=tables[length])[place[length]]
-            tables[length] = _seat(customers[length], (STRENGTH + DISCOUNT * open_tables) * base, rng)
+            tables[length] = seat(customers[length], (STRENGTH + DISCOUNT * open_tables) * base, rng, DISCOUNT)
         for length in range(len(levels)):
             base = chance[length - 1][parent[length]] if length else 1 / 257
             total = STRENGTH + np.bincount(place[length], weights=customers[length])
@@ -301,21 +160,14 @@ def fit(spark: SparkSession, levels: list[tuple[np.ndarray, np.ndarray]]) -> lis
     return model
 
 
-def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(known):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return at, known[at] == wanted
-
-
 def log_chances(model: list[Level], grams: np.ndarray) -> np.ndarray:
     """log10 of the probability of each byte after its context."""
     codes, place = np.unique(grams, return_inverse=True)
     chance = np.full(len(codes), 1 / 257)
     for length, (known_grams, contexts, dishes, back_off) in enumerate(model):
         own = codes & np.uint64((1 << (8 * length + 8)) - 1)
-        context, known = _find(contexts, own >> np.uint64(8))
-        dish, seen = _find(known_grams, own)
+        context, known = find(contexts, own >> np.uint64(8))
+        dish, seen = find(known_grams, own)
         chance[known] *= back_off[context[known]]
         chance[seen] = dishes[dish[seen]]
     return np.log10(chance)[place]
@@ -332,25 +184,48 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     vocabulary = cut_lineage(count_words(docs, text, training), "vocabulary")
-    ends = docs.filter(F.col(training)).count()
+    texts, ends = docs.agg(F.count("*"), F.count(F.when(F.col(training), 1))).first()
     times = [F.count(F.when(F.col("n") == k, 1)) for k in (0, 1, 2)]
-    n, types, unseen, once, twice = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), *times).first()
+    n, m, types, unseen, once, twice = vocabulary.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in "nm"], F.count("*"), *times).first()
     tokens, types = n + ends, types - unseen + (ends > 0)
     total = tokens + 0.5 * (types + 1)
     discount = min(0.9, (once + 1) / (once + 2 * twice + 2))
 
-    frequent = F.col("n") >= max(1.0, tokens / COMMON)
-    end = spark.range(1).select(F.lit(int(END)).alias("h"), F.lit(ends).alias("n"))
-    pairs = cut_lineage(count_pairs(docs.filter(F.col(training)), text), "pairs")
-    pairs = seat_contexts(pairs, vocabulary.select("h", "n").union(end), tokens)
+    # The end token has number 0; words follow from the most frequent one down.
+    frequent = F.col("m") >= max(1.0, (m + texts) / COMMON)
+    common = vocabulary.filter(frequent).select("h", "n", "m").toArrow().sort_by([("m", "descending"), ("h", "ascending")])  # at most COMMON rows
+    hashes, learned, found = (np.append(x, common[c].to_numpy()) for c, x in (("h", END), ("n", ends), ("m", texts)))
+    order = np.argsort(hashes)
+    numbers = spark.sparkContext.broadcast((hashes[order], order))
+    spread = np.maximum(1, -(-found[: 1 + np.count_nonzero(found[1:] > OFTEN)] // OFTEN))
+    often, often_n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if found.max() > OFTEN:
+        often, often_n = count_often(docs, text, training, numbers, len(spread))
+
+    dealt = cut_lineage(deal(docs, key, text, training, numbers, spread, often, int((m + texts) // PART) + 1), "dealt")
+    counts = spark.sparkContext.broadcast((hashes, learned))
+    seated = cut_lineage(seat_parts(dealt, counts, spread, often, tokens), "seated")
+    opened = np.zeros(len(spread), np.int64)
+    for r in seated.filter("opened is not null").groupBy("h").agg(F.sum("opened").alias("opened")).toLocalIterator():
+        opened[r.h] = r.opened
+    # Frequent pairs are few, and seated here.
+    first, second = often // len(spread), often % len(spread)
+    rng = np.random.default_rng(len(often))
+    often_tables = [np.minimum(often_n, 1)]
+    for _ in range(SWEEPS):
+        pull = STRENGTH + PAIR_DISCOUNT * (opened / len(SAMPLES) + np.bincount(first, weights=often_tables[-1], minlength=len(spread)))
+        often_tables.append(seat(often_n, pull[first] * learned[second] / max(tokens, 1), rng, PAIR_DISCOUNT))
+    often_tables = np.array(often_tables[1 + BURN_IN :]).astype(np.int64)
+    np.add.at(opened, first, often_tables.sum(axis=0))
+
     # Each table is a customer of the restaurant for all words.
-    customers = cut_lineage(pairs.groupBy("h").agg(*[F.sum(t).alias(t) for t in SAMPLES]), "customers")
+    customers = seated.filter(F.col(SAMPLES[0]).isNotNull()).select("h", *SAMPLES)
+    if len(often):
+        rows = pa.table([hashes[second], *often_tables], names=["h", *SAMPLES])
+        customers = customers.union(spark.createDataFrame(rows))
+    customers = cut_lineage(customers.groupBy("h").agg(*[F.sum(t).alias(t) for t in SAMPLES]), "customers")
     guests = [x or 0 for x in customers.agg(*[F.sum(t) for t in SAMPLES]).first()]
     last = customers.filter(F.col("h") == int(END)).select(*SAMPLES).first() or [0] * len(SAMPLES)
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("all"), F.first("opened").alias("opened"))
-    left = F.log10((STRENGTH + PAIR_DISCOUNT * F.col("opened")) / (STRENGTH + F.col("all")))
-    contexts = cut_lineage(contexts.select(F.col("before").alias("h"), left.alias("left")), "contexts")
-    last_left = (contexts.filter(F.col("h") == int(END)).first() or [0, 0.0])[1]
     model = spark.sparkContext.broadcast(fit(spark, count_contexts(vocabulary)))
     seats = [f"s{k}" for k in range(len(SAMPLES))]
 
@@ -362,74 +237,48 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
                 grams, first = _grams(batch.column(1))
                 spelling = np.add.reduceat(log_chances(levels, grams), first[:-1])
                 pull = (STRENGTH + discount * types) * 10**spelling
-                tables = [pa.array(_seat(c.to_numpy(), pull, rng, discount)) for c in batch.columns[4:]]
+                tables = [pa.array(seat(c.to_numpy(), pull, rng, discount)) for c in batch.columns[4:]]
                 arrays = [batch.column(0), batch.column(2), batch.column(3), pa.array(spelling), *batch.columns[4:], *tables]
-                yield pa.RecordBatch.from_arrays(arrays, names=["h", "n", "left", "p", *SAMPLES, *seats])
+                yield pa.RecordBatch.from_arrays(arrays, names=["h", "n", "m", "p", *SAMPLES, *seats])
 
-    words = vocabulary.join(customers, "h", "left").join(contexts, "h", "left")
-    words = words.select("h", "word", "n", F.coalesce("left", F.lit(0.0)).alias("left"), *[F.coalesce(t, F.lit(0)).alias(t) for t in SAMPLES])
-    schema = "h long, n long, left double, p double, " + ", ".join([*(f"{t} long" for t in SAMPLES), *(f"{s} double" for s in seats)])
+    words = vocabulary.join(customers, "h", "left")
+    words = words.select("h", "word", "n", "m", *[F.coalesce(t, F.lit(0)).alias(t) for t in SAMPLES])
+    schema = "h long, n long, m long, p double, " + ", ".join([*(f"{t} long" for t in SAMPLES), *(f"{s} double" for s in seats)])
     words = cut_lineage(words.mapInArrow(spell, schema), "spelling")
     tables = [(x or 0) + (ends > 0) for x in words.agg(*[F.sum(s) for s in seats]).first()]
-    chances = [
-        (F.col(c) - discount * F.col(t) + (STRENGTH + discount * all_tables) * F.pow(F.lit(10.0), "p")) / (STRENGTH + all_guests)
-        for c, t, all_tables, all_guests in zip(SAMPLES, seats, tables, guests)
-    ]
-    words = words.select("h", "n", F.log10((F.col("n") + 0.5) / F.lit(total)).alias("base"), F.log10(sum(chances) / len(chances)).alias("own"), "left")
+    mean = lambda parts: sum(parts) / len(SAMPLES)
+    kept = mean([(F.col(c) - discount * F.col(t)) / (STRENGTH + g) for c, t, g in zip(SAMPLES, seats, guests)])
+    rest = float(mean([(STRENGTH + discount * t) / (STRENGTH + g) for t, g in zip(tables, guests)]))
+    base = F.log10((F.col("n") + 0.5) / F.lit(total)).alias("base")
+    words = words.select("h", "n", "m", base, _log_chance(kept, F.lit(rest), F.col("p")).alias("own"))
     last_own = float(np.log10(np.mean([max(c - discount, 0.5) / (STRENGTH + g) for c, g in zip(last, guests)])))
-    # What a pair adds to the score of its second word.
-    kept = (F.col("n") - PAIR_DISCOUNT * _mean_tables()) / (STRENGTH + PAIR_DISCOUNT * F.col("opened"))
-    owns = words.filter("n > 0").select("h", "own").union(end.select("h", F.lit(last_own)))
-    gains = pairs.join(owns, "h").select("code", "n", F.log10(1 + kept / F.pow(F.lit(10.0), "own")).alias("gain"))
-    gains = cut_lineage(gains, "gains")
-    # A word is once the token itself and once the context of the next.
-    words = words.select("h", "n", "base", (F.col("own") + F.col("left")).alias("score"))
-    common = words.filter(frequent).toArrow().sort_by("h")  # at most COMMON rows
-    known = np.append(END, common["h"].to_numpy())
-    bases = np.append(np.log10((ends + 0.5) / total), common["base"].to_numpy())
-    scores = np.append(last_own + last_left, common["score"].to_numpy())
-    close = gains.filter(frequent).select("code", "gain").toArrow().sort_by("code")  # the same
-    table = spark.sparkContext.broadcast((known, bases, scores, close["code"].to_numpy(), close["gain"].to_numpy()))
-    rare = words.filter(~frequent).select("h", "base", "score", (F.col("n") > 0).alias("seen"))
-    rare = rare.union(gains.filter(~frequent).select("code", F.lit(0.0), "gain", F.lit(False)))
-
-    def make():
-        split = Words()
-        known, bases, scores, close, gains = table.value
-
-        def work(column: pa.Array) -> list[pa.Array]:
-            found, first, *_ = split(column)
-            tokens, _, codes = _tokens(found, first)
-            size = np.diff(first) + 1
-            row = np.repeat(np.arange(len(column)), size)
-            at, here = _find(known, tokens)
-            pair, paired = _find(close, codes)
-            score = np.where(here, scores[at], 0)
-            score[paired] += gains[pair[paired]]
-            sums = [np.bincount(row, weights=x, minlength=len(column)) for x in (np.where(here, bases[at], 0), score)]
-            seen = np.bincount(row[here], minlength=len(column))
-            away = np.stack((~here, ~paired), axis=1)
-            rest = np.concatenate(([0], np.cumsum(np.bincount(row, weights=away.sum(axis=1), minlength=len(column))))).astype(np.int32)
-            others = pa.ListArray.from_arrays(pa.array(rest), pa.array(np.stack((tokens, codes), axis=1)[away]))
-            return [pa.array(size.astype(np.int64)), pa.array(seen), *(pa.array(s, pa.float64()) for s in sums), others]
-
-        return work
-
-    rows = append_columns(docs, text, "__tokens long, __known long, __base double, __score double, __others array<long>", make, [key])
-    rows = cut_lineage(rows.withColumn("__row", F.monotonically_increasing_id()), "rows")
-    others = rows.select("__row", F.explode("__others").alias("h")).join(rare, "h")
-    others = others.groupBy("__row").agg(F.sum("base").alias("b"), F.sum("score").alias("s"), F.count(F.when(F.col("seen"), 1)).alias("k"))
-    plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return rows.drop("__others").join(others, "__row", "left").select(
-        key,
-        F.col("__tokens").alias("n_tokens"),
-        (plus("__known", "k") - int(ends == 0)).alias("n_known"),
+
+    owns, bases = np.full(len(hashes), last_own), np.log10((learned + 0.5) / total)
+    known = words.filter(frequent).select("h", "own").toArrow()  # at most COMMON rows
+    owns[order[find(hashes[order], known["h"].to_numpy())[0]]] = known["own"].to_numpy()
+    shipped = (owns, bases, (learned > 0).astype(np.float64), learned[: len(spread)], opened, often, often_n, often_tables.sum(axis=0))
+    scored = cut_lineage(score_parts(seated, spark.sparkContext.broadcast(shipped)), "scored")
+    # Words without a number are rare; each brings its own part of the probability.
+    rare = words.filter(~frequent).select("h", (F.col("n") > 0).cast("long").alias("known"), "base", "own")
+    others = scored.filter("h is not null").select("row", "h", "kept", "rest").join(rare, "h")
+    others = others.select("row", "known", "base", _log_chance(F.col("kept"), F.col("rest"), F.col("own")).alias("score"))
+    sums = scored.filter("h is null").select("row", "known", "base", "score").union(others).groupBy("row")
+    sums = sums.agg(*[F.sum(c).alias(c) for c in ("known", "base", "score")])
+    return dealt.filter("part is null").select("key", "row", "size").join(sums, "row").select(
+        F.col("key").alias(key),
+        F.col("size").alias("n_tokens"),
+        F.col("known").alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        plus("__base", "b").alias("base_score"),
-        plus("__score", "s").alias("score"),
+        F.col("base").alias("base_score"),
+        "score",
     )
 
 
+def _log_chance(kept: Column, rest: Column, own: Column) -> Column:
+    """log10(kept + rest * 10 ** own), also where the power is too small for a double."""
+    return F.when(kept > 0, F.log10(kept + rest * F.pow(F.lit(10.0), own))).otherwise(F.log10(rest) + own)
+
+
 def document_scores(spark: SparkSession, base: str) -> DataFrame:
     """log10 probability of every document; a fifth of them is held out from learning."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from roadrisk.llm import bpe_codec, exact_dedup, language_id, mixing, near_dedup, pitman_yor, quality_rules, repeated_text, token_counts, toxicity
+from roadrisk.llm import bpe_codec, exact_dedup, language_id, mixing, near_dedup, pitman_yor, quality_rules, repeated_text, token_counts, toxicity, word_pairs
 from roadrisk.llm.staging import new_name
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -254,7 +254,7 @@ def test_language_model_counts_and_prefers_known_text(spark, docs, texts, empty)
     assert pitman_yor.score_texts(empty.selectExpr("*", "true AS training"), "training").count() == 0
 
 
-@pytest.mark.parametrize("common", [pitman_yor.COMMON, 1])  # with 1, no word or pair counts as frequent
+@pytest.mark.parametrize("common", [pitman_yor.COMMON, 1])  # with 1, no word counts as frequent
 def test_language_model_uses_the_word_before(spark, monkeypatch, common):
     monkeypatch.setattr(pitman_yor, "COMMON", common)
     rng = random.Random(6)
@@ -272,14 +272,32 @@ def test_language_model_uses_the_word_before(spark, monkeypatch, common):
     assert all(scores[k].score > scores[k].base_score for k in range(0, 80, 4))
 
 
-def test_word_probabilities_after_each_context_add_up(spark):
-    counts = {0: 3, 1: 5, 2: 4}
-    pairs = spark.createDataFrame([(0, 1, 3), (1, 2, 4), (1, 0, 1), (2, 0, 2), (2, 1, 2)], "before long, h long, n long")
-    rows = pitman_yor.seat_contexts(pairs, spark.createDataFrame(list(counts.items()), "h long, n long"), 12).collect()
-    for context, n in counts.items():
-        own = [r for r in rows if r.before == context]
-        tables = [np.mean([r[t] for t in pitman_yor.SAMPLES]) for r in own]
-        kept = sum(r.n - pitman_yor.PAIR_DISCOUNT * t for r, t in zip(own, tables))
-        left = pitman_yor.STRENGTH + pitman_yor.PAIR_DISCOUNT * own[0].opened
-        assert np.isclose(kept + left, pitman_yor.STRENGTH + n) and left > 0
-        assert all(1 <= sum(r[t] for r in rows if r.h == context) <= n for t in pitman_yor.SAMPLES)
+def test_word_probabilities_after_each_context_add_up():
+    n, context = np.array([3, 1, 4, 0, 2, 2]), np.array([0, 1, 1, 1, 2, 2])
+    tables = word_pairs.sample_tables(n, context, np.full(6, 0.3), np.ones(3))
+    assert tables.shape == (len(word_pairs.SAMPLES), 6) and (tables <= n).all() and (tables[:, n > 0] >= 1).all()
+    everyone, opened = np.bincount(context, weights=n), np.bincount(context, weights=tables.mean(axis=0))
+    kept = np.bincount(context, weights=n - word_pairs.PAIR_DISCOUNT * tables.mean(axis=0))
+    assert np.allclose(kept + word_pairs.STRENGTH + word_pairs.PAIR_DISCOUNT * opened, word_pairs.STRENGTH + everyone)
+
+
+def test_frequent_words_and_pairs_score_alike_when_dealt_over_parts(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(k, " ".join(["ta ta mo"] * 30 + [sentence(rng, 20)]), k % 5 != 1) for k in range(60)]
+    rows += [(60, None, True), (61, "q" * 5000, False), (61, "ta " * 5000, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(3)
+    whole = sorted(pitman_yor.score_texts(table, "training").collect())
+    for module in (word_pairs, pitman_yor):
+        monkeypatch.setattr(module, "OFTEN", 200)
+    monkeypatch.setattr(pitman_yor, "PART", 500)
+    dealt = sorted(pitman_yor.score_texts(table, "training").collect())
+    counts = Counter(w for _, t, known in rows if known for w in [*words(t), None])
+    expected = []
+    for k, t, _ in rows:
+        own = [*words(t), None]
+        bases = [np.log10((counts[w] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1))) for w in own]
+        expected.append((k, len(own), sum(counts[w] > 0 for w in own), sum(counts.values()), sum(bases)))
+    for a, b, c in zip(whole, dealt, sorted(expected)):
+        assert a[:4] == b[:4] == c[:4]
+        assert np.isclose(a.base_score, c[4]) and np.isclose(b.base_score, c[4])
+        assert np.isfinite(a.score) and np.isclose(a.score, b.score, rtol=0.03)
