@@ -202,7 +202,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     if found.max() > OFTEN:
         often, often_n = count_often(docs, text, training, numbers, len(spread))
 
-    dealt = cut_lineage(deal(docs, key, text, training, numbers, spread, often, int((m + texts) // PART) + 1), "dealt")
+    dealt = deal(docs, key, text, training, numbers, spread, often, int((m + texts) // PART) + 1)
     counts = spark.sparkContext.broadcast((hashes, learned))
     seated = cut_lineage(seat_parts(dealt, counts, spread, often, tokens), "seated")
     opened = np.zeros(len(spread), np.int64)
@@ -264,7 +264,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     others = others.select("row", "known", "base", _log_chance(F.col("kept"), F.col("rest"), F.col("own")).alias("score"))
     sums = scored.filter("h is null").select("row", "known", "base", "score").union(others).groupBy("row")
     sums = sums.agg(*[F.sum(c).alias(c) for c in ("known", "base", "score")])
-    return dealt.filter("part is null").select("key", "row", "size").join(sums, "row").select(
+    return seated.filter("row is not null").select("key", "row", "size").join(sums, "row").select(
         F.col("key").alias(key),
         F.col("size").alias("n_tokens"),
         F.col("known").alias("n_known"),

@@ -105,7 +105,7 @@ def count_often(docs: DataFrame, text: str, training: str, numbers: Broadcast, s
 def deal(
     docs: DataFrame, key: str, text: str, training: str, numbers: Broadcast, spread: np.ndarray, often: np.ndarray, parts: int
 ) -> DataFrame:
-    """One row (``key``, ``row``, ``size`` in tokens) for each text, and rows with blocks of its pairs for each ``part``.
+    """For each ``part`` rows with blocks of pairs, and some of the texts (``key``, ``row``, ``size`` in tokens).
 
     ``spread`` says over how many parts the pairs of each of the most frequent
     words are dealt; the pairs in ``often`` go to any part.
@@ -119,8 +119,9 @@ def deal(
             if not batch.num_rows:
                 continue
             before, tokens, sizes = _pairs(words, batch.column(0), numbers.value)
-            none = [pa.nulls(batch.num_rows, t) for t in (pa.int32(), pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(3), batch.column(2), pa.array(sizes), *none], names=schema.names)
+            home = pa.array((batch.column(2).to_numpy() % parts).astype(np.int32))
+            arrays = [batch.column(3), batch.column(2), pa.array(sizes), home, pa.nulls(batch.num_rows, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
             rows = np.repeat(2 * batch.column(2).to_numpy() + batch.column(1).to_numpy(), sizes)
             salt = np.zeros(len(tokens), np.uint64)
             wide = np.flatnonzero(below(before, len(spread)))
@@ -162,23 +163,30 @@ def sample_tables(n: np.ndarray, context: np.ndarray, share: np.ndarray, spread:
 
 
 def seat_parts(dealt: DataFrame, counts: Broadcast, spread: np.ndarray, often: np.ndarray, total: int) -> DataFrame:
-    """Seats the pairs of each part.  Three kinds of rows come back:
+    """Seats the pairs of each part.  Four kinds of rows come back:
 
     tables (t0...) that each word ``h`` has in this part; tables ``opened`` after
-    a frequent word (number ``h``); and blocks of pairs with their rows.
+    a frequent word (number ``h``); blocks of pairs with their rows; and the texts
+    (``key``, ``row``, ``size``), which come along so that the pass over them runs once.
     ``counts`` has the fingerprints and training counts of numbered words.  A
     word without a number counts with what the pair alone shows of it: it is too
     rare to open a second table often.
     """
-    names = ["h", *SAMPLES, "opened", "size", "held", "pairs", "rows"]
+    names = ["h", *SAMPLES, "opened", "row", "size", "held", "pairs", "rows"]
     types = [*[pa.int64()] * (len(names) - 2), pa.binary(), pa.binary()]
 
-    def record(**columns) -> pa.Table:
+    def record(key: pa.DataType, **columns) -> pa.Table:
         size = len(next(iter(columns.values())))
-        return pa.table([pa.array(columns[c], t) if c in columns else pa.nulls(size, t) for c, t in zip(names, types)], names=names)
+        arrays = [pa.array(columns[c], t) if c in columns else pa.nulls(size, t) for c, t in zip(names, types)]
+        return pa.table([pa.nulls(size, key), *arrays], names=["key", *names])
 
     def run(group: pa.Table) -> pa.Table:
         hashes, learned = counts.value
+        texts, group = group.filter(group["row"].is_valid()), group.filter(group["pairs"].is_valid())
+        key = texts["key"].type
+        texts = record(key, row=texts["row"].to_numpy(), size=texts["size"].to_numpy()).set_column(0, "key", texts["key"])
+        if not group.num_rows:
+            return texts
         blocks = [unpack(b.as_py(), 3, n.as_py()) for b, n in zip(group["pairs"], group["size"])]
         before, tokens, rows = np.concatenate(blocks, axis=1)
         order = np.lexsort((tokens, before))
@@ -207,13 +215,14 @@ def seat_parts(dealt: DataFrame, counts: Broadcast, spread: np.ndarray, often: n
         tables = {t: np.bincount(place, weights=s[guests], minlength=len(words)).astype(np.int64) for t, s in zip(SAMPLES, samples)}
         block = pack(before, tokens, n, seats, times, everyone[context], opened[context])
         return pa.concat_tables([
-            record(h=words, **tables),
-            record(h=contexts[frequent], opened=opened[frequent]),
-            record(size=[len(n)], held=[len(rows)], pairs=[block], rows=[pack(rows >> 1)]),
+            texts,
+            record(key, h=words, **tables),
+            record(key, h=contexts[frequent], opened=opened[frequent]),
+            record(key, size=[len(n)], held=[len(rows)], pairs=[block], rows=[pack(rows >> 1)]),
         ])
 
-    schema = ", ".join([*(f"{c} long" for c in names[:-2]), "pairs binary", "rows binary"])
-    return dealt.filter("part is not null").groupBy("part").applyInArrow(run, schema)
+    fields = [StructField(c, BinaryType() if c in ("pairs", "rows") else LongType()) for c in names]
+    return dealt.groupBy("part").applyInArrow(run, StructType([StructField("key", dealt.schema["key"].dataType), *fields]))
 
 
 def log_chance(kept: np.ndarray, rest: np.ndarray, own: np.ndarray) -> np.ndarray:
