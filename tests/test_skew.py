@@ -13,6 +13,7 @@ from roadrisk.operators import crashes as K
 from roadrisk.operators import roads
 from roadrisk.sources.tables import Inputs
 
+from .builders import crash, crashes_df, route, section, sections_df
 from .conftest import table_dir
 
 
@@ -73,3 +74,17 @@ def test_assign_crashes_with_a_hot_section_matches_the_broadcast_plan(spark, ske
     with sort_merge_joins_with_small_skew_threshold(spark):
         split = K.assign_crashes(segments, reports, t.road_sections).groupBy("HWYSectionsSK").count().collect()
     assert sorted(map(tuple, split)) == sorted(map(tuple, plain))
+
+
+@pytest.mark.parametrize("operator", [K.locate_crashes, K.study_crashes])
+def test_crashes_of_a_hot_section_are_not_sorted_to_find_its_route(spark, operator):
+    sections = sections_df(spark, [section(1, 0.0, 1.0, 500.0), section(2, 0.0, 1.0, 500.0, lrsid=route(2))])
+    keys = [1] * 300 + [2, 2, 3, None]  # section 3 doesn't exist
+    reports = crashes_df(spark, [crash(f"C{i}", key, 0.5) for i, key in enumerate(keys)])
+    with sort_merge_joins_with_small_skew_threshold(spark):
+        df = operator(reports, sections)
+        found = sorted((r.StateCaseNumber, r.LRSID) for r in df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    assert found == sorted((f"C{i}", route(key)) for i, key in enumerate(keys) if key in (1, 2))
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan
+    assert "Sort" not in plan
