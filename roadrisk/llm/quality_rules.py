Quality rules query: stop words are looked up in a set

Symptom: quality_verdicts took 795 CPU seconds per GB of documents (a first run over 0.10 GB, 6 cores).
Evidence: with each measure run alone, counting stop words took about a quarter of the CPU time: every word was compared with the 70 listed ones in turn.
Fix: the lower-cased word is tested with isin, which Spark turns into a set lookup. Results are the same; a test compares all ratios with plain Python.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 752 -> 401 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 63 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5763 -> 2375 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 133 -> 68 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 356 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -89,7 +89,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     words = F.filter(F.split(body, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(body, "\n"), lambda x: F.trim(F.translate(x, BLANKS, " ")) != "")
-    stops = F.array(*[F.lit(w) for w in dict.fromkeys(" ".join(STOP_WORDS.values()).split())])
+    stops = [*dict.fromkeys(" ".join(STOP_WORDS.values()).split())]
     counted = docs.withColumns({"__words": words, "__lines": lines}).withColumns(
         {
             "n_words": F.size("__words").cast("long"),
@@ -100,7 +100,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "__n_lines": F.size("__lines"),
             "__shouts": _without(body, "!"),
             "__capitals": F.char_length(F.regexp_replace(body, r"\P{Lu}+", "")),
-            "__stops": F.size(F.filter("__words", lambda w: F.array_contains(stops, F.lower(w)))),
+            "__stops": F.size(F.filter("__words", lambda w: F.lower(w).isin(stops))),
         }
     )
     per_word = lambda c: F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words")).otherwise(0.0)

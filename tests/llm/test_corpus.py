@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -86,6 +87,25 @@ def test_texts_without_function_words_are_rejected_where_the_list_covers_them(sp
     assert all(r.kept for r in quality_rules.apply_rules(docs).collect())
 
 
+def test_quality_ratios_equal_brute_force(spark):
+    # Made-up texts with capitals, symbols and function words of several languages; a null key, and a key that comes twice.
+    texts = [None, "", " \t\n\x0b\f\r ", "THE End of It!", "Für dich, für MICH & alle!!", "Été #1 <b> ÇA|LÀ $5\n\n \t\n", "ǅ Ω 𝐀𝐛 漢字 The\x1cthe\u2003OF of", "!\n!\n !\nIS\r\nis"]
+    docs = spark.createDataFrame([(k if k > 1 else None if k else 2, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    rows = quality_rules.measure(docs)
+    stops = {w for group in quality_rules.STOP_WORDS.values() for w in group.split()}
+    expected = []
+    for t in texts:
+        w = words(t)
+        capitals = sum(unicodedata.category(c) == "Lu" for c in t or "")
+        counts = (sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", t or "")), (t or "").count("!"), sum(x.lower() in stops for x in w))
+        lines = [x for x in (t or "").split("\n") if words(x)]
+        expected.append((t, *(c / max(len(w), 1) for c in counts), capitals / max(counts[0], 1), (len(lines) - len(set(lines))) / max(len(lines), 1)))
+    ratios = ["word_length", "symbol_ratio", "shout_ratio", "stop_word_ratio", "capital_ratio", "dup_line_ratio"]
+    assert Counter(map(tuple, rows.select("text", *ratios).collect())) == Counter(expected)
+    # Function words are looked up in a set, not compared one by one.
+    assert "array_contains" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repeats_equal_brute_force(docs, texts, empty):
     rows = by_id(repeated_text.remove_repeats(docs))
     bodies = {k: (t or "").encode() for k, t in texts.items()}
