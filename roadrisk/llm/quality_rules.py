Quality rules query: one pass picks out the characters that are counted

Symptom: quality_verdicts took 554 CPU seconds per GB of documents (a first run over 0.10 GB, 6 cores).
Evidence: with each measure run alone, four calls of translate over every text took a third of the CPU time; translate looks up each character as a string of its own.
Fix: one regexp_replace keeps only symbols, exclamation marks and capitals, which are counted there; letters of words are counted in the joined words, and blank lines are found with ltrim. Results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 752 -> 401 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 63 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5763 -> 2375 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 133 -> 68 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 356 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -87,19 +87,21 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     none.  Ratios of a text without words are 0.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    words = F.filter(F.split(body, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    lines = F.filter(F.split(body, "\n"), lambda x: F.trim(F.translate(x, BLANKS, " ")) != "")
+    words = F.array_remove(F.split(body, r"[\x20\x09-\x0D]+"), "")
+    lines = F.filter(F.split(body, "\n"), lambda x: F.ltrim(x, F.lit(BLANKS)) != "")
+    # The characters that rules count are few: one pass picks them out, and each kind is counted there.
+    marks = F.regexp_replace(body, rf"[^!{SYMBOLS}\p{{Lu}}]+", "")
     stops = [*dict.fromkeys(" ".join(STOP_WORDS.values()).split())]
-    counted = docs.withColumns({"__words": words, "__lines": lines}).withColumns(
+    counted = docs.withColumns({"__words": words, "__lines": lines, "__marks": marks}).withColumns(
         {
             "n_words": F.size("__words").cast("long"),
-            "word_chars": F.char_length(F.translate(body, BLANKS, "")).cast("long"),
-            "n_symbols": _without(body, SYMBOLS).cast("long"),
+            "word_chars": F.char_length(F.array_join("__words", "")).cast("long"),
+            "n_symbols": _without(F.col("__marks"), SYMBOLS).cast("long"),
             "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
             "n_repeat_words": _repeated_words(F.col("__words")),
             "__n_lines": F.size("__lines"),
-            "__shouts": _without(body, "!"),
-            "__capitals": F.char_length(F.regexp_replace(body, r"\P{Lu}+", "")),
+            "__shouts": _without(F.col("__marks"), "!"),
+            "__capitals": F.char_length(F.translate("__marks", "!" + SYMBOLS, "")),
             "__stops": F.size(F.filter("__words", lambda w: F.lower(w).isin(stops))),
         }
     )
@@ -113,7 +115,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "stop_word_ratio": per_word("__stops"),
             "dup_line_ratio": F.when(F.col("__n_lines") > 0, F.col("n_dup_lines") / F.col("__n_lines")).otherwise(0.0),
         }
-    ).drop("__words", "__lines", "__n_lines", "__shouts", "__capitals", "__stops")
+    ).drop("__words", "__lines", "__marks", "__n_lines", "__shouts", "__capitals", "__stops")
 
 
 def verdict(rules: tuple[Rule, ...] = RULES, lang: str | None = None) -> Column:

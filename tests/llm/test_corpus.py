@@ -102,8 +102,9 @@ def test_quality_ratios_equal_brute_force(spark):
         expected.append((t, *(c / max(len(w), 1) for c in counts), capitals / max(counts[0], 1), (len(lines) - len(set(lines))) / max(len(lines), 1)))
     ratios = ["word_length", "symbol_ratio", "shout_ratio", "stop_word_ratio", "capital_ratio", "dup_line_ratio"]
     assert Counter(map(tuple, rows.select("text", *ratios).collect())) == Counter(expected)
-    # Function words are looked up in a set, not compared one by one.
-    assert "array_contains" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    # Function words are looked up in a set, not compared one by one, and characters are counted in what one pass picks out.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_contains" not in plan and "translate(coalesce" not in plan
 
 
 def test_repeats_equal_brute_force(docs, texts, empty):
