Quality rules query: only texts with a repeated window are sorted

Symptom: quality_verdicts spent much of its remaining CPU time on counting repeated 3-word windows.
Evidence: every text had all its windows sorted and compared with their neighbours, also where all windows differ.
Fix: windows are hashed into a column of their own, and sorted only if array_distinct finds fewer of them. Results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 752 -> 401 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 63 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5763 -> 2375 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 133 -> 68 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 356 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -53,14 +53,17 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words inside a 3-word window that occurs twice or more in the array."""
-    windows = F.transform(
+def _windows(words: Column) -> Column:
+    """A hash of every 3-word window, in order; null for up to 3 words, where none can repeat."""
+    found = F.transform(
         F.sequence(F.lit(1), F.size(words) - 2),
-        lambda i: F.struct(
-            F.xxhash64(F.element_at(words, i), F.element_at(words, i + 1), F.element_at(words, i + 2)).alias("h"), i.alias("i")
-        ),
+        lambda i: F.xxhash64(F.element_at(words, i), F.element_at(words, i + 1), F.element_at(words, i + 2)),
     )
+    return F.when(F.size(words) > 3, found)
+
+
+def _repeated_words(windows: Column) -> Column:
+    """Words inside a window that occurs twice or more.  Only texts that have one are sorted."""
 
     def positions(s: Column) -> Column:
         same = F.filter(
@@ -72,8 +75,9 @@ def _repeated_words(words: Column) -> Column:
     def covered(p: Column) -> Column:
         return F.size(F.array_union(F.array_union(p, F.transform(p, lambda i: i + 1)), F.transform(p, lambda i: i + 2)))
 
-    found = _let(_let(F.sort_array(windows), positions), covered)
-    return F.when(F.size(words) > 3, found).otherwise(F.lit(0)).cast("long")
+    placed = F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    found = _let(_let(F.sort_array(placed), positions), covered)
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), found).otherwise(F.lit(0)).cast("long")
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -92,13 +96,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     # The characters that rules count are few: one pass picks them out, and each kind is counted there.
     marks = F.regexp_replace(body, rf"[^!{SYMBOLS}\p{{Lu}}]+", "")
     stops = [*dict.fromkeys(" ".join(STOP_WORDS.values()).split())]
-    counted = docs.withColumns({"__words": words, "__lines": lines, "__marks": marks}).withColumns(
+    split = docs.withColumns({"__words": words, "__lines": lines, "__marks": marks})
+    counted = split.withColumn("__windows", _windows(F.col("__words"))).withColumns(
         {
             "n_words": F.size("__words").cast("long"),
             "word_chars": F.char_length(F.array_join("__words", "")).cast("long"),
             "n_symbols": _without(F.col("__marks"), SYMBOLS).cast("long"),
             "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
-            "n_repeat_words": _repeated_words(F.col("__words")),
+            "n_repeat_words": _repeated_words(F.col("__windows")),
             "__n_lines": F.size("__lines"),
             "__shouts": _without(F.col("__marks"), "!"),
             "__capitals": F.char_length(F.translate("__marks", "!" + SYMBOLS, "")),
@@ -115,7 +120,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "stop_word_ratio": per_word("__stops"),
             "dup_line_ratio": F.when(F.col("__n_lines") > 0, F.col("n_dup_lines") / F.col("__n_lines")).otherwise(0.0),
         }
-    ).drop("__words", "__lines", "__marks", "__n_lines", "__shouts", "__capitals", "__stops")
+    ).drop("__words", "__lines", "__marks", "__windows", "__n_lines", "__shouts", "__capitals", "__stops")
 
 
 def verdict(rules: tuple[Rule, ...] = RULES, lang: str | None = None) -> Column:

@@ -107,6 +107,14 @@ def test_quality_ratios_equal_brute_force(spark):
     assert "array_contains" not in plan and "translate(coalesce" not in plan
 
 
+def test_only_texts_with_a_repeated_window_are_sorted(spark):
+    repeats = {None: 0, "": 0, "a a a": 0, "a a a a": 4, "a b c d": 0, "a b c a b c": 6, "a b c a b d a b": 0, "a b c a b c a": 7, "a b c x A b c": 0, "x a b c y a b c z": 6}
+    rows = quality_rules.measure(spark.createDataFrame([(t,) for t in repeats], "text string"))
+    assert {r.text: r.n_repeat_words for r in rows.collect()} == repeats
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("CASE WHEN (size(array_distinct(__windows") < plan.index("sort_array")
+
+
 def test_repeats_equal_brute_force(docs, texts, empty):
     rows = by_id(repeated_text.remove_repeats(docs))
     bodies = {k: (t or "").encode() for k, t in texts.items()}
