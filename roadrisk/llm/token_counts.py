Token counts query: the model alone counts words of plain letters

Symptom: token_counts took 589 CPU seconds per GB of documents (a first run over 0.10 GB, 6 cores), 489 of them in Python.
Evidence: in a profile of one task, over half of the Python time went to encoding words met for the first time; the whole tokenizer takes two to three times as long for a plain word as its model does.
Fix: a word of ASCII letters with punctuation behind it goes to the model as its two pieces, unless a special string could be part of it. All others go to the whole tokenizer as before. Counts are the same, and a test compares them with the library.
Effect: at 0.6 GB of input CPU 846 -> 510 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 57 -> 33 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 5458 -> 4160 s, shuffle 7.18 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 12.19 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 302 -> 302 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -24,6 +24,9 @@ MEMORY = 300_000  # fragments whose counts a task remembers
 # character, so the text may be cut there.  The class holds no white space of
 # any definition.
 _CUT = re.compile(r" (?=[!-~¡-ᙿ])")
+# It makes one piece of the letters of a word, with the blank before them as Ġ, and
+# one of the punctuation behind them.
+_WORD = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
 
 
 class TokenCounter:
@@ -45,6 +48,9 @@ class TokenCounter:
         tokenizer.no_padding()
         self._count = lambda texts: [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         self._cuts = _cuts_at_blanks(tokenizer)
+        self._tokenize = tokenizer.model.tokenize
+        # Special strings are found before pieces are made; none may be a part of such a word.
+        self._words = not any(_WORD.fullmatch(f"a{t.content}") for t in tokenizer.get_added_tokens_decoder().values())
         self._known: dict[str, int] = {}
 
     def __call__(self, texts: list[str]) -> list[int]:
@@ -56,8 +62,14 @@ class TokenCounter:
         split = [_CUT.split(t) for t in texts]
         # The first fragment of a text has no blank before it.
         heads = self._count([s[0] for s in split])
-        new = list({w for s in split for w in s[1:] if w not in known})
-        known.update(zip(new, self._count([f" {w}" for w in new])))
+        others = []  # for the whole tokenizer, which takes several times as long for a word
+        for w in set().union(*(s[1:] for s in split)).difference(known):
+            if self._words and (word := _WORD.fullmatch(w)):
+                letters, marks = word.groups()
+                known[w] = len(self._tokenize(f"Ġ{letters}")) + len(self._tokenize(marks))
+            else:
+                others.append(w)
+        known.update(zip(others, self._count([f" {w}" for w in others])))
         return [h + sum(map(known.__getitem__, s[1:])) for h, s in zip(heads, split)]
 
 

@@ -210,6 +210,27 @@ def test_tokens_equal_the_library(docs, texts, empty):
     assert token_counts.count_tokens(empty, file, cache).count() == 0
 
 
+def test_plain_words_are_counted_by_the_model_alone():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), "rb") as file:
+        data = file.read()
+    rng = random.Random(10)
+    marks = [chr(c) for c in range(33, 127) if not chr(c).isalnum()]
+    # Made-up words with punctuation, among them contractions and a special string.
+    made = [core + "".join(rng.choices(marks, k=rng.randint(0, 4))) for core in ["don't", "we'll", "S", "ll", "Word", "naïve", "a1", "", "漢"] for _ in range(60)]
+    rng.shuffle(made)
+    texts = ["", " ", *(" ".join(made[i : i + 9]) for i in range(0, len(made), 9)), "x end. <|endoftext|> word, stop!!"]
+    for special in ([], ["!!"], ["nd."]):
+        whole = Tokenizer.from_str(data.decode())
+        whole.add_special_tokens(special)
+        counter = token_counts.TokenCounter(whole.to_str().encode(), ".json")
+        library, sent = counter._count, []
+        counter._count = lambda words: sent.extend(words) or library(words)
+        assert counter(texts) == [len(whole.encode(t, add_special_tokens=False).ids) for t in texts]
+        assert (" Word" in sent) == bool(special)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_codec_equals_the_library(docs, texts, empty, name):
     from tokenizers import Tokenizer
