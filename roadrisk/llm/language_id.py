Language identification query: a set of languages is estimated over its own languages

Symptom: document_languages took 464 CPU seconds per GB of documents on 0.51 GB (6 cores), 436 of them in Python.
Evidence: in a profile of one task, nine tenths of the time went to estimating proportions. Each set size ran over all languages, also those outside the set, and the full set was estimated twice; numpy worked along rows of a few languages.
Fix: word likelihoods are computed once and laid out by language, each set takes only its own languages, and the full set is estimated once. Results are the same, in a comparison of 3,000 texts to the last bit.
Effect: at 0.6 GB of input CPU 516 -> 330 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3894 -> 1657 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 88 -> 50 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 265 -> 216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -81,20 +81,19 @@ def fit(docs: DataFrame, lang: str = "lang", key: str = "doc_id", text: str = "t
     return dict(sorted(model.items()))
 
 
-def _mixture(ll: np.ndarray, first: np.ndarray, size: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Proportions and log-likelihood of each text, all texts at once.
+def _mixture(like: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Proportions of each text (languages x texts) and the likelihood of each word under
+    them, all texts at once.
 
-    ll: words x languages; first and size: the words of each text; weights:
-    texts x languages, zero for languages outside a text's set.
+    like: languages x words, so that numpy works along the words; first and size:
+    the words of each text.
     """
-    top = ll.max(axis=1, keepdims=True)
-    like = np.exp(ll - top)
+    weights = np.full((len(like), len(first)), 1 / len(like))
     for _ in range(STEPS):
-        part = like * np.repeat(weights, size, axis=0)
-        total = part.sum(axis=1, keepdims=True)
-        weights = np.add.reduceat(part / np.maximum(total, 1e-300), first, axis=0) / size[:, None]
-    total = (like * np.repeat(weights, size, axis=0)).sum(axis=1)
-    return weights, np.add.reduceat(np.log(np.maximum(total, 1e-300)) + top[:, 0], first)
+        part = like * np.repeat(weights, size, axis=1)
+        part /= np.maximum(part.sum(axis=0), 1e-300)
+        weights = np.add.reduceat(part, first, axis=1) / size
+    return weights, (like * np.repeat(weights, size, axis=1)).sum(axis=0)
 
 
 def proportions(grams: np.ndarray, words: np.ndarray, first: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -104,20 +103,25 @@ def proportions(grams: np.ndarray, words: np.ndarray, first: np.ndarray, table:
     texts = np.flatnonzero(size)
     if not len(texts):
         return result
-    ll = np.add.reduceat(table[grams], words, axis=0).astype(np.float64)
+    like = np.add.reduceat(table[grams], words, axis=0).T.astype(np.float64, order="C")
     size, first = size[texts], first[:-1][texts]
-    n = table.shape[1]
-    full, _ = _mixture(ll, first, size, np.full((len(texts), n), 1 / n))
-    order = np.argsort(-full, axis=1, kind="stable")
+    top = like.max(axis=0)
+    like = np.exp(like - top)
+    everything = _mixture(like, first, size)
+    order = np.argsort(-everything[0], axis=0, kind="stable")
     best = np.full(len(texts), -np.inf)
-    for k in range(1, n + 1):
-        chosen = np.zeros_like(full)
-        np.put_along_axis(chosen, order[:, :k], 1 / k, axis=1)
-        found, fit = _mixture(ll, first, size, chosen)
+    for k in range(1, len(like) + 1):
+        chosen = np.sort(order[:k], axis=0)
+        if k < len(like):
+            found, total = _mixture(np.take_along_axis(like, np.repeat(chosen, size, axis=1), axis=0), first, size)
+        else:
+            found, total = everything
+        fit = np.add.reduceat(np.log(np.maximum(total, 1e-300)) + top, first)
         score = fit - (k - 1) / 2 * np.log(size) - k
-        better = score > best
-        result[texts[better]] = found[better]
-        best = np.where(better, score, best)
+        better = np.flatnonzero(score > best)
+        result[texts[better]] = 0
+        result[texts[better], chosen[:, better]] = found[:, better]
+        best[better] = score[better]
     return result
 
 

@@ -266,6 +266,37 @@ def test_a_text_in_six_languages_has_six_shares(spark):
     assert set(shares) == set(speech) and all(abs(s - 1 / 6) < 0.05 for s in shares.values())
 
 
+def test_language_shares_equal_one_text_at_a_time(monkeypatch):
+    rng = np.random.default_rng(11)
+    table = np.log(rng.dirichlet(np.ones(50), 4).T).astype(np.float32)
+    size = np.array([0, 1, 7, 0, 60, 200, 2, 0])  # words of each text, of three trigrams each
+    first = np.concatenate(([0], np.cumsum(size)))
+    grams, words = rng.integers(0, 50, 3 * first[-1]), np.arange(first[-1]) * 3
+
+    def estimate(ll, chosen):
+        like, weights = np.exp(ll[:, chosen]), np.full(len(chosen), 1 / len(chosen))
+        for _ in range(language_id.STEPS):
+            part = like * weights
+            weights = (part / part.sum(axis=1, keepdims=True)).mean(axis=0)
+        return weights, np.log((like * weights).sum(axis=1)).sum()
+
+    expected = np.zeros((len(size), 4))
+    for k, n in enumerate(size):
+        if n:
+            ll = table[grams].astype(float).reshape(-1, 3, 4).sum(axis=1)[first[k] : first[k + 1]]
+            order = np.argsort(-estimate(ll, range(4))[0], kind="stable")
+            sets = [sorted(order[:m]) for m in range(1, 5)]
+            scores = [estimate(ll, s)[1] - (len(s) - 1) / 2 * np.log(n) - len(s) for s in sets]
+            chosen = sets[int(np.argmax(scores))]
+            expected[k, chosen] = estimate(ll, chosen)[0]
+    seen, mixture = [], language_id._mixture
+    monkeypatch.setattr(language_id, "_mixture", lambda like, *rest: seen.append(len(like)) or mixture(like, *rest))
+    assert np.allclose(language_id.proportions(grams, words, first, table), expected, atol=1e-5)
+    # Each set is estimated over its own languages, and the whole one once.
+    assert seen == [4, 1, 2, 3]
+    assert not language_id.proportions(grams[:0], words[:0], np.zeros(3, int), table).any()
+
+
 def test_toxic_words_are_learned_and_folded(spark, docs, empty):
     rng = random.Random(4)
     rows = [(k, f"{sentence(rng, 20)} {'grubnik' if k % 4 == 0 else ''} {sentence(rng, 20)}", int(k % 4 == 0)) for k in range(400)]
